@@ -1,9 +1,11 @@
 """Dimension joins with a checked broadcast, and the product master reduction.
 
-A dimension is broadcast only after a bounded count proves it is small
-(``limit(n + 1).count()`` reads at most ``n + 1`` rows).  A larger side is
-joined by shuffle instead, where adaptive execution can still switch to a
-broadcast at run time and split skewed partitions of the fact side.
+A side is broadcast only when the optimizer's size estimate proves it small.
+The estimate is derived from the files under the plan (an upper bound for
+scans, filters and aggregates) and costs no Spark job.  A side that is not
+proven small is joined by shuffle; adaptive execution can still switch that
+join to a broadcast at run time from the measured shuffle size, and splits
+skewed partitions of the fact side.
 """
 
 from __future__ import annotations
@@ -11,18 +13,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may hold to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Estimated bytes a side may hold to be broadcast to every task.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows+1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, or None if unknown."""
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(size) if isinstance(size, int) else int(size.toString())
+    except Exception:
+        return None
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when the size estimate of ``df`` is known and at most ``max_bytes``."""
+    size = estimated_bytes(df)
+    return size is not None and size <= max_bytes
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """``broadcast(df)`` when its size is proven small, else ``df`` unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def product_info(product_master: DataFrame) -> DataFrame:

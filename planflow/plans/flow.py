@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from planflow.config import DEFAULT_CONFIG, PlanConfig
-from planflow.operators import allocation, dimensions, horizon, prepare, receipt
+from planflow.operators import allocation, crosstab, dimensions, horizon, prepare, receipt, reports
 from planflow.sinks.plan_table import load_plan_table, plan_table_path
 from planflow.sources.tables import PlanTables
 
@@ -102,3 +102,30 @@ class PlanFlow:
     @cached_property
     def net_receipt(self) -> DataFrame:
         return receipt.net_receipt(self.quantity_totals, self.net_receipt_core, self.yield_by_month, self.config)
+
+    @cached_property
+    def report_base(self) -> DataFrame:
+        """net_receipt rows with labels and display ranks, for all reports."""
+        t = self.tables
+        return crosstab.report_base(self.net_receipt, t.fab_lines, t.process_rules, t.display_orders)
+
+    def report(self, name: str) -> DataFrame:
+        """One summary report block by name."""
+        base, cfg, t = self.report_base, self.config, self.tables
+        builders = {
+            "pivot_line_process": lambda: reports.pivot_line_process(base, cfg),
+            "pivot_receipt": lambda: reports.pivot_receipt(base, cfg),
+            "pivot_production": lambda: reports.pivot_production(base, cfg),
+            "pivot_er": lambda: reports.pivot_er(base, cfg),
+            "pivot_hbm": lambda: reports.pivot_hbm(base, cfg),
+            "crosstab_margins": lambda: reports.crosstab_margins(base, cfg),
+            "summary_by_year": lambda: reports.summary_by_year(base, cfg),
+            "pkg_quarter_blocks": lambda: reports.pkg_quarter_blocks(base, cfg),
+            "pkg_userfam": lambda: reports.pkg_userfam(base, self.product_info, t.display_orders, cfg),
+            "pkg_userfam_dr": lambda: reports.pkg_userfam_dr(base, self.product_info, cfg),
+            "pkg_flash_rollup": lambda: reports.pkg_flash_rollup(base, t.display_orders, cfg),
+            "pkg_flash_leaf": lambda: reports.pkg_flash_leaf(base, cfg),
+            "psi_wide": lambda: reports.psi_wide(base, cfg),
+            "psi_by_process": lambda: reports.psi_by_process(reports.psi_ranked(base, cfg), cfg),
+        }
+        return builders[name]()

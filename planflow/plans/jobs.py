@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.functions import expressions as X
-from planflow.operators import dimensions, horizon, prepare
+from planflow.operators import audits, dimensions, horizon, mapping_files, prepare, stats, upload, versions
 from planflow.plans.flow import PlanFlow
+from planflow.sinks.files import write_upload_grid
 from planflow.sinks.tables import output_table_path, write_plan_table
 from planflow.sources.tables import PlanTables
 
@@ -173,3 +174,201 @@ def plan_slice(spark: SparkSession, tables_dir: str, plan_id: str | None = None)
 def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan rows the numeric plan table cannot store, with the bad columns."""
     return prepare.load_quarantine(PlanTables(spark, tables_dir).plan_rows)
+
+
+# -- summary reports -----------------------------------------------------------
+
+
+def _report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    flow = _flow(spark, tables_dir)
+    flow.__dict__["net_receipt"] = net_receipt(spark, tables_dir)
+    return flow.report(name)
+
+
+def pivot_line_process(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wafer-out crosstab by family, line and process group with line subtotals."""
+    return _report(spark, tables_dir, "pivot_line_process")
+
+
+def pivot_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net-receipt crosstab by family, line and process group."""
+    return _report(spark, tables_dir, "pivot_receipt")
+
+
+def pivot_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net-production crosstab by family, line and process group."""
+    return _report(spark, tables_dir, "pivot_production")
+
+
+def pivot_er(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wafer-out crosstab of engineering products."""
+    return _report(spark, tables_dir, "pivot_er")
+
+
+def pivot_hbm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wafer-out crosstab of stacked-memory products by process group."""
+    return _report(spark, tables_dir, "pivot_hbm")
+
+
+def crosstab_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and grand totals of the wafer crosstab."""
+    return _report(spark, tables_dir, "crosstab_margins")
+
+
+def summary_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly wafers, receipt, production and package by family and process group."""
+    return _report(spark, tables_dir, "summary_by_year")
+
+
+def pkg_quarter_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Package receipt by quarter: DRAM block and stacked-memory block."""
+    return _report(spark, tables_dir, "pkg_quarter_blocks")
+
+
+def pkg_userfam(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DRAM package receipt by quarter per user family."""
+    return _report(spark, tables_dir, "pkg_userfam")
+
+
+def pkg_userfam_dr(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """DRAM package receipt by quarter for DDR5/LPDDR5 families by process group."""
+    return _report(spark, tables_dir, "pkg_userfam_dr")
+
+
+def pkg_flash_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flash package receipt by quarter with two subtotal levels."""
+    return _report(spark, tables_dir, "pkg_flash_rollup")
+
+
+def pkg_flash_leaf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flash package receipt by quarter, detail rows only."""
+    return _report(spark, tables_dir, "pkg_flash_leaf")
+
+
+def psi_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second-year monthly PSI by family, process group and version."""
+    return _report(spark, tables_dir, "psi_wide")
+
+
+def psi_by_process(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second-year monthly wafers rolled up to family and process group."""
+    return _report(spark, tables_dir, "psi_by_process")
+
+
+# -- planning-system upload ----------------------------------------------------
+
+
+def upload_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan measures mapped to the eleven upload measures with site codes."""
+    flow = _flow(spark, tables_dir)
+    return upload.upload_measures(flow.prepared, flow.tables.fab_lines)
+
+
+def upload_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload body per plan: sums per product, site and measure, numbered."""
+    flow = _flow(spark, tables_dir)
+    return upload.upload_body(upload.upload_measures(flow.prepared, flow.tables.fab_lines))
+
+
+def plan_month_axis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 24 upload month labels of each plan."""
+    ids = PlanTables(spark, tables_dir).plan_rows.select("plan_id").distinct()
+    return upload.plan_month_axis(ids)
+
+
+def upload_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three header label rows of each plan's upload grid."""
+    return upload.upload_headers(plan_month_axis(spark, tables_dir))
+
+
+def upload_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each plan's upload grid as a text file set; return the grid."""
+    flow = _flow(spark, tables_dir)
+    body = upload.upload_body(upload.upload_measures(flow.prepared, flow.tables.fab_lines))
+    ids = flow.prepared.select("plan_id").distinct()
+    grid = upload.upload_grid(body, upload.upload_headers(upload.plan_month_axis(ids)))
+    return write_upload_grid(grid, output_table_path(spark, tables_dir, "upload"))
+
+
+# -- audits --------------------------------------------------------------------
+
+
+def fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yield and lead-time keys held by several plan rows."""
+    return audits.fanout_audit(_flow(spark, tables_dir).prepared)
+
+
+def plan_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sheet keys repeated on several sheet rows of a plan."""
+    return audits.plan_key_duplicates(PlanTables(spark, tables_dir).plan_rows)
+
+
+def unmapped_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan products lacking an adjusted code or master data."""
+    flow = _flow(spark, tables_dir)
+    return audits.unmapped_products(flow.prepared, flow.product_info)
+
+
+def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows exported more than a day after their plan was submitted."""
+    t = PlanTables(spark, tables_dir)
+    return audits.late_rows(t.plan_rows, t.plan_registry)
+
+
+# -- plan versions -------------------------------------------------------------
+
+
+def latest_final_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plan of record per scenario and start month."""
+    t = PlanTables(spark, tables_dir)
+    return versions.latest_final_plans(t.plan_registry, t.plan_rows)
+
+
+def net_receipt_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly totals per scenario and family from the plans of record."""
+    t = PlanTables(spark, tables_dir)
+    latest = versions.latest_final_plans(t.plan_registry, t.plan_rows)
+    return versions.net_receipt_latest(net_receipt(spark, tables_dir), latest)
+
+
+def plan_version_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change in net receipt per product and month against the previous version."""
+    t = PlanTables(spark, tables_dir)
+    pairs = versions.version_pairs(t.plan_registry, t.plan_rows)
+    return versions.plan_version_delta(net_receipt(spark, tables_dir), pairs)
+
+
+# -- approximate statistics ----------------------------------------------------
+
+
+def lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of lead days per line."""
+    return stats.lead_time_quantiles(_flow(spark, tables_dir).long)
+
+
+def approx_products_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct products with wafer output per line and month."""
+    return stats.approx_products_per_line(_flow(spark, tables_dir).long)
+
+
+# -- mapping files ---------------------------------------------------------------
+
+
+def decode_mapping_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded mapping file lines with each file's encoding."""
+    return mapping_files.decode_mapping_files(PlanTables(spark, tables_dir).map_files)
+
+
+def parse_mapping_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product to adjusted-product pairs parsed from the mapping files."""
+    decoded = mapping_files.decode_mapping_files(PlanTables(spark, tables_dir).map_files)
+    return mapping_files.parse_mapping_text(decoded)
+
+
+def mapping_override(spark: SparkSession, tables_dir: str, file_id: int = 1) -> DataFrame:
+    """Each plan's mapping: the given file when it has entries, else the plan's sheet."""
+    flow = _flow(spark, tables_dir)
+    parsed = parse_mapping_text(spark, tables_dir)
+    products = flow.prepared.select("plan_id", "product").distinct()
+    sheet = prepare.first_mapping(flow.tables.plan_map_rows)
+    return mapping_files.mapping_override(products, sheet, mapping_files.file_mapping(parsed, file_id))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict:
-    from planflow.operators import allocation, dimensions, horizon, prepare, receipt
+    from planflow.operators import allocation, dimensions, horizon, prepare, receipt, reports
 
     return {
         "horizon_calendar": horizon.HORIZON_CALENDAR_SQL,
@@ -24,4 +24,18 @@ def reference_sql() -> dict:
         "yield_by_month": receipt.YIELD_BY_MONTH_SQL,
         "net_receipt_core": receipt.NET_RECEIPT_CORE_SQL,
         "net_receipt": receipt.NET_RECEIPT_SQL,
+        "pivot_line_process": reports.PIVOT_LINE_PROCESS_SQL,
+        "pivot_receipt": reports.PIVOT_RECEIPT_SQL,
+        "pivot_production": reports.PIVOT_PRODUCTION_SQL,
+        "pivot_er": reports.PIVOT_ER_SQL,
+        "pivot_hbm": reports.PIVOT_HBM_SQL,
+        "crosstab_margins": reports.CROSSTAB_MARGINS_SQL,
+        "summary_by_year": reports.SUMMARY_BY_YEAR_SQL,
+        "pkg_quarter_blocks": reports.PKG_QUARTER_BLOCKS_SQL,
+        "pkg_userfam": reports.PKG_USERFAM_SQL,
+        "pkg_userfam_dr": reports.PKG_USERFAM_DR_SQL,
+        "pkg_flash_rollup": reports.PKG_FLASH_ROLLUP_SQL,
+        "pkg_flash_leaf": reports.PKG_FLASH_LEAF_SQL,
+        "psi_wide": reports.PSI_WIDE_SQL,
+        "psi_by_process": reports.PSI_BY_PROCESS_SQL,
     }
