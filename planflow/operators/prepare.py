@@ -132,18 +132,31 @@ def attach_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     return rows.join(m, cond, "left").drop("_m_plan_id", "_m_product")
 
 
+def all_mappings(plan_map_rows: DataFrame) -> DataFrame:
+    """Every mapping row, target trimmed and empty targets null (no de-dup)."""
+    return plan_map_rows.select(
+        "plan_id", "product", empty_to_null(trim_ws(F.col("product_adj"))).alias("product_adj")
+    )
+
+
 def prepare_plan(
-    plan_rows: DataFrame, plan_map_rows: DataFrame, config: PlanConfig = DEFAULT_CONFIG
+    plan_rows: DataFrame,
+    plan_map_rows: DataFrame,
+    config: PlanConfig = DEFAULT_CONFIG,
+    dedupe_mapping: bool = True,
 ) -> DataFrame:
     """Prepared rows of every plan, one per kept current sheet row.
 
     Rows holding an infinite value in a plan month cannot be stored in the
     numeric plan table; they are left out here and reported by
-    :func:`load_quarantine`.
+    :func:`load_quarantine`.  With ``dedupe_mapping=False`` (the older
+    command-line behaviour) every mapping row of a product applies, so
+    duplicate mappings multiply plan rows.
     """
     rows = _planning_rows(plan_rows, config).filter(~F.col("_infinite"))
     rows = rows.withColumn("line", normalize_line(F.col("line")))
-    return attach_mapping(rows, first_mapping(plan_map_rows)).select(*PREPARED_COLUMNS)
+    mapping = first_mapping(plan_map_rows) if dedupe_mapping else all_mappings(plan_map_rows)
+    return attach_mapping(rows, mapping).select(*PREPARED_COLUMNS)
 
 
 def load_quarantine(plan_rows: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:

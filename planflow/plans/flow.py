@@ -27,11 +27,13 @@ class PlanFlow:
         tables_dir: str,
         config: PlanConfig = DEFAULT_CONFIG,
         materialize: bool = True,
+        dedupe_mapping: bool = True,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.config = config
         self.materialize = materialize
+        self.dedupe_mapping = dedupe_mapping
         self.tables = PlanTables(spark, tables_dir)
 
     @classmethod
@@ -45,7 +47,9 @@ class PlanFlow:
 
     @cached_property
     def prepared_lazy(self) -> DataFrame:
-        return prepare.prepare_plan(self.tables.plan_rows, self.tables.plan_map_rows, self.config)
+        return prepare.prepare_plan(
+            self.tables.plan_rows, self.tables.plan_map_rows, self.config, self.dedupe_mapping
+        )
 
     @cached_property
     def prepared(self) -> DataFrame:
@@ -57,7 +61,11 @@ class PlanFlow:
         """
         if not self.materialize:
             return self.prepared_lazy
-        return load_plan_table(self.prepared_lazy, plan_table_path(self.spark, self.tables_dir))
+        return load_plan_table(self.prepared_lazy, plan_table_path(self.spark, self.tables_dir, self.table_suffix))
+
+    @property
+    def table_suffix(self) -> str:
+        return "" if self.dedupe_mapping else "_fanout"
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -8,20 +8,26 @@ later steps.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.functions import expressions as X
 from planflow.operators import audits, dimensions, horizon, mapping_files, prepare, stats, upload, versions
+from planflow.plans import report_book
 from planflow.plans.flow import PlanFlow
+from planflow.sinks import current_table, plan_table
 from planflow.sinks.files import write_upload_grid
-from planflow.sinks.tables import output_table_path, write_plan_table
+from planflow.session import checkpoint_root
+from planflow.sinks.tables import dataset_root, output_table_path, write_plan_table
 from planflow.sources.tables import PlanTables
+from planflow.streaming import ingest
 
 
-def _flow(spark: SparkSession, tables_dir: str, config: PlanConfig = DEFAULT_CONFIG) -> PlanFlow:
-    return PlanFlow(spark, tables_dir, config)
+def _flow(spark: SparkSession, tables_dir: str, config: PlanConfig = DEFAULT_CONFIG, **options) -> PlanFlow:
+    return PlanFlow(spark, tables_dir, config, **options)
 
 
 # -- horizon and long form -------------------------------------------------
@@ -372,3 +378,116 @@ def mapping_override(spark: SparkSession, tables_dir: str, file_id: int = 1) ->
     products = flow.prepared.select("plan_id", "product").distinct()
     sheet = prepare.first_mapping(flow.tables.plan_map_rows)
     return mapping_files.mapping_override(products, sheet, mapping_files.file_mapping(parsed, file_id))
+
+
+# -- stored tables and whole runs ------------------------------------------------
+
+
+def plan_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load prepared rows into the plan table (per-plan partitions) and the
+    rows it cannot store into the quarantine table; return the plan table."""
+    flow = _flow(spark, tables_dir, materialize=False)
+    plan_table.write_quarantine(
+        prepare.load_quarantine(flow.tables.plan_rows, flow.config),
+        plan_table.quarantine_table_path(spark, tables_dir),
+    )
+    return plan_table.load_plan_table(flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir))
+
+
+def plan_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the exported rows into the current-rows table; return the table."""
+    path = output_table_path(spark, tables_dir, "plan_current")
+    current_table.merge_into_current(PlanTables(spark, tables_dir).plan_rows, path)
+    return current_table.read_current(spark, path)
+
+
+def _summary(spark: SparkSession, tables_dir: str, legacy: bool = False) -> tuple:
+    flow = _flow(spark, tables_dir, dedupe_mapping=not legacy)
+    flow.__dict__["net_receipt"] = write_plan_table(
+        flow.net_receipt, output_table_path(spark, tables_dir, "net_receipt" + flow.table_suffix)
+    )
+    name = "summary_legacy" if legacy else "summary"
+    return report_book.write_summary(flow, output_table_path(spark, tables_dir, name), legacy)
+
+
+def report_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each plan's report blocks and placement manifest; return the manifest."""
+    return _summary(spark, tables_dir)[1]
+
+
+def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each plan's summary workbook content; return its cells."""
+    return _summary(spark, tables_dir)[0]
+
+
+def _run(spark: SparkSession, tables_dir: str, legacy: bool) -> DataFrame:
+    flow = _flow(spark, tables_dir, dedupe_mapping=not legacy)
+    suffix = flow.table_suffix
+    quarantine = plan_table.write_quarantine(
+        prepare.load_quarantine(flow.tables.plan_rows, flow.config),
+        plan_table.quarantine_table_path(spark, tables_dir) + suffix,
+    )
+    prepared = flow.prepared
+    result = write_plan_table(flow.net_receipt, output_table_path(spark, tables_dir, "net_receipt" + suffix))
+    flow.__dict__["net_receipt"] = result
+    name = "summary_legacy" if legacy else "summary"
+    cells, _ = report_book.write_summary(flow, output_table_path(spark, tables_dir, name), legacy)
+    parts = {
+        "n_prepared": prepared,
+        "n_quarantined": quarantine,
+        "n_result_rows": result,
+        "n_report_rows": cells.filter(F.col("row_no") > 0),
+    }
+    if not legacy:
+        body = upload.upload_body(upload.upload_measures(prepared, flow.tables.fab_lines))
+        ids = prepared.select("plan_id").distinct()
+        grid = upload.upload_grid(body, upload.upload_headers(upload.plan_month_axis(ids)))
+        grid = write_upload_grid(grid, output_table_path(spark, tables_dir, "upload"))
+        parts["n_upload_rows"] = grid
+    summary = prepared.select("plan_id").distinct()
+    for col, df in parts.items():
+        counts = df.groupBy("plan_id").agg(F.count(F.lit(1)).alias(col))
+        summary = summary.join(counts, "plan_id", "left")
+    return summary.na.fill(0)
+
+
+def plan_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole run per plan: load, net receipt, summary workbook, upload file.
+
+    Returns one row per plan with the row counts of what was written.
+    """
+    return _run(spark, tables_dir, legacy=False)
+
+
+def plan_run_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Older run: mapping without de-duplication, quarantining loader, three
+    extra package reports, no upload file."""
+    return _run(spark, tables_dir, legacy=True)
+
+
+# -- streams ---------------------------------------------------------------------
+
+
+PLAN_ROWS_FILE = "plan_rows.parquet"
+
+
+def _stream_paths(spark: SparkSession, tables_dir: str, name: str) -> tuple:
+    checkpoint = posixpath.join(
+        checkpoint_root(spark), posixpath.basename(dataset_root(spark, tables_dir)), name
+    )
+    return checkpoint
+
+
+def plan_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream plan_rows into the current-rows table; return the table."""
+    checkpoint = _stream_paths(spark, tables_dir, "plan_stream_ingest")
+    table = output_table_path(spark, tables_dir, "plan_current_stream")
+    return ingest.ingest_plan_rows(spark, tables_dir, table, checkpoint, PLAN_ROWS_FILE)
+
+
+def stream_wafer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream plan_rows and keep monthly wafer totals per plan; return the totals."""
+    checkpoint = _stream_paths(spark, tables_dir, "stream_wafer_totals")
+    current = output_table_path(spark, tables_dir, "wafer_stream_current")
+    totals = output_table_path(spark, tables_dir, "wafer_totals")
+    return ingest.stream_wafer_totals(spark, tables_dir, current, totals, checkpoint, PLAN_ROWS_FILE)
