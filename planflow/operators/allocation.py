@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from planflow.config import DEFAULT_CONFIG, LEAD_DAYS, PlanConfig
-from planflow.operators.dimensions import small_side
+from planflow.operators.dimensions import counted_small_side
 
 
 def arrival_days(leads: DataFrame, fiscal_days: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def lag_day_distribution(long: DataFrame, fiscal_days: DataFrame) -> DataFrame:
         "plan_id", F.col("product_adj").alias("product"), "line", "yearmonth", F.col("val").alias("lead")
     )
     leads = rows.select("yearmonth", "lead").distinct()
-    table = small_side(arrival_days(leads, fiscal_days)).select(
+    table = counted_small_side(arrival_days(leads, fiscal_days)).select(
         F.col("yearmonth").alias("_t_month"), F.col("lead").alias("_t_lead"), "arrival", "cnt"
     )
     cond = (rows["yearmonth"] == table["_t_month"]) & rows["lead"].eqNullSafe(table["_t_lead"])

@@ -37,6 +37,24 @@ def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFram
     return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
+# Rows a derived lookup table may hold to be broadcast after a bounded count.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def counted_small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a derived table whose estimate is unknown once a count proves it small.
+
+    The count reads at most ``max_rows + 1`` rows of ``df``.  Used for lookup
+    tables computed from the data (e.g. distinct lead times per month) whose
+    size depends on value variety, not on the number of rows, so that the
+    large side of the join is not shuffled.  Larger tables are joined by
+    shuffle.
+    """
+    if fits_broadcast(df):
+        return F.broadcast(df)
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def product_info(product_master: DataFrame) -> DataFrame:
     """One attribute row per product from its active master rows.
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from planflow.functions.expressions import empty_to_null, trim_ws
 from planflow.operators.dimensions import small_side
@@ -25,7 +26,7 @@ from planflow.operators.dimensions import small_side
 UTF8_BOM = "\ufeff"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def decode_cp949(raw: pd.Series) -> pd.Series:
     """CP949 text of each byte string, null where the bytes are not valid CP949."""
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.operators import allocation, crosstab, dimensions, horizon, prepare, receipt, reports
-from planflow.sinks.plan_table import load_plan_table, plan_table_path
+from planflow.sinks.plan_table import load_plan_table
+from planflow.sinks.tables import lineage_cut_path, write_plan_table
 from planflow.sources.tables import PlanTables
 
 
@@ -61,7 +63,7 @@ class PlanFlow:
         """
         if not self.materialize:
             return self.prepared_lazy
-        return load_plan_table(self.prepared_lazy, plan_table_path(self.spark, self.tables_dir, self.table_suffix))
+        return load_plan_table(self.prepared_lazy, lineage_cut_path(self.spark, "prepared" + self.table_suffix))
 
     @property
     def table_suffix(self) -> str:
@@ -137,3 +139,23 @@ class PlanFlow:
             "psi_by_process": lambda: reports.psi_by_process(reports.psi_ranked(base, cfg), cfg),
         }
         return builders[name]()
+
+    def write_net_receipt(self, path: str | None = None) -> DataFrame:
+        """Compute net receipt, store it per plan and use the stored table from now on.
+
+        Without ``path`` the result goes to a fresh lineage-cut folder (for
+        reports built on it); with ``path`` it replaces that table's plans.
+
+        The quantity totals feed both the monthly totals (X) and the net output
+        behind the receipt (A); column pruning would otherwise turn them into
+        two aggregations of the same rows.  They are persisted (memory, spilling
+        to disk) for this one write and released after it.
+        """
+        target = path or lineage_cut_path(self.spark, "net_receipt")
+        totals = self.quantity_totals.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            stored = write_plan_table(self.net_receipt, target)
+        finally:
+            totals.unpersist()
+        self.__dict__["net_receipt"] = stored
+        return stored

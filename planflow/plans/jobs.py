@@ -88,8 +88,8 @@ def net_receipt_core(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def net_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net receipt, production and package receipt; stored per plan."""
-    result = _flow(spark, tables_dir).net_receipt
-    return write_plan_table(result, output_table_path(spark, tables_dir, "net_receipt"))
+    flow = _flow(spark, tables_dir)
+    return flow.write_net_receipt(output_table_path(spark, tables_dir, "net_receipt"))
 
 
 def product_info(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +107,7 @@ def master_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared rows of every plan; stored as one file set per plan."""
-    prepared = _flow(spark, tables_dir).prepared
+    prepared = _flow(spark, tables_dir, materialize=False).prepared_lazy
     return write_plan_table(prepared, output_table_path(spark, tables_dir, "prepared_plan"))
 
 
@@ -187,7 +187,7 @@ def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     flow = _flow(spark, tables_dir)
-    flow.__dict__["net_receipt"] = net_receipt(spark, tables_dir)
+    flow.write_net_receipt()
     return flow.report(name)
 
 
@@ -334,14 +334,14 @@ def net_receipt_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly totals per scenario and family from the plans of record."""
     t = PlanTables(spark, tables_dir)
     latest = versions.latest_final_plans(t.plan_registry, t.plan_rows)
-    return versions.net_receipt_latest(net_receipt(spark, tables_dir), latest)
+    return versions.net_receipt_latest(_flow(spark, tables_dir).write_net_receipt(), latest)
 
 
 def plan_version_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change in net receipt per product and month against the previous version."""
     t = PlanTables(spark, tables_dir)
     pairs = versions.version_pairs(t.plan_registry, t.plan_rows)
-    return versions.plan_version_delta(net_receipt(spark, tables_dir), pairs)
+    return versions.plan_version_delta(_flow(spark, tables_dir).write_net_receipt(), pairs)
 
 
 # -- approximate statistics ----------------------------------------------------
@@ -403,9 +403,7 @@ def plan_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _summary(spark: SparkSession, tables_dir: str, legacy: bool = False) -> tuple:
     flow = _flow(spark, tables_dir, dedupe_mapping=not legacy)
-    flow.__dict__["net_receipt"] = write_plan_table(
-        flow.net_receipt, output_table_path(spark, tables_dir, "net_receipt" + flow.table_suffix)
-    )
+    flow.write_net_receipt()
     name = "summary_legacy" if legacy else "summary"
     return report_book.write_summary(flow, output_table_path(spark, tables_dir, name), legacy)
 
@@ -427,9 +425,11 @@ def _run(spark: SparkSession, tables_dir: str, legacy: bool) -> DataFrame:
         prepare.load_quarantine(flow.tables.plan_rows, flow.config),
         plan_table.quarantine_table_path(spark, tables_dir) + suffix,
     )
-    prepared = flow.prepared
-    result = write_plan_table(flow.net_receipt, output_table_path(spark, tables_dir, "net_receipt" + suffix))
-    flow.__dict__["net_receipt"] = result
+    prepared = plan_table.load_plan_table(
+        flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir, suffix)
+    )
+    flow.__dict__["prepared"] = prepared
+    result = flow.write_net_receipt(output_table_path(spark, tables_dir, "net_receipt" + suffix))
     name = "summary_legacy" if legacy else "summary"
     cells, _ = report_book.write_summary(flow, output_table_path(spark, tables_dir, name), legacy)
     parts = {

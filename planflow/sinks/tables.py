@@ -14,11 +14,12 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from planflow.session import output_root
+from planflow.session import checkpoint_root, output_root
 
 
 def dataset_root(spark: SparkSession, tables_dir: str) -> str:
@@ -62,3 +63,12 @@ def write_single_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite a small unpartitioned table and return it as read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def lineage_cut_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared checkpoint folder for one lineage cut.
+
+    Cuts are never overwritten, so DataFrames read from an earlier cut stay
+    valid while later runs write their own.
+    """
+    return posixpath.join(checkpoint_root(spark), "planflow-cuts", f"{name}-{uuid.uuid4().hex}")
