@@ -84,3 +84,54 @@ def late_rows(plan_rows: DataFrame, plan_registry: DataFrame) -> DataFrame:
     )
     delay = (F.unix_micros("last_late") - F.unix_micros("submitted_at")) / F.lit(3_600_000_000.0)
     return grouped.select("plan_id", "n_late", "first_late", "last_late", delay.alias("max_delay_hours"))
+
+
+# -- reference SQL (DuckDB dialect) used to test the audits above -----------
+
+
+def _with_prepared(select: str) -> str:
+    from planflow.operators.prepare import PREPARED_CTE_SQL
+
+    return "WITH " + PREPARED_CTE_SQL + "\n" + select
+
+
+FANOUT_AUDIT_SQL = _with_prepared(f"""
+SELECT plan_id, product_adj, line, measure, count(*) AS n_rows,
+  count(DISTINCT design_rule) AS n_design_rules, count(DISTINCT product) AS n_products
+FROM prepared WHERE measure IN ('{CUMULATIVE_YIELD}', '{LEAD_DAYS}')
+GROUP BY plan_id, product_adj, line, measure HAVING count(*) > 1""")
+
+
+def _key_duplicates_sql() -> str:
+    from planflow.operators.prepare import CURRENT_ROWS_CTE_SQL
+
+    differs = " OR ".join(
+        f"count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*))" for c in MONTH_COLUMNS
+    )
+    return "WITH " + CURRENT_ROWS_CTE_SQL + f"""
+SELECT plan_id, product, line, design_rule, measure, count(*) AS n_rows, min(sheet_row) AS first_sheet_row,
+  ({differs}) AS values_differ
+FROM current_rows WHERE product IS NOT NULL AND measure IS NOT NULL
+GROUP BY plan_id, product, line, design_rule, measure HAVING count(*) > 1"""
+
+
+PLAN_KEY_DUPLICATES_SQL = _key_duplicates_sql()
+
+UNMAPPED_PRODUCTS_SQL = _with_prepared("""
+SELECT p.plan_id, p.product,
+  max(CASE WHEN p.product_adj IS NULL THEN 'unmapped' WHEN i.product IS NULL THEN 'no_master' END) AS reason,
+  count(*) AS n_rows
+FROM prepared p
+LEFT JOIN (SELECT DISTINCT product FROM product_master WHERE work_flag = 'Y') i ON i.product = p.product_adj
+GROUP BY p.plan_id, p.product
+HAVING reason IS NOT NULL""")
+
+LATE_ROWS_SQL = """
+WITH late AS (
+  SELECT DISTINCT r.plan_id, r.row_id, r.exported_at, g.submitted_at
+  FROM plan_rows r JOIN plan_registry g ON g.plan_id = r.plan_id
+  WHERE r.exported_at > g.submitted_at + INTERVAL 24 HOUR
+)
+SELECT plan_id, count(DISTINCT row_id) AS n_late, min(exported_at) AS first_late, max(exported_at) AS last_late,
+  (epoch_us(max(exported_at)) - epoch_us(any_value(submitted_at))) / 3600000000.0 AS max_delay_hours
+FROM late GROUP BY plan_id"""

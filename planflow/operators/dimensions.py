@@ -130,3 +130,11 @@ PRODUCT_INFO_SQL = """
 SELECT product, max(version) AS version, max(dr) AS dr, max(fam1) AS fam1, max(user_fam1) AS user_fam1,
   max(user_fam2) AS user_fam2, max(eq) AS eq, max(fam5) AS fam5, max(netdie) AS netdie
 FROM product_master WHERE work_flag = 'Y' GROUP BY product"""
+
+MASTER_CONFLICTS_SQL = """
+SELECT product, count(*) AS n_rows, list_filter([""" + ", ".join(
+    f"CASE WHEN count(DISTINCT {a}) > 1 THEN '{a}' END" for a in MASTER_ATTRIBUTES
+) + """], lambda x: x IS NOT NULL) AS attributes
+FROM product_master WHERE work_flag = 'Y' GROUP BY product
+HAVING len(attributes) > 0"""
+

@@ -292,3 +292,42 @@ prepared AS (
 )"""
 
 PREPARE_PLAN_SQL = "WITH " + PREPARED_CTE_SQL + "\nSELECT * FROM prepared"
+
+_SQL_TEXT = ("plan_id", "product", "line", "design_rule", "prod_desc", "measure")
+
+CONFORM_TYPES_SQL = "SELECT " + ", ".join(
+    f"nullif({c}, '') AS {c}" if c in _SQL_TEXT
+    else (f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in MONTH_COLUMNS else c)
+    for c in RAW_COLUMNS
+) + " FROM plan_rows"
+
+SCAN_PLAN_EXTENT_SQL = "WITH " + CURRENT_ROWS_CTE_SQL + f""",
+marked AS (
+  SELECT plan_id, sheet_row, row_id, product, measure, coalesce({_sql_trim('product')} = '', true) AS is_blank
+  FROM current_rows
+),
+bounds AS (
+  SELECT plan_id, min(sheet_row) AS lo, max(sheet_row) AS hi FROM marked WHERE NOT is_blank GROUP BY plan_id
+)
+SELECT m.* FROM marked m JOIN bounds b ON m.plan_id = b.plan_id AND m.sheet_row BETWEEN b.lo AND b.hi"""
+
+_SQL_BAD_LIST = "[" + ", ".join(f"CASE WHEN coalesce(isinf({c}), false) THEN '{c}' END" for c in PLAN_MONTH_COLUMNS) + "]"
+
+LOAD_QUARANTINE_SQL = "WITH " + CURRENT_ROWS_CTE_SQL + f"""
+SELECT plan_id, sheet_row, row_id, list_filter({_SQL_BAD_LIST}, lambda x: x IS NOT NULL) AS bad_columns
+FROM current_rows WHERE measure IN ({_SQL_MEASURES}) AND ({_SQL_ANY_INFINITE})"""
+
+MAP_PRODUCT_FANOUT_SQL = "WITH " + CURRENT_ROWS_CTE_SQL + f"""
+SELECT k.plan_id, k.sheet_row, k.product, m.src_row, m.product_adj
+FROM current_rows k
+LEFT JOIN plan_map_rows m ON k.plan_id = m.plan_id AND k.product IS NOT DISTINCT FROM m.product
+WHERE k.measure IN ({_SQL_MEASURES}) AND NOT ({_SQL_ANY_INFINITE})"""
+
+NULL_PROFILE_SQL = "WITH " + PREPARED_CTE_SQL + "\n" + "\nUNION ALL\n".join(
+    f"SELECT plan_id, '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null FROM prepared GROUP BY plan_id"
+    for c in PROFILE_COLUMNS
+)
+
+PLAN_SLICE_SQL = "WITH " + PREPARED_CTE_SQL + """
+SELECT * FROM prepared WHERE plan_id = (
+  SELECT plan_id FROM plan_rows GROUP BY plan_id ORDER BY count(*) DESC, plan_id LIMIT 1)"""

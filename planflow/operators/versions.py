@@ -79,3 +79,62 @@ def plan_version_delta(net_receipt: DataFrame, pairs: DataFrame) -> DataFrame:
         F.coalesce(F.col("prev_receipt"), F.lit(0.0)).alias("prev_receipt_eq"),
         (F.coalesce(F.col("receipt"), F.lit(0.0)) - F.coalesce(F.col("prev_receipt"), F.lit(0.0))).alias("delta"),
     )
+
+
+# -- reference SQL (DuckDB dialect) used to test the queries above ----------
+
+_START = (
+    f"CASE WHEN regexp_extract(plan_id, '(20[0-9]{{2}}(0[1-9]|1[0-2]))', 1) = '' THEN '{DEFAULT_AXIS_START}' "
+    "ELSE regexp_extract(plan_id, '(20[0-9]{2}(0[1-9]|1[0-2]))', 1) END"
+)
+
+LOADED_PLANS_CTE_SQL = f"""
+loaded AS (
+  SELECT g.*, {_START} AS start_month FROM plan_registry g
+  WHERE g.plan_id IN (SELECT DISTINCT plan_id FROM plan_rows)
+),
+record AS (
+  SELECT scenario, start_month, plan_id, version, submitted_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY scenario, start_month
+      ORDER BY submitted_at DESC, version DESC, plan_id DESC) AS rn
+    FROM loaded WHERE status = 'final') WHERE rn = 1
+)"""
+
+LATEST_FINAL_PLANS_SQL = "WITH " + LOADED_PLANS_CTE_SQL + "\nSELECT * FROM record"
+
+
+def _with_versions(select: str) -> str:
+    from planflow.operators.receipt import _with_receipt
+
+    return _with_receipt("").rstrip() + "," + LOADED_PLANS_CTE_SQL + "\n" + select
+
+
+NET_RECEIPT_LATEST_SQL = _with_versions("""
+SELECT r.scenario, r.start_month, n.fam1, n.yearmonth,
+  coalesce(sum(n.wf_ttl), 0) AS wf_ttl, coalesce(sum(n.receipt_eq), 0) AS receipt_eq,
+  coalesce(sum(n.production_eq), 0) AS production_eq, coalesce(sum(n.pkg_eq), 0) AS pkg_eq,
+  count(DISTINCT n.product) AS n_products
+FROM net_rcpt n JOIN record r ON r.plan_id = n.plan_id
+GROUP BY r.scenario, r.start_month, n.fam1, n.yearmonth""")
+
+PLAN_VERSION_DELTA_SQL = _with_versions("""
+SELECT * FROM (WITH pairs AS (
+  SELECT plan_id, prev_plan_id FROM (
+    SELECT plan_id, lag(plan_id) OVER (PARTITION BY scenario, start_month ORDER BY version, submitted_at, plan_id) AS prev_plan_id
+    FROM loaded WHERE status IS NULL OR status <> 'void') WHERE prev_plan_id IS NOT NULL
+),
+rcpt AS (
+  SELECT plan_id, product, yearmonth, sum(receipt_eq) AS receipt FROM net_rcpt WHERE product IS NOT NULL
+  GROUP BY plan_id, product, yearmonth
+),
+keys AS (
+  SELECT p.plan_id, p.prev_plan_id, r.product, r.yearmonth FROM pairs p JOIN rcpt r ON r.plan_id = p.plan_id
+  UNION
+  SELECT p.plan_id, p.prev_plan_id, r.product, r.yearmonth FROM pairs p JOIN rcpt r ON r.plan_id = p.prev_plan_id
+)
+SELECT k.plan_id, k.prev_plan_id, k.product, k.yearmonth,
+  coalesce(c.receipt, 0) AS receipt_eq, coalesce(v.receipt, 0) AS prev_receipt_eq,
+  coalesce(c.receipt, 0) - coalesce(v.receipt, 0) AS delta
+FROM keys k
+LEFT JOIN rcpt c ON c.plan_id = k.plan_id AND c.product = k.product AND c.yearmonth = k.yearmonth
+LEFT JOIN rcpt v ON v.plan_id = k.prev_plan_id AND v.product = k.product AND v.yearmonth = k.yearmonth)""")

@@ -30,6 +30,20 @@ def _flow(spark: SparkSession, tables_dir: str, config: PlanConfig = DEFAULT_CON
     return PlanFlow(spark, tables_dir, config, **options)
 
 
+# -- reference SQL (DuckDB dialect) for the jobs defined only here ----------
+
+NORMALIZE_LINE_SQL = """
+SELECT line AS line_raw,
+  regexp_replace(regexp_replace(line, '^\\s+|\\s+$', '', 'g'), '^([0-9]+)\\.0$', '\\1') AS line
+FROM (SELECT DISTINCT line FROM plan_rows)"""
+
+SAFE_LABEL_SQL = """
+SELECT plan_id,
+  regexp_replace(regexp_replace(plan_id, '^\\s+|\\s+$', '', 'g'), '[\\\\/:*?"<>|]+', '_', 'g') AS safe_id,
+  regexp_replace(regexp_replace(label, '^\\s+|\\s+$', '', 'g'), '[\\\\/:*?"<>|]+', '_', 'g') AS safe_label
+FROM plan_registry"""
+
+
 # -- horizon and long form -------------------------------------------------
 
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict:
-    from planflow.operators import allocation, dimensions, horizon, prepare, receipt, reports
+    from planflow.operators import allocation, audits, dimensions, horizon, prepare, receipt, reports, upload, versions
+    from planflow.plans import jobs
 
     return {
         "horizon_calendar": horizon.HORIZON_CALENDAR_SQL,
@@ -38,4 +39,25 @@ def reference_sql() -> dict:
         "pkg_flash_leaf": reports.PKG_FLASH_LEAF_SQL,
         "psi_wide": reports.PSI_WIDE_SQL,
         "psi_by_process": reports.PSI_BY_PROCESS_SQL,
+        "conform_types": prepare.CONFORM_TYPES_SQL,
+        "scan_plan_extent": prepare.SCAN_PLAN_EXTENT_SQL,
+        "load_quarantine": prepare.LOAD_QUARANTINE_SQL,
+        "map_product_fanout": prepare.MAP_PRODUCT_FANOUT_SQL,
+        "null_profile": prepare.NULL_PROFILE_SQL,
+        "plan_slice": prepare.PLAN_SLICE_SQL,
+        "master_conflicts": dimensions.MASTER_CONFLICTS_SQL,
+        "site_lookup": upload.SITE_LOOKUP_SQL,
+        "upload_measures": upload.UPLOAD_MEASURES_SQL,
+        "upload_body": upload.UPLOAD_BODY_SQL,
+        "plan_month_axis": upload.PLAN_MONTH_AXIS_SQL,
+        "upload_headers": upload.UPLOAD_HEADERS_SQL,
+        "fanout_audit": audits.FANOUT_AUDIT_SQL,
+        "plan_key_duplicates": audits.PLAN_KEY_DUPLICATES_SQL,
+        "unmapped_products": audits.UNMAPPED_PRODUCTS_SQL,
+        "late_rows": audits.LATE_ROWS_SQL,
+        "latest_final_plans": versions.LATEST_FINAL_PLANS_SQL,
+        "net_receipt_latest": versions.NET_RECEIPT_LATEST_SQL,
+        "plan_version_delta": versions.PLAN_VERSION_DELTA_SQL,
+        "normalize_line": jobs.NORMALIZE_LINE_SQL,
+        "safe_label": jobs.SAFE_LABEL_SQL,
     }

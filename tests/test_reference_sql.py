@@ -7,7 +7,11 @@ from planflow.plans import jobs
 from planflow.reference_sql import reference_sql
 
 SQL = reference_sql()
-CORE = ("prepare_plan", "unpivot_horizon", "lag_allocation", "net_receipt_core", "net_receipt", "pivot_line_process")
+CORE = (
+    "prepare_plan", "unpivot_horizon", "lag_allocation", "net_receipt_core", "net_receipt", "pivot_line_process",
+    "plan_key_duplicates", "unmapped_products", "upload_body", "conform_types", "master_conflicts",
+)
+MANY_PLANS = ("latest_final_plans", "plan_version_delta")
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
@@ -22,3 +26,10 @@ def test_matches_reference_sql_odd_rows(spark, name):
     folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(spark_rows(df), duck_rows(folder, SQL[name], df.columns), name)
+
+
+@pytest.mark.parametrize("name", MANY_PLANS)
+def test_matches_reference_sql_many_plans(spark, name):
+    folder = data_dir("sf0.1")
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(spark_rows(df), duck_rows(folder, SQL[name], df.columns), name)

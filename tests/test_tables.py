@@ -81,3 +81,36 @@ def test_upsert_job_equals_latest_rows(spark):
     got = jobs.plan_upsert_corrections(spark, folder)
     want = current_rows(PlanTables(spark, folder).plan_rows)
     _same(got, want, "upsert")
+
+
+def test_infinite_cells_go_to_quarantine(spark):
+    import datetime as dt
+
+    from planflow.config import MONTH_COLUMNS
+    from planflow.operators.prepare import load_quarantine
+    from planflow.sources.tables import PLAN_ROWS_SCHEMA
+
+    def row(row_id, sheet_row, measure, cells, ts):
+        values = dict(zip(MONTH_COLUMNS, [1.0] * len(MONTH_COLUMNS)))
+        values.update(cells)
+        return (row_id, "P202601_T", sheet_row, "AB01", "5.0", "A1K", "made up", measure) + tuple(
+            values[c] for c in MONTH_COLUMNS
+        ) + (ts,)
+
+    t0 = dt.datetime(2026, 1, 1)
+    # Made-up rows: infinities in plan months, in a prior month, NaN, and a later correction.
+    rows = [
+        row(1, 1, "FAB_OUT", {"y0m2": float("inf"), "y1m12": float("-inf")}, t0),
+        row(2, 2, "FAB_OUT", {"pre_m9": float("inf")}, t0),
+        row(3, 3, "YC", {"y0m1": float("nan")}, t0),
+        row(4, 4, "OTHER", {"y0m1": float("inf")}, t0),
+        row(5, 5, "CT", {"y0m3": float("inf")}, t0),
+        row(6, 5, "CT", {}, t0 + dt.timedelta(days=3)),
+    ]
+    df = spark.createDataFrame(rows, PLAN_ROWS_SCHEMA)
+    bad = {r.sheet_row: r.bad_columns for r in load_quarantine(df).collect()}
+    assert bad == {1: ["y0m2", "y1m12"]}
+    maps = spark.createDataFrame([], "plan_id string, src_row int, product string, product_adj string")
+    kept = {r.sheet_row: r for r in prepare_plan(df, maps).collect()}
+    assert sorted(kept) == [2, 3, 5]
+    assert kept[2].pre_m9 == 0.0 and kept[3].y0m1 is None and kept[5].row_id == 6
