@@ -154,7 +154,7 @@ class PlanFlow:
         target = path or lineage_cut_path(self.spark, "net_receipt")
         totals = self.quantity_totals.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stored = write_plan_table(self.net_receipt, target)
+            stored = write_plan_table(self.net_receipt, target, ("product", "line", "yearmonth"))
         finally:
             totals.unpersist()
         self.__dict__["net_receipt"] = stored

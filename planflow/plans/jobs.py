@@ -122,7 +122,7 @@ def master_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared rows of every plan; stored as one file set per plan."""
     prepared = _flow(spark, tables_dir, materialize=False).prepared_lazy
-    return write_plan_table(prepared, output_table_path(spark, tables_dir, "prepared_plan"))
+    return write_plan_table(prepared, output_table_path(spark, tables_dir, "prepared_plan"), ("measure", "sheet_row"))
 
 
 def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:

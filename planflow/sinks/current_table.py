@@ -54,7 +54,7 @@ def merge_into_current(batch: DataFrame, path: str) -> None:
     merged = latest_per_sheet_row(rows).select(*RAW_COLUMNS)
     stage = run_scoped_path(spark, "current-merge")
     merged.write.mode("overwrite").partitionBy("plan_id").parquet(stage)
-    write_plan_partitions(read_plan_table(spark, stage, PLAN_ROWS_SCHEMA), path)
+    write_plan_partitions(read_plan_table(spark, stage, PLAN_ROWS_SCHEMA), path, ("sheet_row",))
     remove_own_folder(spark, stage)
 
 

@@ -34,10 +34,20 @@ def output_table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return posixpath.join(dataset_root(spark, tables_dir), name)
 
 
-def write_plan_partitions(df: DataFrame, path: str, partition_col: str = "plan_id") -> None:
-    """Replace the partitions of the plans in ``df``; other plans stay untouched."""
+def write_plan_partitions(df: DataFrame, path: str, cluster=(), partition_col: str = "plan_id") -> None:
+    """Replace the partitions of the plans in ``df``; other plans stay untouched.
+
+    Rows are rebalanced by plan first (the ``rebalance`` hint: a hash
+    shuffle on the plan id whose partitions adaptive execution coalesces when
+    small and splits when skewed), so a plan is written by one task -- one
+    file -- unless it holds many rows, in which case it is split across tasks.
+    Inside each task rows are sorted by plan and ``cluster`` so row groups
+    cluster on those columns.
+    """
+    cluster = tuple(cluster)
+    ordered = df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *cluster)
     (
-        df.write.mode("overwrite")
+        ordered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -53,9 +63,9 @@ def read_plan_table(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_plan_table(df: DataFrame, path: str, partition_col: str = "plan_id") -> DataFrame:
+def write_plan_table(df: DataFrame, path: str, cluster=(), partition_col: str = "plan_id") -> DataFrame:
     """Write ``df`` per plan and return the table as read back."""
-    write_plan_partitions(df, path, partition_col)
+    write_plan_partitions(df, path, cluster, partition_col)
     return read_plan_table(df.sparkSession, path, df.schema)
 
 

@@ -92,7 +92,7 @@ def stream_wafer_totals(
         plans = batch.select(F.col("plan_id").alias("_b_plan")).distinct()
         current = read_current(spark, current_path)
         touched = current.join(plans, current["plan_id"] == plans["_b_plan"], "left_semi")
-        write_plan_partitions(wafer_totals(touched, config), totals_path)
+        write_plan_partitions(wafer_totals(touched, config), totals_path, ("yearmonth",))
 
     run_to_end(plan_row_stream(spark, folder, name_glob), on_batch, checkpoint)
     try:
