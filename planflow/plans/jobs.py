@@ -20,8 +20,7 @@ from planflow.plans import report_book
 from planflow.plans.flow import PlanFlow
 from planflow.sinks import current_table, plan_table
 from planflow.sinks.files import write_upload_grid
-from planflow.session import checkpoint_root
-from planflow.sinks.tables import dataset_root, output_table_path, write_plan_table
+from planflow.sinks.tables import output_table_path, write_plan_table
 from planflow.sources.tables import PlanTables
 from planflow.streaming import ingest
 
@@ -485,23 +484,24 @@ def plan_run_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 PLAN_ROWS_FILE = "plan_rows.parquet"
 
 
-def _stream_paths(spark: SparkSession, tables_dir: str, name: str) -> tuple:
-    checkpoint = posixpath.join(
-        checkpoint_root(spark), posixpath.basename(dataset_root(spark, tables_dir)), name
-    )
-    return checkpoint
+def _stream_checkpoint(table: str) -> str:
+    """Stream progress is kept inside the table folder it feeds.
+
+    The table and its checkpoint then share one lifecycle: a new or removed
+    table never meets progress recorded for another.  Names starting with
+    ``_`` are skipped when the table is read and untouched by per-plan writes.
+    """
+    return posixpath.join(table, "_stream_checkpoint")
 
 
 def plan_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream plan_rows into the current-rows table; return the table."""
-    checkpoint = _stream_paths(spark, tables_dir, "plan_stream_ingest")
     table = output_table_path(spark, tables_dir, "plan_current_stream")
-    return ingest.ingest_plan_rows(spark, tables_dir, table, checkpoint, PLAN_ROWS_FILE)
+    return ingest.ingest_plan_rows(spark, tables_dir, table, _stream_checkpoint(table), PLAN_ROWS_FILE)
 
 
 def stream_wafer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream plan_rows and keep monthly wafer totals per plan; return the totals."""
-    checkpoint = _stream_paths(spark, tables_dir, "stream_wafer_totals")
     current = output_table_path(spark, tables_dir, "wafer_stream_current")
     totals = output_table_path(spark, tables_dir, "wafer_totals")
-    return ingest.stream_wafer_totals(spark, tables_dir, current, totals, checkpoint, PLAN_ROWS_FILE)
+    return ingest.stream_wafer_totals(spark, tables_dir, current, totals, _stream_checkpoint(totals), PLAN_ROWS_FILE)
