@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planflow.config import DEFAULT_CONFIG, ENGINEERING_CODE, STACKED_MEMORY_CODE, PlanConfig
-from planflow.functions.expressions import contains_code
+from planflow.functions.expressions import contains_code, sum_or_zero
 from planflow.operators import crosstab as ct
-from planflow.operators.dimensions import small_side
+from planflow.operators.dimensions import site_lookup, small_side
 
 # -- line x process crosstabs ------------------------------------------------
 
@@ -557,3 +557,39 @@ rolled AS (
 SELECT plan_id, CAST(row_number() OVER (PARTITION BY plan_id ORDER BY fam1, pg_rank) AS INTEGER) AS sort_no,
   fam1, proc_group, {', '.join(_WF)}
 FROM rolled""")
+
+
+# -- receipt by manufacturing site --------------------------------------------
+
+
+def receipt_by_site(net_receipt: DataFrame, fab_lines: DataFrame) -> DataFrame:
+    """Monthly wafers, net receipt, net production and package receipt per plan,
+    site and family.
+
+    The site of a line comes from the line table, falling back to the line
+    itself, as in the upload.  One aggregation with map-side combining.
+    """
+    sites = F.broadcast(
+        site_lookup(net_receipt.select("line").distinct(), fab_lines).withColumnRenamed("line", "_s_line")
+    )
+    rows = net_receipt.join(sites, net_receipt["line"].eqNullSafe(sites["_s_line"]), "left")
+    return rows.groupBy("plan_id", "site_id", "fam1", "yearmonth").agg(
+        sum_or_zero(F.col("wf_ttl")).alias("wf_ttl"),
+        sum_or_zero(F.col("receipt_eq")).alias("receipt_eq"),
+        sum_or_zero(F.col("production_eq")).alias("production_eq"),
+        sum_or_zero(F.col("pkg_eq")).alias("pkg_eq"),
+        F.countDistinct("product").alias("n_products"),
+    )
+
+
+RECEIPT_BY_SITE_SQL = _with_reports("""
+sites AS (
+  SELECT l.line, coalesce(f.site_id, l.line) AS site_id
+  FROM (SELECT DISTINCT line FROM net_rcpt) l LEFT JOIN fab_lines f ON f.line = l.line
+)
+SELECT n.plan_id, s.site_id, n.fam1, n.yearmonth,
+  coalesce(sum(n.wf_ttl), 0) AS wf_ttl, coalesce(sum(n.receipt_eq), 0) AS receipt_eq,
+  coalesce(sum(n.production_eq), 0) AS production_eq, coalesce(sum(n.pkg_eq), 0) AS pkg_eq,
+  count(DISTINCT n.product) AS n_products
+FROM net_rcpt n LEFT JOIN sites s ON s.line IS NOT DISTINCT FROM n.line
+GROUP BY n.plan_id, s.site_id, n.fam1, n.yearmonth""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.functions import expressions as X
 from planflow.operators import audits, dimensions, horizon, mapping_files, prepare, stats, upload, versions
+from planflow.operators import reports as reports_ops
 from planflow.plans import report_book
 from planflow.plans.flow import PlanFlow
 from planflow.sinks import current_table, plan_table
@@ -269,6 +270,12 @@ def psi_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, tables_dir, "psi_wide")
 
 
+def receipt_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly wafers and receipts per plan, manufacturing site and family."""
+    flow = _flow(spark, tables_dir)
+    return reports_ops.receipt_by_site(flow.write_net_receipt(), flow.tables.fab_lines)
+
+
 def psi_by_process(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Second-year monthly wafers rolled up to family and process group."""
     return _report(spark, tables_dir, "psi_by_process")

@@ -60,4 +60,5 @@ def reference_sql() -> dict:
         "plan_version_delta": versions.PLAN_VERSION_DELTA_SQL,
         "normalize_line": jobs.NORMALIZE_LINE_SQL,
         "safe_label": jobs.SAFE_LABEL_SQL,
+        "receipt_by_site": reports.RECEIPT_BY_SITE_SQL,
     }
