@@ -192,8 +192,19 @@ def plan_slice(spark: SparkSession, tables_dir: str, plan_id: str | None = None)
 
 
 def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Plan rows the numeric plan table cannot store, with the bad columns."""
-    return prepare.load_quarantine(PlanTables(spark, tables_dir).plan_rows)
+    """Set aside the rows the numeric plan table cannot store and load the rest.
+
+    The bad rows (with their infinite month columns) are written to the
+    quarantine table, the good rows to the plan table; returns the quarantine
+    table's rows of the plans loaded.
+    """
+    flow = _flow(spark, tables_dir, materialize=False)
+    bad = plan_table.write_quarantine(
+        prepare.load_quarantine(flow.tables.plan_rows, flow.config),
+        plan_table.quarantine_table_path(spark, tables_dir),
+    )
+    plan_table.load_plan_table(flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir))
+    return bad
 
 
 # -- summary reports -----------------------------------------------------------

@@ -87,3 +87,28 @@ def test_layout_follows_block_sizes(spark):
             assert r.start_row == manifest[(plan, "pivot_hbm")].n_rows + 2
         if block == "pivot_er":
             assert r.marker == "ER" and r.marker_row == r.start_row - 1
+
+
+def test_horizon_fails_without_28_months(spark):
+    import datetime as dt
+
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from planflow.operators.horizon import horizon_calendar
+
+    # Made-up calendar with one horizon month missing.
+    days, d = [], dt.date(2025, 9, 1)
+    while d <= dt.date(2027, 12, 31):
+        if d.strftime("%Y%m") != "202611":
+            days.append((d, d.strftime("%Y%m")))
+        d += dt.timedelta(days=1)
+    cal = spark.createDataFrame(days, "dateid date, fncmonth string")
+    with pytest.raises((PySparkException, Exception)):
+        horizon_calendar(cal).collect()
+    full = spark.createDataFrame(
+        days + [(dt.date(2026, 11, 1) + dt.timedelta(days=i), "202611") for i in range(30)], "dateid date, fncmonth string"
+    )
+    rows = horizon_calendar(full).orderBy("ord").collect()
+    assert [r.ord for r in rows] == list(range(-3, 25))
+    assert rows[0].month_col == "pre_m9" and rows[-1].month_col == "y1m12" and rows[14].n_days == 30
