@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.operators import allocation, crosstab, dimensions, horizon, prepare, receipt, reports
 from planflow.sinks.plan_table import load_plan_table
-from planflow.sinks.tables import lineage_cut_path, write_plan_table
+from planflow.sinks.tables import lineage_cut_path, remove_own_folder, write_plan_table
 from planflow.sources.tables import PlanTables
 
 
@@ -36,6 +36,7 @@ class PlanFlow:
         self.config = config
         self.materialize = materialize
         self.dedupe_mapping = dedupe_mapping
+        self._cuts: list = []
         self.tables = PlanTables(spark, tables_dir)
 
     @classmethod
@@ -63,7 +64,7 @@ class PlanFlow:
         """
         if not self.materialize:
             return self.prepared_lazy
-        return load_plan_table(self.prepared_lazy, lineage_cut_path(self.spark, "prepared" + self.table_suffix))
+        return load_plan_table(self.prepared_lazy, self._new_cut("prepared" + self.table_suffix))
 
     @property
     def table_suffix(self) -> str:
@@ -151,7 +152,7 @@ class PlanFlow:
         two aggregations of the same rows.  They are persisted (memory, spilling
         to disk) for this one write and released after it.
         """
-        target = path or lineage_cut_path(self.spark, "net_receipt")
+        target = path or self._new_cut("net_receipt")
         totals = self.quantity_totals.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             stored = write_plan_table(self.net_receipt, target, ("product", "line", "yearmonth"))
@@ -159,3 +160,18 @@ class PlanFlow:
             totals.unpersist()
         self.__dict__["net_receipt"] = stored
         return stored
+
+    def _new_cut(self, name: str) -> str:
+        path = lineage_cut_path(self.spark, name)
+        self._cuts.append(path)
+        return path
+
+    def release(self) -> None:
+        """Remove the lineage-cut folders this flow wrote.
+
+        Call only when no DataFrame still to be used reads from them, i.e.
+        when the results were written to their own tables and read back.
+        """
+        for path in self._cuts:
+            remove_own_folder(self.spark, path)
+        self._cuts.clear()

@@ -103,7 +103,9 @@ def net_receipt_core(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net receipt, production and package receipt; stored per plan."""
     flow = _flow(spark, tables_dir)
-    return flow.write_net_receipt(output_table_path(spark, tables_dir, "net_receipt"))
+    stored = flow.write_net_receipt(output_table_path(spark, tables_dir, "net_receipt"))
+    flow.release()
+    return stored
 
 
 def product_info(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,7 +438,9 @@ def _summary(spark: SparkSession, tables_dir: str, legacy: bool = False) -> tupl
     flow = _flow(spark, tables_dir, dedupe_mapping=not legacy)
     flow.write_net_receipt()
     name = "summary_legacy" if legacy else "summary"
-    return report_book.write_summary(flow, output_table_path(spark, tables_dir, name), legacy)
+    written = report_book.write_summary(flow, output_table_path(spark, tables_dir, name), legacy)
+    flow.release()
+    return written
 
 
 def report_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -479,6 +483,7 @@ def _run(spark: SparkSession, tables_dir: str, legacy: bool) -> DataFrame:
     for col, df in parts.items():
         counts = df.groupBy("plan_id").agg(F.count(F.lit(1)).alias(col))
         summary = summary.join(counts, "plan_id", "left")
+    flow.release()
     return summary.na.fill(0)
 
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from planflow.operators.reports import psi_columns
 from planflow.plans.flow import PlanFlow
 from planflow.session import run_scoped_path
-from planflow.sinks.current_table import remove_own_folder
-from planflow.sinks.tables import read_plan_table
+from planflow.sinks.tables import read_plan_table, remove_own_folder
 
 # (sheet, block) in placement order; the start row of a block may depend on
 # the row counts of the blocks above it on the same sheet.

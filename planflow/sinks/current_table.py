@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from planflow.operators.prepare import RAW_COLUMNS, latest_per_sheet_row
 from planflow.session import run_scoped_path
-from planflow.sinks.tables import read_plan_table, write_plan_partitions
+from planflow.sinks.tables import read_plan_table, remove_own_folder, write_plan_partitions
 from planflow.sources.tables import PLAN_ROWS_SCHEMA
 
 
@@ -32,16 +32,6 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created (best effort)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-    except Exception:
-        pass
-
-
 def merge_into_current(batch: DataFrame, path: str) -> None:
     """Merge a batch of plan_rows rows into the current-rows table at ``path``."""
     spark = batch.sparkSession

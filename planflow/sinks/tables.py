@@ -82,3 +82,13 @@ def lineage_cut_path(spark: SparkSession, name: str) -> str:
     valid while later runs write their own.
     """
     return posixpath.join(checkpoint_root(spark), "planflow-cuts", f"{name}-{uuid.uuid4().hex}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created (best effort)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    except Exception:
+        pass
