@@ -113,3 +113,16 @@ def test_infinite_cells_go_to_quarantine(spark):
     kept = {r.sheet_row: r for r in prepare_plan(df, maps).collect()}
     assert sorted(kept) == [2, 3, 5]
     assert kept[2].pre_m9 == 0.0 and kept[3].y0m1 is None and kept[5].row_id == 6
+
+
+def test_legacy_mapping_fans_out(spark):
+    from planflow.operators.prepare import map_product_fanout
+
+    t = PlanTables(spark, data_dir("odd"))
+    dedup = prepare_plan(t.plan_rows, t.plan_map_rows)
+    fanned = prepare_plan(t.plan_rows, t.plan_map_rows, dedupe_mapping=False)
+    fan_rows = map_product_fanout(t.plan_rows, t.plan_map_rows)
+    assert fanned.count() == fan_rows.count() >= dedup.count()
+    # Every prepared sheet row appears at least once in the fanned-out plan.
+    keys = ["plan_id", "sheet_row"]
+    assert dedup.select(*keys).exceptAll(fanned.select(*keys).distinct()).count() == 0
