@@ -6,9 +6,10 @@ a later export of the same ``(plan_id, sheet_row)`` corrects the earlier one.
 then keeps the planning measures, cleans the line code, zeroes the prior-year
 months and attaches the adjusted product code from the plan's mapping sheet.
 
-All steps are narrow except two shuffles: the latest-export window keyed by
-``(plan_id, sheet_row)`` (nearly unique, so no skew) and the mapping join,
-which broadcasts the mapping when a bounded count proves it small.
+All steps are narrow except the latest-export aggregation keyed by
+``(plan_id, sheet_row)`` (combined map-side, so re-sent copies collapse
+before the shuffle) and the mapping join, which broadcasts the mapping when
+its size estimate proves it small.
 """
 
 from __future__ import annotations
@@ -49,12 +50,16 @@ RAW_COLUMNS = (
 def latest_per_sheet_row(rows: DataFrame) -> DataFrame:
     """Keep, per ``(plan_id, sheet_row)``, the row with the latest ``exported_at``.
 
-    Ties go to the larger ``row_id``; exact re-sent copies count once.
+    Ties go to the larger ``row_id``; exact re-sent copies count once.  This is
+    the greatest ``(exported_at, row_id, ...)`` struct per key: an aggregation
+    that is combined map-side before the shuffle, so re-sent copies and
+    corrections of one sheet row collapse in each task first -- a sheet row
+    re-sent a huge number of times never lands whole on one task.
     """
-    w = Window.partitionBy("plan_id", "sheet_row").orderBy(
-        F.col("exported_at").desc(), F.col("row_id").desc()
-    )
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    keys = ("plan_id", "sheet_row")
+    others = [c for c in rows.columns if c not in keys + ("exported_at", "row_id")]
+    best = F.max(F.struct("exported_at", "row_id", *others)).alias("_best")
+    return rows.groupBy(*keys).agg(best).select(*keys, "_best.*")
 
 
 def current_rows(plan_rows: DataFrame) -> DataFrame:
