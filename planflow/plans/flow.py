@@ -2,8 +2,9 @@
 
 ``PlanFlow`` builds every stage as a lazy DataFrame, once, so that the
 reports and uploads of one run share one prepared plan and one unpivot.
-Nothing here triggers a Spark job except the bounded size checks that decide
-whether a dimension is broadcast.
+Building stages runs Spark jobs only to write the lineage cuts (the prepared
+plan, and net receipt when asked) and for bounded size checks that decide
+whether a derived lookup is broadcast.
 """
 
 from __future__ import annotations
@@ -56,7 +57,7 @@ class PlanFlow:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        """The prepared plan, loaded into the plan table and read back.
+        """The prepared plan, written once to a fresh lineage-cut folder and read back.
 
         The prepared rows feed three branches (quantities, lead times,
         yields); loading them once computes the latest-export shuffle once and
