@@ -154,3 +154,57 @@ def write_summary(flow: PlanFlow, path: str, legacy: bool = False) -> tuple:
         )
     )
     return content, manifest
+
+
+# -- reference SQL (DuckDB dialect) used to test the layout ------------------
+
+
+def _layout_sql() -> str:
+    from planflow.operators import receipt, reports
+
+    block_sql = {
+        "pivot_hbm": reports.PIVOT_HBM_SQL,
+        "pivot_line_process": reports.PIVOT_LINE_PROCESS_SQL,
+        "pivot_er": reports.PIVOT_ER_SQL,
+        "pivot_receipt": reports.PIVOT_RECEIPT_SQL,
+        "pivot_production": reports.PIVOT_PRODUCTION_SQL,
+        "summary_by_year": reports.SUMMARY_BY_YEAR_SQL,
+        "pkg_quarter_blocks": reports.PKG_QUARTER_BLOCKS_SQL,
+        "pkg_flash_leaf": reports.PKG_FLASH_LEAF_SQL,
+        "psi_wide": reports.PSI_WIDE_SQL,
+        "psi_by_process": reports.PSI_BY_PROCESS_SQL,
+    }
+    counts = "\nUNION ALL\n".join(
+        f"SELECT plan_id, '{name}' AS block, count(*) AS n FROM ({sql}) GROUP BY plan_id"
+        for name, sql in block_sql.items()
+    )
+
+    def n(block: str) -> str:
+        return f"coalesce((SELECT n FROM counts c WHERE c.plan_id = p.plan_id AND c.block = '{block}'), 0)"
+
+    v = len(reports.psi_columns())
+    rows = [
+        ("WF", "pivot_hbm", "0", 0),
+        ("WF", "pivot_line_process", f"{n('pivot_hbm')} + 2", 0),
+        ("WF", "pivot_er", f"{n('pivot_line_process')} + {n('pivot_hbm')} + 4", 0),
+        ("receipt", "pivot_receipt", "0", 0),
+        ("receipt", "pivot_production", f"{n('pivot_receipt')} + 2", 0),
+        ("summary", "summary_by_year", "0", 0),
+        ("package", "pkg_quarter_blocks", "0", 0),
+        ("package", "pkg_flash_leaf", "0", 12),
+        ("psi", "psi_wide", "1", 0),
+        ("psi", "psi_by_process", "1", v + 4),
+    ]
+    selects = "\nUNION ALL\n".join(
+        f"SELECT p.plan_id, '{sheet}' AS sheet, '{block}' AS block, CAST({start} AS INTEGER) AS start_row, "
+        f"CAST({col} AS INTEGER) AS start_col, CAST({n(block)} AS INTEGER) AS n_rows, "
+        + (f"'{MARKERS[block]}' AS marker, CAST({start} - 1 AS INTEGER) AS marker_row" if block in MARKERS
+           else "CAST(NULL AS VARCHAR) AS marker, CAST(NULL AS INTEGER) AS marker_row")
+        + " FROM plans p"
+        for sheet, block, start, col in rows
+    )
+    plans = receipt.NET_RECEIPT_SQL
+    return f"WITH counts AS ({counts}),\nplans AS (SELECT DISTINCT plan_id FROM ({plans}))\n{selects}"
+
+
+REPORT_LAYOUT_SQL = _layout_sql()

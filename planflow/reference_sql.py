@@ -9,7 +9,8 @@ from __future__ import annotations
 
 def reference_sql() -> dict:
     from planflow.operators import allocation, audits, dimensions, horizon, prepare, receipt, reports, upload, versions
-    from planflow.plans import jobs
+    from planflow.plans import jobs, report_book
+    from planflow.streaming import ingest
 
     return {
         "horizon_calendar": horizon.HORIZON_CALENDAR_SQL,
@@ -61,4 +62,9 @@ def reference_sql() -> dict:
         "normalize_line": jobs.NORMALIZE_LINE_SQL,
         "safe_label": jobs.SAFE_LABEL_SQL,
         "receipt_by_site": reports.RECEIPT_BY_SITE_SQL,
+        "report_layout": report_book.REPORT_LAYOUT_SQL,
+        "plan_load": prepare.PREPARE_PLAN_SQL,
+        "plan_upsert_corrections": ingest.CURRENT_ROWS_SQL,
+        "plan_stream_ingest": ingest.CURRENT_ROWS_SQL,
+        "stream_wafer_totals": ingest.WAFER_TOTALS_SQL,
     }

@@ -99,3 +99,22 @@ def stream_wafer_totals(
         return read_plan_table(spark, totals_path, WAFER_TOTALS_SCHEMA)
     except Exception:
         return spark.createDataFrame([], WAFER_TOTALS_SCHEMA)
+
+
+# -- reference SQL (DuckDB dialect): the final tables once all rows arrived --
+
+
+def _final_sql() -> tuple:
+    from planflow.operators.prepare import CURRENT_ROWS_CTE_SQL, RAW_COLUMNS
+
+    current = "WITH " + CURRENT_ROWS_CTE_SQL + "\nSELECT " + ", ".join(RAW_COLUMNS) + " FROM current_rows"
+    totals = "WITH " + CURRENT_ROWS_CTE_SQL + f"""
+SELECT plan_id, cell.yearmonth, sum(CASE WHEN isnan(cell.val) THEN NULL ELSE cell.val END) AS wf_total
+FROM (
+  SELECT plan_id, unnest([{', '.join(f"{{'yearmonth': '{m}', 'val': {c}}}" for m, c in zip(DEFAULT_CONFIG.plan_months, PLAN_MONTH_COLUMNS))}]) AS cell
+  FROM current_rows WHERE measure = '{WAFER_OUT}'
+) GROUP BY plan_id, cell.yearmonth"""
+    return current, totals
+
+
+CURRENT_ROWS_SQL, WAFER_TOTALS_SQL = _final_sql()
