@@ -487,6 +487,31 @@ def _run(spark: SparkSession, tables_dir: str, legacy: bool) -> DataFrame:
     return summary.na.fill(0)
 
 
+def _plan_run_sql() -> str:
+    from planflow.operators.receipt import NET_RECEIPT_SQL
+    from planflow.operators.upload import UPLOAD_BODY_SQL
+
+    def per_plan(sql: str) -> str:
+        return f"SELECT plan_id, count(*) AS n FROM ({sql}) GROUP BY plan_id"
+
+    n_layout = len(report_book.LAYOUT_BLOCKS)
+    return f"""
+WITH p AS ({per_plan(prepare.PREPARE_PLAN_SQL)}),
+q AS ({per_plan(prepare.LOAD_QUARANTINE_SQL)}),
+r AS ({per_plan(NET_RECEIPT_SQL)}),
+b AS (SELECT plan_id, sum(n) AS n FROM ({report_book.BLOCK_COUNTS_SQL}) GROUP BY plan_id),
+u AS ({per_plan(UPLOAD_BODY_SQL)})
+SELECT p.plan_id, p.n AS n_prepared, coalesce(q.n, 0) AS n_quarantined, coalesce(r.n, 0) AS n_result_rows,
+  CAST(coalesce(b.n, 0) + CASE WHEN r.n IS NULL THEN 0 ELSE {n_layout} END AS BIGINT) AS n_report_rows,
+  CAST(3 + coalesce(u.n, 0) AS BIGINT) AS n_upload_rows
+FROM p LEFT JOIN q ON q.plan_id = p.plan_id LEFT JOIN r ON r.plan_id = p.plan_id
+LEFT JOIN b ON b.plan_id = p.plan_id LEFT JOIN u ON u.plan_id = p.plan_id"""
+
+
+# Row counts a whole run writes per plan, from the definitions of its parts.
+PLAN_RUN_SQL = _plan_run_sql()
+
+
 def plan_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole run per plan: load, net receipt, summary workbook, upload file.
 

@@ -159,8 +159,9 @@ def write_summary(flow: PlanFlow, path: str, legacy: bool = False) -> tuple:
 # -- reference SQL (DuckDB dialect) used to test the layout ------------------
 
 
-def _layout_sql() -> str:
-    from planflow.operators import receipt, reports
+def _block_counts_sql() -> str:
+    """Rows per plan and layout block, as (plan_id, block, n)."""
+    from planflow.operators import reports
 
     block_sql = {
         "pivot_hbm": reports.PIVOT_HBM_SQL,
@@ -174,11 +175,20 @@ def _layout_sql() -> str:
         "psi_wide": reports.PSI_WIDE_SQL,
         "psi_by_process": reports.PSI_BY_PROCESS_SQL,
     }
-    counts = "\nUNION ALL\n".join(
+    return "\nUNION ALL\n".join(
         f"SELECT plan_id, '{name}' AS block, count(*) AS n FROM ({sql}) GROUP BY plan_id"
         for name, sql in block_sql.items()
     )
 
+
+BLOCK_COUNTS_SQL = _block_counts_sql()
+
+
+def _layout_sql() -> str:
+    from planflow.operators import receipt, reports
+
+    counts = BLOCK_COUNTS_SQL
+
     def n(block: str) -> str:
         return f"coalesce((SELECT n FROM counts c WHERE c.plan_id = p.plan_id AND c.block = '{block}'), 0)"
 

@@ -63,6 +63,7 @@ def reference_sql() -> dict:
         "safe_label": jobs.SAFE_LABEL_SQL,
         "receipt_by_site": reports.RECEIPT_BY_SITE_SQL,
         "report_layout": report_book.REPORT_LAYOUT_SQL,
+        "plan_run": jobs.PLAN_RUN_SQL,
         "plan_load": prepare.PREPARE_PLAN_SQL,
         "plan_upsert_corrections": ingest.CURRENT_ROWS_SQL,
         "plan_stream_ingest": ingest.CURRENT_ROWS_SQL,
