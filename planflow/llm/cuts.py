@@ -17,16 +17,17 @@ class Cuts:
     def __init__(self, spark, name: str):
         self.spark = spark
         self.name = name
-        self._paths: dict[int, str] = {}
+        self._saved: list[tuple[DataFrame, str]] = []
 
     def save(self, df: DataFrame) -> DataFrame:
         path = lineage_cut_path(self.spark, self.name)
         df.write.parquet(path)
         saved = self.spark.read.schema(df.schema).parquet(path)
-        self._paths[id(saved)] = path
+        self._saved.append((saved, path))
         return saved
 
     def drop(self, saved: DataFrame) -> None:
-        path = self._paths.pop(id(saved), None)
-        if path:
-            remove_own_folder(self.spark, path)
+        """Delete the folder of a cut made by this object; any other DataFrame is left alone."""
+        for entry in [e for e in self._saved if e[0] is saved]:
+            self._saved.remove(entry)
+            remove_own_folder(self.spark, entry[1])

@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -24,14 +25,14 @@ from planflow.llm.labelled import fold, labelled_sample
 BUCKETS = 1 << 17
 NGRAMS = (3, 4, 5)
 LONGEST_WORD = 40
-DIMENSIONS = 8
+DIMENSIONS = 4
 WINDOW = 16
 PER_CLASS = 2000
 DOC_WINDOWS = 64
 ROUNDS = 4
 EPOCHS = 3
 BATCH = 1024
-RATE = 0.1
+RATE = 0.2
 CACHED_WORDS = 300_000
 EDGES = re.compile(r"^\W+|\W+$")
 
@@ -66,9 +67,14 @@ class WordOdds(dict):
         return odds
 
 
+def spoken(text: str | None) -> list[str]:
+    """The words of a text without immediate repeats, so that a word said ten times in a row counts once."""
+    return [word for word, _ in groupby((text or "").split())]
+
+
 def worst_window(text: str | None, odds: WordOdds) -> float:
     """Greatest mean log-odds of any ``WINDOW`` consecutive words; zero for a text without words."""
-    words = (text or "").split()
+    words = spoken(text)
     if not words:
         return 0.0
     sums = np.concatenate(([0.0], np.cumsum(np.fromiter((odds[w] for w in words), dtype=np.float64, count=len(words)))))
@@ -79,6 +85,11 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def _summed(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """Row sums of ``values`` by group number."""
+    return np.stack([np.bincount(groups, weights=column, minlength=count) for column in values.T], axis=1)
+
+
 class _Trainer:
     """Joint training of subword vectors and a two-class softmax by AdaGrad."""
 
@@ -92,9 +103,9 @@ class _Trainer:
         self.sizes = np.array([len(g) for g in grams])
         self.starts = np.cumsum(self.sizes) - self.sizes
         rng = np.random.default_rng(0)
-        self.vectors = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
-        self.softmax = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
-        self.bias = np.zeros(2, dtype=np.float32)
+        self.vectors = np.zeros((BUCKETS, DIMENSIONS))  # subwords never seen in training add nothing
+        self.softmax = rng.normal(0, 0.1, (DIMENSIONS, 2))
+        self.bias = np.zeros(2)
         self.squares = [np.full_like(x, 1e-6) for x in (self.vectors, self.softmax, self.bias)]
         self.rng = rng
 
@@ -103,26 +114,19 @@ class _Trainer:
         at, _ = np.nonzero(tokens >= 0)
         words, where = np.unique(tokens[tokens >= 0], return_inverse=True)
         sizes = self.sizes[words]
-        spread = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        grams = self.grams[np.repeat(self.starts[words], sizes) + spread]
-        owner = np.repeat(np.arange(len(words)), sizes)
-        word_vectors = np.add.reduceat(self.vectors[grams], np.cumsum(sizes) - sizes) / sizes[:, None]
-        mean = np.zeros((len(rows), DIMENSIONS), dtype=np.float32)
-        np.add.at(mean, at, word_vectors[where] / WINDOW)
+        starts = np.cumsum(sizes) - sizes
+        grams = self.grams[np.repeat(self.starts[words] - starts, sizes) + np.arange(sizes.sum())]
+        word_vectors = np.add.reduceat(self.vectors[grams], starts) / sizes[:, None]
+        mean = _summed(word_vectors[where], at, len(rows)) / WINDOW
         logits = mean @ self.softmax + self.bias
         odds = _sigmoid(logits[:, 1] - logits[:, 0])
-        error = np.stack([target - odds, odds - target], axis=1).astype(np.float32) / len(rows)
-        to_mean = error @ self.softmax.T
-        to_word = np.zeros_like(word_vectors)
-        np.add.at(to_word, where, to_mean[at] / WINDOW)
-        touched, place = np.unique(grams, return_inverse=True)
-        to_gram = np.zeros((len(touched), DIMENSIONS), dtype=np.float32)
-        np.add.at(to_gram, place, (to_word / sizes[:, None])[owner])
-        self.squares[0][touched] += to_gram ** 2
-        self.vectors[touched] -= RATE * to_gram / np.sqrt(self.squares[0][touched])
-        for x, square, slope in ((self.softmax, self.squares[1], mean.T @ error), (self.bias, self.squares[2], error.sum(axis=0))):
+        error = np.stack([target - odds, odds - target], axis=1) / len(rows)
+        to_word = _summed((error @ self.softmax.T)[at] / WINDOW, where, len(words)) / sizes[:, None]
+        to_gram = _summed(np.repeat(to_word, sizes, axis=0), grams, BUCKETS)
+        slopes = (to_gram, mean.T @ error, error.sum(axis=0))
+        for weights, square, slope in zip((self.vectors, self.softmax, self.bias), self.squares, slopes):
             square += slope ** 2
-            x -= RATE * slope / np.sqrt(square)
+            weights -= RATE * slope / np.sqrt(square)
 
     def train(self, rows: np.ndarray, target: np.ndarray) -> None:
         for _ in range(EPOCHS):
@@ -155,8 +159,9 @@ def _calibrated(worst: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def fit_toxicity(docs: list[tuple[int, list[list[str]]]]) -> ToxicityModel:
     """A model from (label, windows of words) of labelled documents.
 
-    At first every window of a toxic document counts as toxic; after each round only its worst half does, so the
-    harmless parts of toxic documents stop misleading the model.  Without both labels every score is one half.
+    At first every window has the label of its document.  Later rounds use only the windows whose odds lie in the upper
+    half of their document's range: the harmless parts of toxic documents stop misleading the model, and harmless
+    documents teach it what looks worst in them.  Without both labels every score is one half.
     """
     docs = [(label, windows) for label, windows in docs if windows]
     labels = np.array([label for label, _ in docs], dtype=np.float64)
@@ -172,7 +177,7 @@ def fit_toxicity(docs: list[tuple[int, list[list[str]]]]) -> ToxicityModel:
         odds = trainer.window_odds()
         top = np.maximum.reduceat(odds, starts)[owner]
         low = np.minimum.reduceat(odds, starts)[owner]
-        used = np.nonzero((target == 0) | (odds >= (top + low) / 2))[0]
+        used = np.nonzero(odds >= (top + low) / 2)[0]
     slope, level = _calibrated(np.maximum.reduceat(trainer.window_odds(), starts), labels)
     return ToxicityModel(trainer.subword_odds().astype(np.float32), slope, level)
 
@@ -187,7 +192,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per
     def windows(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
-            words = (text or "").split()
+            words = spoken(text)
             starts = range(0, len(words), WINDOW)
             step = -(-len(starts) // DOC_WINDOWS) or 1
             out.append([" ".join(words[at:at + WINDOW]) for at in starts[::step]])
