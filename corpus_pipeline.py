@@ -9,7 +9,7 @@ from planflow.llm.cuts import Cuts
 from planflow.llm.exact_duplicates import exact_duplicates
 from planflow.llm.mixing import Mix, mix_sources
 from planflow.llm.near_duplicates import near_duplicate_groups
-from planflow.llm.packing import default_tokenizer_file, pack_documents, packing_digest
+from planflow.llm.packing import default_ranks_file, pack_documents, packing_digest
 from planflow.llm.quality import quality_scores
 
 REJECTED_BELOW = 0.5
@@ -43,7 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents in sequences of at most 1024 tokens."""
-    return packing_digest(pack_documents(docs, default_tokenizer_file()))
+    return packing_digest(pack_documents(docs, default_ranks_file()))
 
 
 STAGES = [

@@ -8,8 +8,10 @@ with a segment tree over the remaining capacities.  A task holds one block at a
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,23 +27,25 @@ OUT_BYTES = 1 << 24
 CACHED_WORDS = 300_000
 ID_BYTES = 4
 SPACES = re.compile(r"\s\s")
+#: How byte-level vocabularies of this kind split text into words, numbers, signs and white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class WordCache(dict):
-    """Token ids, as bytes, of words that follow a single space."""
+    """Token ids, as bytes, of words that follow a single space; the first ``CACHED_WORDS`` words seen are remembered."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, encoding):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.encoding = encoding
 
     def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(ID_BYTES, "little") for i in ids])
+        ids = self.encoding.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.encode(" " + word)
+        ids = self.encode(" " + word)
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
         return ids
 
 
@@ -50,14 +54,15 @@ class Encoder:
 
     A byte-level vocabulary splits text before every single space, so words are encoded one by one and remembered.
     Texts with two white-space characters in a row are encoded whole, as the split depends on what surrounds them.
+    Names of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+    def __init__(self, ranks_file: str):
+        import tiktoken
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.words = WordCache(tokenizer)
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.words = WordCache(tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}))
 
     def __call__(self, text: str) -> bytes:
         if SPACES.search(text):
@@ -117,8 +122,8 @@ def place(lengths: list[int], window: int) -> list[tuple[int, int]]:
     return placed
 
 
-def _packed(batches: Iterator[pa.RecordBatch], schema: pa.Schema, tokenizer_file: str, window: int):
-    encode = Encoder(tokenizer_file)
+def _packed(batches: Iterator[pa.RecordBatch], schema: pa.Schema, ranks_file: str, window: int):
+    encode = Encoder(ranks_file)
     end = END_ID.to_bytes(ID_BYTES, "little")
     sequence = TaskContext.get().partitionId() << 40
     rows: list[tuple] = []
@@ -167,7 +172,7 @@ def _packed(batches: Iterator[pa.RecordBatch], schema: pa.Schema, tokenizer_file
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, ranks_file: str, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Pieces of documents and their places in sequences of at most ``window`` tokens.
 
@@ -175,7 +180,8 @@ def pack_documents(
     little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence.  A
     document is the ids of its text and an end id; a null or empty text is the end id alone.  Each token lies in
     exactly one piece, and the pieces of a sequence leave no gap.  Repeated rows are packed as often as they come.
-    Other columns are not read.  ``tokenizer_file`` must be readable on every executor.
+    Other columns are not read.  ``ranks_file`` lists the vocabulary, a base64
+    token and its rank on each line, and must be readable on every executor.
     """
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([
@@ -187,13 +193,13 @@ def pack_documents(
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        return _packed(batches, to_arrow_schema(schema), tokenizer_file, window)
+        return _packed(batches, to_arrow_schema(schema), ranks_file, window)
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(packed, schema)
 
 
-def default_tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_ranks_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def packing_digest(packed: DataFrame) -> DataFrame:
@@ -205,4 +211,4 @@ def packing_digest(packed: DataFrame) -> DataFrame:
 
 def packing_query(spark, sf_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 1024 tokens."""
-    return packing_digest(pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), default_tokenizer_file()))
+    return packing_digest(pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), default_ranks_file()))

@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 from planflow.llm.labelled import fold, labelled_sample
 
-TERMS = 2048
+TERMS = 1024
 REPEATS = TERMS  # the term after the trigrams counts words that repeat the word before
-PER_CLASS = 2000
+PER_CLASS = 1500
 DIMENSIONS = 48
 NEIGHBOURS = 15
 BLOCK_ROWS = 512
@@ -35,7 +35,7 @@ def term_counts(text: str | None) -> np.ndarray:
         codes = np.frombuffer(data[at:at + SLICE + 2], dtype=np.uint8).astype(np.uint32)
         mixed = (codes[:-2] * np.uint32(0x9E3779B1)) ^ (codes[1:-1] * np.uint32(0x85EBCA77)) ^ (
             codes[2:] * np.uint32(0xC2B2AE3D))
-        counts[:TERMS] += np.bincount(mixed >> np.uint32(21), minlength=TERMS)
+        counts[:TERMS] += np.bincount(mixed >> np.uint32(22), minlength=TERMS)
     words = data.split()
     counts[REPEATS] = sum(map(bytes.__eq__, words, words[1:]))
     return counts
