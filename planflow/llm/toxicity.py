@@ -31,6 +31,7 @@ PER_CLASS = 2000
 DOC_WINDOWS = 64
 ROUNDS = 4
 EPOCHS = 3
+LEAST_STEPS = 60  # a round, so that small samples are learnt as well
 BATCH = 1024
 RATE = 0.2
 CACHED_WORDS = 300_000
@@ -129,7 +130,7 @@ class _Trainer:
             weights -= RATE * slope / np.sqrt(square)
 
     def train(self, rows: np.ndarray, target: np.ndarray) -> None:
-        for _ in range(EPOCHS):
+        for _ in range(max(EPOCHS, LEAST_STEPS * BATCH // len(rows))):
             order = self.rng.permutation(len(rows))
             for at in range(0, len(order), BATCH):
                 part = order[at:at + BATCH]
