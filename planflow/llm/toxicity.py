@@ -35,6 +35,7 @@ LEAST_STEPS = 60  # a round, so that small samples are learnt as well
 BATCH = 1024
 RATE = 0.2
 CACHED_WORDS = 300_000
+CALIBRATE_ONE_OF = 5
 EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -162,7 +163,8 @@ def fit_toxicity(docs: list[tuple[int, list[list[str]]]]) -> ToxicityModel:
 
     At first every window has the label of its document.  Later rounds use only the windows whose odds lie in the upper
     half of their document's range: the harmless parts of toxic documents stop misleading the model, and harmless
-    documents teach it what looks worst in them.  Without both labels every score is one half.
+    documents teach it what looks worst in them.  Every ``CALIBRATE_ONE_OF``-th document is kept out of this and sets the
+    scale of the scores.  Without both labels every score is one half.
     """
     docs = [(label, windows) for label, windows in docs if windows]
     labels = np.array([label for label, _ in docs], dtype=np.float64)
@@ -172,14 +174,18 @@ def fit_toxicity(docs: list[tuple[int, list[list[str]]]]) -> ToxicityModel:
     owner = np.repeat(np.arange(len(docs)), [len(windows) for _, windows in docs])
     starts = np.searchsorted(owner, np.arange(len(docs)))
     target = labels[owner]
-    used = np.arange(len(owner))
+    spared = np.arange(len(docs)) % CALIBRATE_ONE_OF == 0
+    if len(set(labels[spared])) < 2 or len(set(labels[~spared])) < 2:
+        spared[:] = False
+    used = np.nonzero(~spared[owner])[0]
     for _ in range(ROUNDS):
         trainer.train(used, target[used])
         odds = trainer.window_odds()
         top = np.maximum.reduceat(odds, starts)[owner]
         low = np.minimum.reduceat(odds, starts)[owner]
-        used = np.nonzero(odds >= (top + low) / 2)[0]
-    slope, level = _calibrated(np.maximum.reduceat(trainer.window_odds(), starts), labels)
+        used = np.nonzero((odds >= (top + low) / 2) & ~spared[owner])[0]
+    judged = spared if spared.any() else ~spared
+    slope, level = _calibrated(np.maximum.reduceat(trainer.window_odds(), starts)[judged], labels[judged])
     return ToxicityModel(trainer.subword_odds().astype(np.float32), slope, level)
 
 
