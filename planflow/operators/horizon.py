@@ -34,15 +34,14 @@ def horizon_calendar(fiscal_days: DataFrame, config: PlanConfig = DEFAULT_CONFIG
         .groupBy(F.col("fncmonth").alias("yearmonth"))
         .agg(F.count(F.lit(1)).cast("int").alias("n_days"))
     )
+    found = months.count()  # a job of its own over the small calendar: a lazy check could be pruned away
+    if found != HORIZON_LENGTH:
+        raise ValueError(f"the planning horizon must hold exactly {HORIZON_LENGTH} months, not {found}")
     # At most one row per calendar month of the horizon: a single small window.
     pos = F.row_number().over(Window.orderBy("yearmonth"))
-    n_months = F.count(F.lit(1)).over(Window.partitionBy())
-    checked_pos = F.when(n_months == HORIZON_LENGTH, pos).otherwise(
-        F.raise_error(F.lit(f"the planning horizon must hold exactly {HORIZON_LENGTH} months"))
-    )
     cols = F.array(*[F.lit(c) for c in MONTH_COLUMNS])
     return (
-        months.withColumn("_pos", checked_pos)
+        months.withColumn("_pos", pos)
         .select(
             "yearmonth",
             (F.col("_pos") - 4).cast("int").alias("ord"),

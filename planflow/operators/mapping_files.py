@@ -125,26 +125,32 @@ def mapping_override(prepared_products: DataFrame, sheet_mapping: DataFrame, fil
     return joined.select("plan_id", "product", "product_adj", F.lit("sheet").alias("source"))
 
 
-def edit_mapping(entries: DataFrame, additions: DataFrame, deletions: DataFrame) -> DataFrame:
-    """Apply mapping edits as one batch and keep the first entry per product.
+def edit_mapping(entries: DataFrame, edits: DataFrame) -> DataFrame:
+    """Apply edit requests in their order and keep the first entry per product, numbered by ``sort_no``.
 
-    ``entries`` and ``additions`` hold (product, product_adj, position); an
-    addition with a blank target maps the product to itself and additions
-    come after the existing entries.  Blank products are rejected and
-    ``deletions`` (product) removes every entry of those products.
+    ``entries`` (product, product_adj, file_id, line_no) is the list in file and line order; ``edits`` (position, action,
+    product, product_adj) are applied by ascending position.  ``add`` appends an entry, to the product itself if it names
+    no target; ``delete`` removes the entries that the product has at that moment.  An entry therefore stays if its
+    product is not deleted later.  Requests without a product, or with another action, change nothing.
     """
-    added = additions.select(
-        trim_ws(F.col("product")).alias("product"),
-        F.coalesce(empty_to_null(trim_ws(F.col("product_adj"))), trim_ws(F.col("product"))).alias("product_adj"),
-        F.lit(1).alias("_batch"), "position",
+    asked = edits.select(
+        "position", "action", empty_to_null(trim_ws(F.col("product"))).alias("product"),
+        empty_to_null(trim_ws(F.col("product_adj"))).alias("product_adj"),
+    ).where("product is not null")
+    stored = entries.select(
+        "product", F.coalesce("product_adj", F.lit("")).alias("product_adj"), F.lit(None).cast("long").alias("position"),
+        "file_id", "line_no",
     )
-    base = entries.select("product", "product_adj", F.lit(0).alias("_batch"), "position")
-    rows = base.unionByName(added).filter(F.col("product").isNotNull() & (trim_ws(F.col("product")) != ""))
-    dels = small_side(deletions.select(F.col("product").alias("_d_product")).distinct())
-    rows = rows.join(dels, rows["product"] == dels["_d_product"], "left_anti")
-    w = Window.partitionBy("product").orderBy("_batch", "position")
-    return (
-        rows.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .select("product", F.coalesce(F.col("product_adj"), F.lit("")).alias("product_adj"), "_batch", "position")
+    added = asked.where("action = 'add'").select(
+        "product", F.coalesce("product_adj", "product").alias("product_adj"), "position",
+        F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("int").alias("line_no"),
+    )
+    deleted = asked.where("action = 'delete'").groupBy("product").agg(F.max("position").alias("deleted_at"))
+    order = [F.col("position").asc_nulls_first(), "file_id", "line_no"]
+    left = (
+        stored.unionByName(added).join(deleted, "product", "left")
+        .where("deleted_at is null or position > deleted_at")
+        .withColumn("_rn", F.row_number().over(Window.partitionBy("product").orderBy(*order))).where("_rn = 1")
     )
+    numbered = F.row_number().over(Window.orderBy(*order))  # one row per product
+    return left.select(numbered.cast("int").alias("sort_no"), "product", "product_adj")

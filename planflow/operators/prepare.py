@@ -62,9 +62,10 @@ def latest_per_sheet_row(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(best).select(*keys, "_best.*")
 
 
-def current_rows(plan_rows: DataFrame) -> DataFrame:
-    """The current export of every plan sheet row, columns as in ``plan_rows``."""
-    return latest_per_sheet_row(plan_rows).select(*RAW_COLUMNS)
+def current_rows(plan_rows: DataFrame, columns: tuple = RAW_COLUMNS) -> DataFrame:
+    """The current export of every plan sheet row; only ``columns`` and what orders the exports are read."""
+    needed = dict.fromkeys(("plan_id", "sheet_row", "exported_at", "row_id", *columns))
+    return latest_per_sheet_row(plan_rows.select(*needed)).select(*columns)
 
 
 def conform_types(plan_rows: DataFrame) -> DataFrame:
@@ -184,7 +185,7 @@ def scan_plan_extent(plan_rows: DataFrame) -> DataFrame:
 
     Blank rows inside the body stay and are flagged ``is_blank``.
     """
-    rows = current_rows(plan_rows).select("plan_id", "sheet_row", "row_id", "product", "measure")
+    rows = current_rows(plan_rows, ("plan_id", "sheet_row", "row_id", "product", "measure"))
     blank = F.coalesce(trim_ws(F.col("product")) == "", F.lit(True))
     rows = rows.withColumn("is_blank", blank)
     bounds = (

@@ -20,8 +20,8 @@ from planflow.operators import reports as reports_ops
 from planflow.plans import report_book
 from planflow.plans.flow import PlanFlow
 from planflow.sinks import current_table, plan_table
-from planflow.sinks.files import write_upload_grid
-from planflow.sinks.tables import output_table_path, write_plan_table
+from planflow.sinks.files import write_mapping_tsv, write_upload_grid
+from planflow.sinks.tables import output_table_path, run_table_path, write_plan_table
 from planflow.sources.tables import PlanTables
 from planflow.streaming import ingest
 
@@ -103,7 +103,7 @@ def net_receipt_core(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net receipt, production and package receipt; stored per plan."""
     flow = _flow(spark, tables_dir)
-    stored = flow.write_net_receipt(output_table_path(spark, tables_dir, "net_receipt"))
+    stored = flow.write_net_receipt(run_table_path(spark, tables_dir, "net_receipt"))
     flow.release()
     return stored
 
@@ -124,7 +124,7 @@ def master_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared rows of every plan; stored as one file set per plan."""
     prepared = _flow(spark, tables_dir, materialize=False).prepared_lazy
-    return write_plan_table(prepared, output_table_path(spark, tables_dir, "prepared_plan"), ("measure", "sheet_row"))
+    return write_plan_table(prepared, run_table_path(spark, tables_dir, "prepared_plan"), ("measure", "sheet_row"))
 
 
 def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +205,9 @@ def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
         prepare.load_quarantine(flow.tables.plan_rows, flow.config),
         plan_table.quarantine_table_path(spark, tables_dir),
     )
-    plan_table.load_plan_table(flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir))
+    plan_table.load_plan_table(
+        flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir), flow.tables.plan_rows
+    )
     return bad
 
 
@@ -324,9 +326,8 @@ def upload_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each plan's upload grid as a text file set; return the grid."""
     flow = _flow(spark, tables_dir)
     body = upload.upload_body(upload.upload_measures(flow.prepared, flow.tables.fab_lines))
-    ids = flow.prepared.select("plan_id").distinct()
-    grid = upload.upload_grid(body, upload.upload_headers(upload.plan_month_axis(ids)))
-    return write_upload_grid(grid, output_table_path(spark, tables_dir, "upload"))
+    grid = upload.upload_grid(body, upload_headers(spark, tables_dir))
+    return write_upload_grid(grid, run_table_path(spark, tables_dir, "upload"))
 
 
 # -- audits --------------------------------------------------------------------
@@ -413,6 +414,13 @@ def mapping_override(spark: SparkSession, tables_dir: str, file_id: int = 1) ->
     return mapping_files.mapping_override(products, sheet, mapping_files.file_mapping(parsed, file_id))
 
 
+def mapping_list_after_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the edit requests to the list in the mapping files, save it as text and return it."""
+    edits = PlanTables(spark, tables_dir).mapping_edits
+    edited = mapping_files.edit_mapping(parse_mapping_text(spark, tables_dir), edits)
+    return write_mapping_tsv(edited, run_table_path(spark, tables_dir, "product_mapping"))
+
+
 # -- stored tables and whole runs ------------------------------------------------
 
 
@@ -424,7 +432,9 @@ def plan_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         prepare.load_quarantine(flow.tables.plan_rows, flow.config),
         plan_table.quarantine_table_path(spark, tables_dir),
     )
-    return plan_table.load_plan_table(flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir))
+    return plan_table.load_plan_table(
+        flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir), flow.tables.plan_rows
+    )
 
 
 def plan_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,7 +448,7 @@ def _summary(spark: SparkSession, tables_dir: str, legacy: bool = False) -> tupl
     flow = _flow(spark, tables_dir, dedupe_mapping=not legacy)
     flow.write_net_receipt()
     name = "summary_legacy" if legacy else "summary"
-    written = report_book.write_summary(flow, output_table_path(spark, tables_dir, name), legacy)
+    written = report_book.write_summary(flow, run_table_path(spark, tables_dir, name), legacy)
     flow.release()
     return written
 
@@ -453,20 +463,21 @@ def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _summary(spark, tables_dir)[0]
 
 
-def _run(spark: SparkSession, tables_dir: str, legacy: bool) -> DataFrame:
+def _stored_run(spark: SparkSession, tables_dir: str, legacy: bool) -> tuple[PlanFlow, dict[str, DataFrame]]:
+    """Run everything; the flow and what was stored, by the name of its row count."""
     flow = _flow(spark, tables_dir, dedupe_mapping=not legacy)
     suffix = flow.table_suffix
     quarantine = plan_table.write_quarantine(
         prepare.load_quarantine(flow.tables.plan_rows, flow.config),
-        plan_table.quarantine_table_path(spark, tables_dir) + suffix,
+        plan_table.quarantine_table_path(spark, tables_dir, suffix),
     )
     prepared = plan_table.load_plan_table(
-        flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir, suffix)
+        flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir, suffix), flow.tables.plan_rows
     )
     flow.__dict__["prepared"] = prepared
-    result = flow.write_net_receipt(output_table_path(spark, tables_dir, "net_receipt" + suffix))
+    result = flow.write_net_receipt(run_table_path(spark, tables_dir, "net_receipt" + suffix))
     name = "summary_legacy" if legacy else "summary"
-    cells, _ = report_book.write_summary(flow, output_table_path(spark, tables_dir, name), legacy)
+    cells, _ = report_book.write_summary(flow, run_table_path(spark, tables_dir, name), legacy)
     parts = {
         "n_prepared": prepared,
         "n_quarantined": quarantine,
@@ -477,14 +488,41 @@ def _run(spark: SparkSession, tables_dir: str, legacy: bool) -> DataFrame:
         body = upload.upload_body(upload.upload_measures(prepared, flow.tables.fab_lines))
         ids = prepared.select("plan_id").distinct()
         grid = upload.upload_grid(body, upload.upload_headers(upload.plan_month_axis(ids)))
-        grid = write_upload_grid(grid, output_table_path(spark, tables_dir, "upload"))
+        grid = write_upload_grid(grid, run_table_path(spark, tables_dir, "upload"))
         parts["n_upload_rows"] = grid
-    summary = prepared.select("plan_id").distinct()
-    for col, df in parts.items():
-        counts = df.groupBy("plan_id").agg(F.count(F.lit(1)).alias(col))
-        summary = summary.join(counts, "plan_id", "left")
+    return flow, parts
+
+
+def _with_counts(plans: DataFrame, parts: dict[str, DataFrame], path: str, flow: PlanFlow) -> DataFrame:
+    """``plans`` with each part's number of rows per plan, stored and read back."""
+    for name, part in parts.items():
+        plans = plans.join(part.groupBy("plan_id").agg(F.count(F.lit(1)).alias(name)), "plan_id", "left")
+    counted = plans.na.fill(0)
+    counted.write.parquet(path)
     flow.release()
-    return summary.na.fill(0)
+    return flow.spark.read.schema(counted.schema).parquet(path)
+
+
+def _run(spark: SparkSession, tables_dir: str, legacy: bool) -> DataFrame:
+    flow, parts = _stored_run(spark, tables_dir, legacy)
+    plans = parts["n_prepared"].select("plan_id").distinct()
+    return _with_counts(plans, parts, run_table_path(spark, tables_dir, "run_counts" + flow.table_suffix), flow)
+
+
+def plan_run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of both whole runs for every plan with exported rows; headings, markers and headers don't count."""
+    runs = []
+    for run, legacy in (("plan_run", False), ("plan_run_legacy", True)):
+        flow, parts = _stored_run(spark, tables_dir, legacy)
+        uncounted = ("layout", "pkg_flash_leaf") if legacy else ("layout",)
+        parts = {
+            "n_prepared": parts["n_prepared"], "n_quarantined": parts["n_quarantined"], "n_result": parts["n_result_rows"],
+            "n_report": parts["n_report_rows"].where(~F.col("block").isin(*uncounted)),
+            "n_upload": parts["n_prepared"].limit(0) if legacy else parts["n_upload_rows"].where("row_no > 3"),
+        }
+        plans = flow.tables.plan_rows.select("plan_id").distinct().withColumn("run", F.lit(run))
+        runs.append(_with_counts(plans, parts, run_table_path(spark, tables_dir, "run_counts"), flow))
+    return runs[0].unionByName(runs[1])
 
 
 def _plan_run_sql() -> str:
@@ -529,7 +567,9 @@ def plan_run_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- streams ---------------------------------------------------------------------
 
 
-PLAN_ROWS_FILE = "plan_rows.parquet"
+def _plan_rows_files(tables_dir: str) -> str:
+    """Path pattern of the plan-rows table, be it one file or a folder of files."""
+    return posixpath.join(tables_dir, "plan_rows.parquet*")
 
 
 def _stream_checkpoint(table: str) -> str:
@@ -545,11 +585,13 @@ def _stream_checkpoint(table: str) -> str:
 def plan_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream plan_rows into the current-rows table; return the table."""
     table = output_table_path(spark, tables_dir, "plan_current_stream")
-    return ingest.ingest_plan_rows(spark, tables_dir, table, _stream_checkpoint(table), PLAN_ROWS_FILE)
+    return ingest.ingest_plan_rows(spark, _plan_rows_files(tables_dir), table, _stream_checkpoint(table))
 
 
 def stream_wafer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream plan_rows and keep monthly wafer totals per plan; return the totals."""
     current = output_table_path(spark, tables_dir, "wafer_stream_current")
     totals = output_table_path(spark, tables_dir, "wafer_totals")
-    return ingest.stream_wafer_totals(spark, tables_dir, current, totals, _stream_checkpoint(totals), PLAN_ROWS_FILE)
+    return ingest.stream_wafer_totals(
+        spark, _plan_rows_files(tables_dir), current, totals, _stream_checkpoint(totals)
+    )

@@ -10,6 +10,7 @@ folder unless the session itself names one (as tests do).
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,17 +45,15 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-
-
 def output_root(spark: SparkSession) -> str:
     """Folder that holds the engine's output tables."""
     root = _conf(spark, OUTPUT_DIR_SETTING)
     if root:
         return root
-    warehouse = _conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse"
-    return posixpath.join(_strip_scheme(warehouse), "planflow")
+    settings = spark.sparkContext.getConf()
+    if not settings.contains("spark.sql.warehouse.dir") and not re.match(r"local(\[|$)", settings.get("spark.master", "")):
+        raise ValueError(f"on a cluster, set {OUTPUT_DIR_SETTING} or spark.sql.warehouse.dir to a shared folder")
+    return posixpath.join(_conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse", "planflow")
 
 
 def table_path(spark: SparkSession, name: str) -> str:
@@ -69,18 +68,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return posixpath.join(output_root(spark), "_checkpoints")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    try:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
-
-
 def run_scoped_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the output root for one run's staging files."""
     return posixpath.join(output_root(spark), "_staging", f"{name}-{uuid.uuid4().hex}")

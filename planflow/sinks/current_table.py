@@ -17,19 +17,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from planflow.operators.prepare import RAW_COLUMNS, latest_per_sheet_row
 from planflow.session import run_scoped_path
-from planflow.sinks.tables import read_plan_table, remove_own_folder, write_plan_partitions
+from planflow.sinks.tables import path_exists, read_plan_table, remove_own_folder, write_plan_partitions
 from planflow.sources.tables import PLAN_ROWS_SCHEMA
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_plan_table(spark, path, PLAN_ROWS_SCHEMA)
-    except AnalysisException:
-        return None
+    return read_plan_table(spark, path, PLAN_ROWS_SCHEMA) if path_exists(spark, path) else None
 
 
 def merge_into_current(batch: DataFrame, path: str) -> None:

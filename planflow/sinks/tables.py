@@ -34,6 +34,11 @@ def output_table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     return posixpath.join(dataset_root(spark, tables_dir), name)
 
 
+def run_table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A fresh folder for one run's result, so results read earlier stay valid and old rows never mix in."""
+    return posixpath.join(dataset_root(spark, tables_dir), name, f"run-{uuid.uuid4().hex}")
+
+
 def write_plan_partitions(df: DataFrame, path: str, cluster=(), partition_col: str = "plan_id") -> None:
     """Replace the partitions of the plans in ``df``; other plans stay untouched.
 
@@ -69,12 +74,6 @@ def write_plan_table(df: DataFrame, path: str, cluster=(), partition_col: str =
     return read_plan_table(df.sparkSession, path, df.schema)
 
 
-def write_single_table(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite a small unpartitioned table and return it as read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
-
-
 def lineage_cut_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one lineage cut.
 
@@ -84,6 +83,12 @@ def lineage_cut_path(spark: SparkSession, name: str) -> str:
     return posixpath.join(checkpoint_root(spark), "planflow-cuts", f"{name}-{uuid.uuid4().hex}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created (best effort)."""
     try:

@@ -104,11 +104,21 @@ DISPLAY_ORDERS_SCHEMA = T.StructType(
     ]
 )
 
+MAPPING_EDITS_SCHEMA = T.StructType(
+    [
+        T.StructField("position", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("product_adj", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "plan_rows": PLAN_ROWS_SCHEMA,
     "plan_registry": PLAN_REGISTRY_SCHEMA,
     "plan_map_rows": PLAN_MAP_ROWS_SCHEMA,
     "map_files": MAP_FILES_SCHEMA,
+    "mapping_edits": MAPPING_EDITS_SCHEMA,
     "product_master": PRODUCT_MASTER_SCHEMA,
     "fiscal_days": FISCAL_DAYS_SCHEMA,
     "fab_lines": FAB_LINES_SCHEMA,
@@ -118,8 +128,15 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table ``<folder>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(posixpath.join(folder, f"{name}.parquet"))
+    """Read one table ``<folder>/<name>.parquet`` with its declared schema.
+
+    A declared column that the files lack would be read as nulls, so it is an error.
+    """
+    path = posixpath.join(folder, f"{name}.parquet")
+    missing = sorted(set(SCHEMAS[name].fieldNames()) - set(spark.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 @dataclass
@@ -148,6 +165,10 @@ class PlanTables:
     def map_files(self) -> DataFrame:
         return self.table("map_files")
 
+    @property
+    def mapping_edits(self) -> DataFrame:
+        return self.table("mapping_edits")
+
     @property
     def product_master(self) -> DataFrame:
         return self.table("product_master")

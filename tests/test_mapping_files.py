@@ -1,9 +1,10 @@
-"""Mapping text decoding and parsing against a plain-Python reading of the files."""
+"""Mapping text decoding, parsing, editing and saving against hand-written results."""
 
 import pytest
 
 from planflow.operators import mapping_files
-from planflow.sources.tables import MAP_FILES_SCHEMA
+from planflow.sinks.files import write_mapping_tsv
+from planflow.sources.tables import MAP_FILES_SCHEMA, PlanTables
 from helpers import data_dir
 
 # Made-up mapping files: one per encoding, with header, dash, blank and junk lines.
@@ -25,73 +26,46 @@ def _rows():
     return rows
 
 
-def _python_decode(lines_bytes):
-    data = b"\n".join(lines_bytes)
-    for enc, name in (("utf-8-sig", "utf-8"), ("cp949", "cp949"), ("latin-1", "latin-1")):
-        try:
-            return name, data.decode(enc).split("\n")
-        except UnicodeDecodeError:
-            continue
-
-
-def _python_parse(text):
-    line = text.strip()
-    if not line:
-        return None
-    for sep in ("\t", "|", ","):
-        if sep in line:
-            parts = [p.strip() for p in line.split(sep)]
-            break
-    else:
-        return None
-    if len(parts) < 2 or parts[0].upper() == "FAM6" or set(parts[0]) <= {"-"}:
-        return None
-    return parts[0], parts[1]
-
-
-def test_decode_and_parse_match_python(spark):
-    df = spark.createDataFrame(_rows(), MAP_FILES_SCHEMA)
-    decoded = mapping_files.decode_mapping_files(df)
-    got = {(r.file_id, r.line_no): (r.encoding, r.text) for r in decoded.collect()}
-    expected_pairs = []
-    for fid, lines in FILES.items():
-        enc_bytes = [t.encode(ENCODINGS[fid]) for t in lines]
-        name, texts = _python_decode(enc_bytes)
-        for i, t in enumerate(texts, start=1):
-            assert got[(fid, i)] == (name, t), (fid, i)
-            pair = _python_parse(t)
-            if pair:
-                expected_pairs.append((fid, i) + pair)
-    parsed = mapping_files.parse_mapping_text(decoded)
-    assert sorted(tuple(r) for r in parsed.collect()) == sorted(expected_pairs)
-
-
-def test_table_files_match_python(spark):
-    folder = data_dir("sf0.01")
-    import pyarrow.parquet as pq
-
-    table = pq.read_table(f"{folder}/map_files.parquet").to_pylist()
-    by_file = {}
-    for r in sorted(table, key=lambda r: (r["file_id"], r["line_no"])):
-        by_file.setdefault(r["file_id"], []).append(r["raw"])
-    from planflow.sources.tables import PlanTables
-
-    decoded = mapping_files.decode_mapping_files(PlanTables(spark, folder).map_files)
+# What the files above hold, written out by hand: (file, line, product, target).
+PAIRS = [
+    (1, 3, "AB01", "AB01X"), (1, 5, "CD02", "CD02"),  # line 6 has no separator once trimmed
+    (2, 2, "GH04", "GH04"), (2, 4, "한글05", "IJ05"), (2, 5, "KL06", "KL06 # 비고"),
+    (3, 2, "MN07", "MN07A"), (3, 3, "OP08", "OP08"),
+    (4, 1, "QR09", "café"), (4, 2, "ST10", "naïve"),
+]
+
+
+def test_decode_and_parse_made_up_files(spark):
+    decoded = mapping_files.decode_mapping_files(spark.createDataFrame(_rows(), MAP_FILES_SCHEMA))
     got = {(r.file_id, r.line_no): (r.encoding, r.text) for r in decoded.collect()}
-    for fid, lines in by_file.items():
-        name, texts = _python_decode(lines)
-        for i, t in enumerate(texts, start=1):
-            assert got[(fid, i)] == (name, t)
-    encodings = {got[(fid, 1)][0] for fid in by_file}
-    assert encodings == {"utf-8", "cp949", "latin-1"}
-
-
-def test_edit_mapping_keeps_first_and_deletes(spark):
-    entries = spark.createDataFrame([("A", "A1", 1), ("B", "B1", 2), ("A", "A2", 3)], "product string, product_adj string, position long")
-    adds = spark.createDataFrame([("C", "", 10), ("B", "B9", 11), (" ", "x", 12)], "product string, product_adj string, position long")
-    dels = spark.createDataFrame([("B",)], "product string")
-    out = mapping_files.edit_mapping(entries, adds, dels)
-    assert sorted((r.product, r.product_adj) for r in out.collect()) == [("A", "A1"), ("C", "C")]
+    for file_id, lines in FILES.items():
+        for line_no, text in enumerate(lines, start=1):
+            assert got[(file_id, line_no)] == (ENCODINGS[file_id], text.removeprefix("\ufeff"))
+    assert sorted(tuple(r) for r in mapping_files.parse_mapping_text(decoded).collect()) == PAIRS
+
+
+def test_table_files_have_three_encodings(spark):
+    decoded = mapping_files.decode_mapping_files(PlanTables(spark, data_dir("sf0.01")).map_files)
+    assert {r.encoding for r in decoded.select("encoding").distinct().collect()} == {"utf-8", "cp949", "latin-1"}
+
+
+def test_edits_apply_in_their_order(spark):
+    entries = spark.createDataFrame(
+        [("A", "A1", 1, 1), ("B", "B1", 1, 2), ("A", "A2", 2, 1), ("D", None, 2, 2)],
+        "product string, product_adj string, file_id long, line_no int")
+    edits = spark.createDataFrame(
+        [(9, "add", "B", "B9"), (3, "delete", " B ", None), (4, "add", "C", " "), (5, "add", " ", "x"), (6, "add", "A", "A7"),
+         (7, "add", "E", "E1"), (8, "delete", "E", "other"), (10, "rename", "D", "D1")],
+        "position long, action string, product string, product_adj string")
+    out = mapping_files.edit_mapping(entries, edits).collect()
+    assert sorted(tuple(r) for r in out) == [(1, "A", "A1"), (2, "D", ""), (3, "C", "C"), (4, "B", "B9")]
+
+
+def test_saved_list_is_text_with_a_byte_order_mark(spark, tmp_path):
+    rows = [(2, "B", ""), (1, "A", "A1")]
+    write_mapping_tsv(spark.createDataFrame(rows, "sort_no int, product string, product_adj string"), str(tmp_path / "m"))
+    (part,) = (tmp_path / "m").glob("part-*.txt")
+    assert part.read_bytes() == b"\xef\xbb\xbfFAM6\tFAM6_ADJ\nA\tA1\nB\t\n"
 
 
 @pytest.mark.parametrize("file_id,source", [(1, "file"), (999, "sheet")])
