@@ -12,7 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -39,11 +39,16 @@ CALIBRATE_ONE_OF = 5
 EDGES = re.compile(r"^\W+|\W+$")
 
 
-def subwords(token: str) -> np.ndarray:
+def subwords(token: str) -> list[int]:
     """Buckets of a token's character n-grams, its ends marked; of the token itself if it is shorter than those."""
-    word = f"<{EDGES.sub('', token.lower())[:LONGEST_WORD]}>"
-    grams = [word[i:i + n] for n in NGRAMS for i in range(len(word) - n + 1)] or [word]
-    return np.array([zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams], dtype=np.int64)
+    word: str | bytes = f"<{EDGES.sub('', token.lower())[:LONGEST_WORD]}>"
+    if word.isascii():  # one byte a character: encode once, then cut
+        word = word.encode()
+        grams = [word[i:i + n] for n in NGRAMS for i in range(len(word) - n + 1)] or [word]
+    else:
+        grams = [g.encode("utf-8", "replace") for g in
+                 [word[i:i + n] for n in NGRAMS for i in range(len(word) - n + 1)] or [word]]
+    return [zlib.crc32(g) % BUCKETS for g in grams]
 
 
 @dataclass
@@ -56,16 +61,17 @@ class ToxicityModel:
 
 
 class WordOdds(dict):
-    """Log-odds of tokens, remembered."""
+    """Log-odds of tokens; those of the first ``CACHED_WORDS`` tokens seen are remembered."""
 
     def __init__(self, subword_odds: np.ndarray):
         super().__init__()
-        self.subword_odds = subword_odds
+        self.subword_odds = subword_odds.tolist()
 
     def __missing__(self, token: str) -> float:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[token] = odds = float(self.subword_odds[subwords(token)].mean())
+        buckets = subwords(token)
+        odds = sum(map(self.subword_odds.__getitem__, buckets)) / len(buckets)
+        if len(self) < CACHED_WORDS:
+            self[token] = odds
         return odds
 
 
@@ -100,8 +106,8 @@ class _Trainer:
         self.words = np.full((len(windows), WINDOW), -1, dtype=np.int64)
         for row, window in zip(self.words, windows):
             row[:len(window)] = [known.setdefault(w, len(known)) for w in window]
-        grams = [subwords(w) for w in known] or [np.zeros(0, np.int64)]
-        self.grams = np.concatenate(grams)
+        grams = [subwords(w) for w in known]
+        self.grams = np.fromiter(chain.from_iterable(grams), dtype=np.int64)
         self.sizes = np.array([len(g) for g in grams])
         self.starts = np.cumsum(self.sizes) - self.sizes
         rng = np.random.default_rng(0)
