@@ -34,6 +34,7 @@ EPOCHS = 3
 LEAST_STEPS = 60  # a round, so that small samples are learnt as well
 BATCH = 1024
 RATE = 0.2
+SHRINK = 1e-4  # pulls subwords back that only tell single documents apart
 CACHED_WORDS = 300_000
 CALIBRATE_ONE_OF = 5
 EDGES = re.compile(r"^\W+|\W+$")
@@ -131,7 +132,7 @@ class _Trainer:
         error = np.stack([target - odds, odds - target], axis=1) / len(rows)
         to_word = _summed((error @ self.softmax.T)[at] / WINDOW, where, len(words)) / sizes[:, None]
         to_gram = _summed(np.repeat(to_word, sizes, axis=0), grams, BUCKETS)
-        slopes = (to_gram, mean.T @ error, error.sum(axis=0))
+        slopes = (to_gram + SHRINK * self.vectors, mean.T @ error, error.sum(axis=0))
         for weights, square, slope in zip((self.vectors, self.softmax, self.bias), self.squares, slopes):
             square += slope ** 2
             weights -= RATE * slope / np.sqrt(square)
