@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that may not appear in a file or folder name.
-UNSAFE_FILENAME_CHARS = '\\/:*?"<>|'
 _UNSAFE_RUN = r'[\\/:*?"<>|]+'
 
 
@@ -52,11 +51,6 @@ def safe_label(col: Column) -> Column:
     return F.regexp_replace(trim_ws(col), _UNSAFE_RUN, "_")
 
 
-def starts_with_code(col: Column, code: str) -> Column:
-    """``col`` starts with ``code``; null when ``col`` is null."""
-    return col.startswith(code)
-
-
 def not_prefixed(col: Column, code: str) -> Column:
     """True when ``col`` is not null and does not start with ``code``."""
     return col.isNotNull() & ~col.startswith(code)
@@ -76,11 +70,6 @@ def quarter_label(yearmonth: Column) -> Column:
     return F.when(m.between(1, 12), F.concat(F.lit("Q"), F.ceil(m / 3).cast("int").cast("string")))
 
 
-def quarter_number(yearmonth: Column) -> Column:
-    m = month_number(yearmonth)
-    return F.when(m.between(1, 12), F.ceil(m / 3).cast("int"))
-
-
 def sum_or_zero(col: Column) -> Column:
     """Sum that skips nulls and gives 0 when there is nothing to add."""
     return F.coalesce(F.sum(col), F.lit(0.0))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from planflow.config import DEFAULT_CONFIG, LEAD_DAYS, PlanConfig
+from planflow.config import DEFAULT_CONFIG, LEAD_DAYS, PLAN_MONTH_COLUMNS, PlanConfig
 from planflow.operators.dimensions import counted_small_side
 
 
@@ -37,6 +37,12 @@ def arrival_days(leads: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     )
 
 
+def with_longer_lead(prepared: DataFrame, days: float) -> DataFrame:
+    """Prepared plan rows with every planned lead time raised by some days."""
+    raised = {c: F.when(F.col("measure") == LEAD_DAYS, F.col(c) + days).otherwise(F.col(c)) for c in PLAN_MONTH_COLUMNS}
+    return prepared.withColumns(raised)
+
+
 def lag_day_distribution(long: DataFrame, fiscal_days: DataFrame) -> DataFrame:
     """Days of each month's output per arrival month, from the lead-time rows.
 

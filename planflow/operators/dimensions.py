@@ -98,13 +98,16 @@ def master_conflicts(product_master: DataFrame) -> DataFrame:
     )
 
 
+def with_sites(rows: DataFrame, fab_lines: DataFrame) -> DataFrame:
+    """``rows`` with the ``site_id`` of their line; the line itself when it has no site row or a null site."""
+    sites = small_side(fab_lines.select(F.col("line").alias("_fl_line"), "site_id"))
+    joined = rows.join(sites, rows["line"] == sites["_fl_line"], "left")
+    return joined.withColumn("site_id", F.coalesce("site_id", "line")).drop("_fl_line")
+
+
 def site_lookup(lines: DataFrame, fab_lines: DataFrame) -> DataFrame:
-    """Site per line; the line itself when it has no site row or a null site."""
-    sites = F.broadcast(fab_lines.select(F.col("line").alias("_fl_line"), "site_id"))
-    joined = lines.join(sites, lines["line"] == sites["_fl_line"], "left")
-    return joined.select(
-        "line", F.coalesce(F.col("site_id"), F.col("line")).alias("site_id")
-    )
+    """``line`` and its site for every row of ``lines``."""
+    return with_sites(lines, fab_lines).select("line", "site_id")
 
 
 def rank_of(display_orders: DataFrame, list_name: str, item_col: str, rank_col: str) -> DataFrame:
@@ -116,14 +119,6 @@ def rank_of(display_orders: DataFrame, list_name: str, item_col: str, rank_col:
     )
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 # -- reference SQL (DuckDB dialect) used to test the operators above --------
 
 PRODUCT_INFO_SQL = """
@@ -137,4 +132,3 @@ SELECT product, count(*) AS n_rows, list_filter([""" + ", ".join(
 ) + """], lambda x: x IS NOT NULL) AS attributes
 FROM product_master WHERE work_flag = 'Y' GROUP BY product
 HAVING len(attributes) > 0"""
-

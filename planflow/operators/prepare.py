@@ -175,11 +175,6 @@ def load_quarantine(plan_rows: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -
     return rows.filter(F.col("_infinite")).select("plan_id", "sheet_row", "row_id", bad.alias("bad_columns"))
 
 
-def plan_slice(prepared: DataFrame, plan_id: str) -> DataFrame:
-    """One plan's prepared rows, selected by a bound parameter (exact match)."""
-    return prepared.filter(F.col("plan_id") == F.lit(plan_id))
-
-
 def scan_plan_extent(plan_rows: DataFrame) -> DataFrame:
     """Cut each plan to its body: rows from the first to the last with a product.
 
@@ -199,6 +194,19 @@ def scan_plan_extent(plan_rows: DataFrame) -> DataFrame:
     )
 
 
+def intake_check(plan_rows: DataFrame, plan_map_rows: DataFrame, plan_registry: DataFrame) -> DataFrame:
+    """Whether each plan named in any of the three tables may run, and the first reason why not."""
+    found = scan_plan_extent(plan_rows).select("plan_id", F.lit(1).alias("body"), F.lit(False).alias("mapped"))
+    for table, mapped in ((plan_rows, False), (plan_registry, False), (plan_map_rows, True)):
+        found = found.union(table.select("plan_id", F.lit(0), F.lit(mapped)))
+    plans = found.groupBy("plan_id").agg(F.sum("body").alias("n_body_rows"), F.max("mapped").alias("has_mapping"))
+    return plans.withColumn(
+        "outcome",
+        F.when(F.coalesce(trim_ws(F.col("plan_id")), F.lit("")) == "", "no_plan_id")
+        .when(F.col("n_body_rows") == 0, "no_body").when(~F.col("has_mapping"), "no_mapping").otherwise("ok"),
+    )
+
+
 def map_product_fanout(
     plan_rows: DataFrame, plan_map_rows: DataFrame, config: PlanConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -337,3 +345,16 @@ NULL_PROFILE_SQL = "WITH " + PREPARED_CTE_SQL + "\n" + "\nUNION ALL\n".join(
 PLAN_SLICE_SQL = "WITH " + PREPARED_CTE_SQL + """
 SELECT * FROM prepared WHERE plan_id = (
   SELECT plan_id FROM plan_rows GROUP BY plan_id ORDER BY count(*) DESC, plan_id LIMIT 1)"""
+
+INTAKE_CHECK_SQL = f"""
+WITH body AS ({SCAN_PLAN_EXTENT_SQL}),
+plans AS (SELECT plan_id FROM plan_rows UNION SELECT plan_id FROM plan_map_rows UNION SELECT plan_id FROM plan_registry),
+checked AS (
+  SELECT plan_id, (SELECT count(*) FROM body b WHERE b.plan_id IS NOT DISTINCT FROM p.plan_id) AS n_body_rows,
+    EXISTS (SELECT 1 FROM plan_map_rows m WHERE m.plan_id IS NOT DISTINCT FROM p.plan_id) AS has_mapping
+  FROM plans p
+)
+SELECT plan_id, n_body_rows, has_mapping,
+  CASE WHEN trim(coalesce(plan_id, '')) = '' THEN 'no_plan_id' WHEN n_body_rows = 0 THEN 'no_body'
+    WHEN NOT has_mapping THEN 'no_mapping' ELSE 'ok' END AS outcome
+FROM checked"""

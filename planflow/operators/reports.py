@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from planflow.config import DEFAULT_CONFIG, ENGINEERING_CODE, STACKED_MEMORY_CODE, PlanConfig
 from planflow.functions.expressions import contains_code, sum_or_zero
 from planflow.operators import crosstab as ct
-from planflow.operators.dimensions import site_lookup, small_side
+from planflow.operators.dimensions import with_sites, small_side
 
 # -- line x process crosstabs ------------------------------------------------
 
@@ -569,11 +569,7 @@ def receipt_by_site(net_receipt: DataFrame, fab_lines: DataFrame) -> DataFrame:
     The site of a line comes from the line table, falling back to the line
     itself, as in the upload.  One aggregation with map-side combining.
     """
-    sites = F.broadcast(
-        site_lookup(net_receipt.select("line").distinct(), fab_lines).withColumnRenamed("line", "_s_line")
-    )
-    rows = net_receipt.join(sites, net_receipt["line"].eqNullSafe(sites["_s_line"]), "left")
-    return rows.groupBy("plan_id", "site_id", "fam1", "yearmonth").agg(
+    return with_sites(net_receipt, fab_lines).groupBy("plan_id", "site_id", "fam1", "yearmonth").agg(
         sum_or_zero(F.col("wf_ttl")).alias("wf_ttl"),
         sum_or_zero(F.col("receipt_eq")).alias("receipt_eq"),
         sum_or_zero(F.col("production_eq")).alias("production_eq"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from planflow.config import DEFAULT_AXIS_START
+from planflow.config import DEFAULT_AXIS_START, DEFAULT_CONFIG, PlanConfig
 from planflow.functions.expressions import plan_axis_start, sum_or_zero
 from planflow.operators.dimensions import small_side
 
@@ -81,6 +81,33 @@ def plan_version_delta(net_receipt: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def forecast_drift(monthly: DataFrame, latest: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
+    """How far earlier plans of record miss the latest one for the same month.
+
+    ``monthly`` holds the totals of the plans of record (``latest``).  Of a scenario's plans that start no later than a
+    month, the last one to start gives the final view of it; the others are compared with that by how many months ahead
+    they start.  A plan without a row for a family and month forecasts zero.
+    """
+    months = F.explode(F.array(*[F.lit(m) for m in config.plan_months])).alias("month")
+    views = latest.select("scenario", "start_month", months).where("start_month <= month").withColumn(
+        "final_start", F.max("start_month").over(Window.partitionBy("scenario", "month"))
+    ).where("start_month < final_start")
+    families = monthly.groupBy(F.col("scenario").alias("_scenario"), "fam1").agg(  # at most plans x months entries each
+        F.map_from_entries(F.collect_list(F.struct(F.concat("start_month", "yearmonth"), "receipt_eq"))).alias("forecasts")
+    )
+    forecast, final = (
+        F.coalesce(F.try_element_at("forecasts", F.concat(start, "month")), F.lit(0.0)) for start in ("start_month", "final_start")
+    )
+    ahead = F.months_between(F.to_date("month", "yyyyMM"), F.to_date("start_month", "yyyyMM")).cast("int")
+    compared = families.join(small_side(views), F.col("_scenario").eqNullSafe(F.col("scenario"))).select(
+        "scenario", "fam1", ahead.alias("months_ahead"), forecast.alias("forecast"), final.alias("final")
+    )
+    return compared.groupBy("scenario", "fam1", "months_ahead").agg(
+        F.count("*").alias("n_views"), F.sum("forecast").alias("forecast_eq"), F.sum("final").alias("final_eq"),
+        F.sum(F.abs(F.col("forecast") - F.col("final"))).alias("abs_error_eq"),
+    )
+
+
 # -- reference SQL (DuckDB dialect) used to test the queries above ----------
 
 _START = (
@@ -138,3 +165,25 @@ SELECT k.plan_id, k.prev_plan_id, k.product, k.yearmonth,
 FROM keys k
 LEFT JOIN rcpt c ON c.plan_id = k.plan_id AND c.product = k.product AND c.yearmonth = k.yearmonth
 LEFT JOIN rcpt v ON v.plan_id = k.prev_plan_id AND v.product = k.product AND v.yearmonth = k.yearmonth)""")
+
+FORECAST_DRIFT_SQL = f"""
+WITH latest AS ({LATEST_FINAL_PLANS_SQL}), monthly AS ({NET_RECEIPT_LATEST_SQL}),
+months AS (SELECT unnest([{', '.join(f"'{m}'" for m in DEFAULT_CONFIG.plan_months)}]) AS m),
+views AS (SELECT scenario, start_month, m FROM latest, months WHERE start_month <= m),
+finals AS (SELECT scenario, m, max(start_month) AS final_start FROM views GROUP BY scenario, m),
+families AS (SELECT DISTINCT scenario, fam1 FROM monthly),
+compared AS (
+  SELECT v.scenario, f.fam1, coalesce(a.receipt_eq, 0) AS forecast, coalesce(b.receipt_eq, 0) AS final,
+    (CAST(v.m[:4] AS INT) - CAST(v.start_month[:4] AS INT)) * 12
+      + CAST(v.m[5:] AS INT) - CAST(v.start_month[5:] AS INT) AS months_ahead
+  FROM views v
+  JOIN finals n ON n.scenario IS NOT DISTINCT FROM v.scenario AND n.m = v.m AND v.start_month < n.final_start
+  JOIN families f ON f.scenario IS NOT DISTINCT FROM v.scenario
+  LEFT JOIN monthly a ON a.scenario IS NOT DISTINCT FROM v.scenario AND a.fam1 IS NOT DISTINCT FROM f.fam1
+    AND a.start_month = v.start_month AND a.yearmonth = v.m
+  LEFT JOIN monthly b ON b.scenario IS NOT DISTINCT FROM v.scenario AND b.fam1 IS NOT DISTINCT FROM f.fam1
+    AND b.start_month = n.final_start AND b.yearmonth = v.m
+)
+SELECT scenario, fam1, months_ahead, count(*) AS n_views, sum(forecast) AS forecast_eq, sum(final) AS final_eq,
+  sum(abs(forecast - final)) AS abs_error_eq
+FROM compared GROUP BY scenario, fam1, months_ahead"""

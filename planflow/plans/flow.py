@@ -31,29 +31,24 @@ class PlanFlow:
         config: PlanConfig = DEFAULT_CONFIG,
         materialize: bool = True,
         dedupe_mapping: bool = True,
+        plans: DataFrame | None = None,
     ):
+        """``plans`` (column ``plan_id``) limits the run to some plans; only their rows enter the calculation."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.config = config
         self.materialize = materialize
         self.dedupe_mapping = dedupe_mapping
+        self.plans = plans
         self._cuts: list = []
         self.tables = PlanTables(spark, tables_dir)
 
-    @classmethod
-    def from_prepared(
-        cls, spark: SparkSession, tables_dir: str, prepared: DataFrame, config: PlanConfig = DEFAULT_CONFIG
-    ) -> "PlanFlow":
-        """A flow whose prepared plan is given, e.g. read back from the loaded table."""
-        flow = cls(spark, tables_dir, config)
-        flow.__dict__["prepared"] = prepared
-        return flow
-
     @cached_property
     def prepared_lazy(self) -> DataFrame:
-        return prepare.prepare_plan(
-            self.tables.plan_rows, self.tables.plan_map_rows, self.config, self.dedupe_mapping
-        )
+        rows = self.tables.plan_rows
+        if self.plans is not None:
+            rows = rows.join(self.plans.select("plan_id"), "plan_id", "left_semi")
+        return prepare.prepare_plan(rows, self.tables.plan_map_rows, self.config, self.dedupe_mapping)
 
     @cached_property
     def prepared(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.functions import expressions as X
-from planflow.operators import audits, dimensions, horizon, mapping_files, prepare, stats, upload, versions
+from planflow.operators import allocation, audits, dimensions, horizon, mapping_files, prepare, stats, upload, versions
 from planflow.operators import reports as reports_ops
 from planflow.plans import report_book
 from planflow.plans.flow import PlanFlow
@@ -59,12 +59,12 @@ def year_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unpivot_horizon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared plan rows turned into one row per month."""
-    return _flow(spark, tables_dir).long
+    return _flow(spark, tables_dir, materialize=False).long
 
 
 def measure_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wafer-out, package-in and transfer columns of the quantity rows."""
-    return horizon.measure_columns(_flow(spark, tables_dir).long)
+    return horizon.measure_columns(_flow(spark, tables_dir, materialize=False).long)
 
 
 # -- calculation -------------------------------------------------------------
@@ -72,17 +72,17 @@ def measure_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly quantity totals per plan, product, line and design rule."""
-    return _flow(spark, tables_dir).monthly_totals
+    return _flow(spark, tables_dir, materialize=False).monthly_totals
 
 
 def net_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly net wafer output (out minus transfers) per group."""
-    return _flow(spark, tables_dir).net_output
+    return _flow(spark, tables_dir, materialize=False).net_output
 
 
 def lag_day_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output days per arrival month from the planned lead times."""
-    return _flow(spark, tables_dir).lag_day_distribution
+    return _flow(spark, tables_dir, materialize=False).lag_day_distribution
 
 
 def lag_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def lag_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yield_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cumulative yield per plan, product, line and month."""
-    return _flow(spark, tables_dir).yield_by_month
+    return _flow(spark, tables_dir, materialize=False).yield_by_month
 
 
 def net_receipt_core(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,6 +137,12 @@ def scan_plan_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare.scan_plan_extent(PlanTables(spark, tables_dir).plan_rows)
 
 
+def plan_intake_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which delivered or registered plans may run; fails if a table lacks a column."""
+    t = PlanTables(spark, tables_dir)
+    return prepare.intake_check(t.plan_rows, t.plan_map_rows, t.plan_registry)
+
+
 def map_product_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan rows with every matching mapping row (duplicates multiply)."""
     t = PlanTables(spark, tables_dir)
@@ -145,7 +151,7 @@ def map_product_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts per column of each plan's prepared rows."""
-    return prepare.null_profile(_flow(spark, tables_dir).prepared)
+    return prepare.null_profile(_flow(spark, tables_dir, materialize=False).prepared)
 
 
 def normalize_line(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +162,7 @@ def normalize_line(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Site code of each plan line, the line itself when it has none."""
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, materialize=False)
     lines = flow.prepared.select("line").distinct()
     return dimensions.site_lookup(lines, flow.tables.fab_lines)
 
@@ -185,12 +191,12 @@ def plan_slice(spark: SparkSession, tables_dir: str, plan_id: str | None = None)
     """
     if plan_id is None:
         plan_id = largest_plan_id(spark, tables_dir)
-    prepared = _flow(spark, tables_dir).prepared
-    return spark.sql(
-        "SELECT * FROM {prepared} WHERE plan_id = :plan_id",
-        args={"plan_id": plan_id},
-        prepared=prepared,
+    t = PlanTables(spark, tables_dir)
+    rows, mapping = (
+        spark.sql("SELECT * FROM {table} WHERE plan_id = :plan_id", args={"plan_id": plan_id}, table=table)
+        for table in (t.plan_rows, t.plan_map_rows)
     )
+    return prepare.prepare_plan(rows, mapping)
 
 
 def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,13 +307,13 @@ def psi_by_process(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan measures mapped to the eleven upload measures with site codes."""
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, materialize=False)
     return upload.upload_measures(flow.prepared, flow.tables.fab_lines)
 
 
 def upload_body(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upload body per plan: sums per product, site and measure, numbered."""
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, materialize=False)
     return upload.upload_body(upload.upload_measures(flow.prepared, flow.tables.fab_lines))
 
 
@@ -324,7 +330,7 @@ def upload_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each plan's upload grid as a text file set; return the grid."""
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, materialize=False)
     body = upload.upload_body(upload.upload_measures(flow.prepared, flow.tables.fab_lines))
     grid = upload.upload_grid(body, upload_headers(spark, tables_dir))
     return write_upload_grid(grid, run_table_path(spark, tables_dir, "upload"))
@@ -335,7 +341,7 @@ def upload_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yield and lead-time keys held by several plan rows."""
-    return audits.fanout_audit(_flow(spark, tables_dir).prepared)
+    return audits.fanout_audit(_flow(spark, tables_dir, materialize=False).prepared)
 
 
 def plan_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,7 +351,7 @@ def plan_key_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmapped_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plan products lacking an adjusted code or master data."""
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, materialize=False)
     return audits.unmapped_products(flow.prepared, flow.product_info)
 
 
@@ -368,7 +374,29 @@ def net_receipt_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly totals per scenario and family from the plans of record."""
     t = PlanTables(spark, tables_dir)
     latest = versions.latest_final_plans(t.plan_registry, t.plan_rows)
-    return versions.net_receipt_latest(_flow(spark, tables_dir).write_net_receipt(), latest)
+    return versions.net_receipt_latest(_flow(spark, tables_dir, plans=latest).write_net_receipt(), latest)
+
+
+def forecast_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far earlier plans of record miss the latest one, by scenario, family and months ahead."""
+    t = PlanTables(spark, tables_dir)
+    return versions.forecast_drift(
+        net_receipt_latest(spark, tables_dir), versions.latest_final_plans(t.plan_registry, t.plan_rows)
+    )
+
+
+def lead_time_what_if(spark: SparkSession, tables_dir: str, days: float = 7) -> DataFrame:
+    """Monthly net receipt per plan and family as planned, and if all planned lead times grow by ``days``."""
+    if days < 0:
+        raise ValueError(f"days must not be below 0, not {days}")
+    planned = _flow(spark, tables_dir)
+    late = _flow(spark, tables_dir)
+    late.__dict__["prepared"] = allocation.with_longer_lead(planned.prepared, days)
+    keys, nothing = ("plan_id", "fam1", "yearmonth"), F.lit(0.0)
+    rows = planned.write_net_receipt().select(*keys, "receipt_eq", nothing.alias("receipt_eq_late")).union(
+        late.write_net_receipt().select(*keys, nothing, "receipt_eq"))
+    return rows.groupBy(*keys).agg(
+        F.sum("receipt_eq").alias("receipt_eq"), F.sum("receipt_eq_late").alias("receipt_eq_late"))
 
 
 def plan_version_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,12 +411,12 @@ def plan_version_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of lead days per line."""
-    return stats.lead_time_quantiles(_flow(spark, tables_dir).long)
+    return stats.lead_time_quantiles(_flow(spark, tables_dir, materialize=False).long)
 
 
 def approx_products_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct products with wafer output per line and month."""
-    return stats.approx_products_per_line(_flow(spark, tables_dir).long)
+    return stats.approx_products_per_line(_flow(spark, tables_dir, materialize=False).long)
 
 
 # -- mapping files ---------------------------------------------------------------
@@ -407,7 +435,7 @@ def parse_mapping_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mapping_override(spark: SparkSession, tables_dir: str, file_id: int = 1) -> DataFrame:
     """Each plan's mapping: the given file when it has entries, else the plan's sheet."""
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, materialize=False)
     parsed = parse_mapping_text(spark, tables_dir)
     products = flow.prepared.select("plan_id", "product").distinct()
     sheet = prepare.first_mapping(flow.tables.plan_map_rows)

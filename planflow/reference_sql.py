@@ -58,6 +58,8 @@ def reference_sql() -> dict:
         "late_rows": audits.LATE_ROWS_SQL,
         "latest_final_plans": versions.LATEST_FINAL_PLANS_SQL,
         "net_receipt_latest": versions.NET_RECEIPT_LATEST_SQL,
+        "forecast_drift": versions.FORECAST_DRIFT_SQL,
+        "plan_intake_check": prepare.INTAKE_CHECK_SQL,
         "plan_version_delta": versions.PLAN_VERSION_DELTA_SQL,
         "normalize_line": jobs.NORMALIZE_LINE_SQL,
         "safe_label": jobs.SAFE_LABEL_SQL,

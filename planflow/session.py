@@ -56,10 +56,6 @@ def output_root(spark: SparkSession) -> str:
     return posixpath.join(_conf(spark, "spark.sql.warehouse.dir") or "spark-warehouse", "planflow")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    return posixpath.join(output_root(spark), name)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints: ``spark.checkpoint.dir`` when set."""
     root = _conf(spark, "spark.checkpoint.dir")

@@ -1,51 +1,73 @@
 """The current-rows table: one row per plan sheet row, its latest export.
 
-A batch of exported rows is merged per plan: the stored rows of the plans in
-the batch are read, combined with the batch, the latest export per
-``(plan_id, sheet_row)`` is kept (ties to the larger ``row_id``) and only
-those plans' partitions are replaced.  Taking the greatest
-``(exported_at, row_id)`` is associative, commutative and idempotent, so the
-table does not depend on how rows are split into batches, on batch order or
-on a batch being merged twice after a restart.
-
-The merged partitions are staged in a folder of their own before they
-replace the table's partitions, so a table is never overwritten while it is
-being read.
+Every batch of exported rows is first stored as received, in a folder of its own under ``exports``.  Then the current
+rows of the batch's plans are taken from all stored exports: the latest per ``(plan_id, sheet_row)``, ties to the larger
+``row_id``.  That choice depends neither on how rows are split into batches nor on their order.
+
+Both folders are split into ``BUCKETS`` by a hash of the plan id, and a merge reads and replaces only the buckets of its
+batch.  The current rows can always be made again from the exports, so a merge that was stopped at any point loses
+nothing: merging its batch again, under the same name, completes it.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from planflow.operators.prepare import RAW_COLUMNS, latest_per_sheet_row
-from planflow.session import run_scoped_path
-from planflow.sinks.tables import path_exists, read_plan_table, remove_own_folder, write_plan_partitions
+from planflow.sinks.tables import path_exists
 from planflow.sources.tables import PLAN_ROWS_SCHEMA
 
+BUCKETS = 64
+EXPORT_KEYS = ("plan_id", "sheet_row", "exported_at", "row_id")
+
+
+def _exports_folder(path: str) -> str:
+    return posixpath.join(path, "exports")
+
+
+def _current_folder(path: str) -> str:
+    return posixpath.join(path, "current")
+
+
+def _read(spark: SparkSession, folder: str, *partitions: T.StructField) -> DataFrame:
+    schema = T.StructType([*PLAN_ROWS_SCHEMA.fields, *partitions])
+    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
+
+
+def read_exports(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
+    """All exports received for the plans of some buckets, with the name of their ``batch``."""
+    exports = _read(
+        spark, _exports_folder(path), T.StructField("batch", T.StringType()), T.StructField("bucket", T.IntegerType())
+    )
+    return exports.where(F.col("bucket").isin(buckets))
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_plan_table(spark, path, PLAN_ROWS_SCHEMA) if path_exists(spark, path) else None
 
+def merge_into_current(batch: DataFrame, path: str, batch_name: str | None = None) -> None:
+    """Merge a batch of plan_rows rows into the current-rows table at ``path``.
 
-def merge_into_current(batch: DataFrame, path: str) -> None:
-    """Merge a batch of plan_rows rows into the current-rows table at ``path``."""
+    A batch that may be merged again after a stop needs the same ``batch_name`` each time.  Exports that other batches
+    have brought already are not stored again.
+    """
     spark = batch.sparkSession
-    rows = batch.select(*RAW_COLUMNS).dropDuplicates(["row_id"])
-    existing = _read_if_exists(spark, path)
-    if existing is not None:
-        plans = rows.select(F.col("plan_id").alias("_b_plan")).distinct()
-        kept = existing.join(plans, existing["plan_id"] == plans["_b_plan"], "left_semi")
-        rows = kept.select(*RAW_COLUMNS).unionByName(rows)
-    merged = latest_per_sheet_row(rows).select(*RAW_COLUMNS)
-    stage = run_scoped_path(spark, "current-merge")
-    merged.write.mode("overwrite").partitionBy("plan_id").parquet(stage)
-    write_plan_partitions(read_plan_table(spark, stage, PLAN_ROWS_SCHEMA), path, ("sheet_row",))
-    remove_own_folder(spark, stage)
+    name = batch_name or uuid.uuid4().hex
+    rows = batch.select(*RAW_COLUMNS, F.pmod(F.xxhash64("plan_id"), F.lit(BUCKETS)).cast("int").alias("bucket"))
+    buckets = [row.bucket for row in rows.select("bucket").distinct().collect()]  # at most BUCKETS numbers
+    if not buckets:
+        return
+    known = read_exports(spark, path, buckets).where(F.col("batch") != name).select(*EXPORT_KEYS)
+    rows.join(known, list(EXPORT_KEYS), "left_anti").hint("rebalance", "bucket").write.mode("overwrite").partitionBy(
+        "bucket").parquet(posixpath.join(_exports_folder(path), f"batch={name}"))
+    exports = read_exports(spark, path, buckets)
+    current = latest_per_sheet_row(exports.select("bucket", *RAW_COLUMNS))
+    current.hint("rebalance", "bucket").sortWithinPartitions("bucket", "plan_id", "sheet_row").write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(_current_folder(path))
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    table = _read_if_exists(spark, path)
-    if table is None:
-        return spark.createDataFrame([], PLAN_ROWS_SCHEMA)
-    return table.select(*RAW_COLUMNS)
+    """The table's rows; none before the first merge."""
+    return _read(spark, _current_folder(path)).select(*RAW_COLUMNS)

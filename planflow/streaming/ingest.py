@@ -2,12 +2,12 @@
 
 ``plan_rows`` files are read as a stream (Structured Streaming file source,
 progress kept in a checkpoint).  Each micro-batch is merged into the
-current-rows table with :func:`merge_into_current`: re-sent rows (same
-``row_id``) are dropped, and per ``(plan_id, sheet_row)`` the greatest
+current-rows table with :func:`merge_into_current`: re-sent rows are
+dropped, and per ``(plan_id, sheet_row)`` the greatest
 ``(exported_at, row_id)`` wins.  That rule does not depend on arrival order
-or batch split and is idempotent, so there is no lateness limit and a batch
-replayed after a restart changes nothing.  No streaming state grows with the
-data: the table itself is the state.
+or batch split, so there is no lateness limit.  A batch keeps its number when
+it is replayed after a restart, which completes a merge that was stopped.
+No streaming state grows with the data: the table itself is the state.
 
 ``stream_wafer_totals`` keeps monthly wafer totals per plan on top of the
 same merge: after each batch the totals of the plans it touched are
@@ -64,7 +64,7 @@ def ingest_plan_rows(
     """Stream the plan-row files of ``folder`` into the current-rows table; return it."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, table)
+        merge_into_current(batch, table, f"stream-{batch_id}")
 
     run_to_end(plan_row_stream(spark, folder, name_glob), on_batch, checkpoint)
     return read_current(spark, table)
@@ -88,7 +88,7 @@ def stream_wafer_totals(
     """Keep per-plan monthly wafer totals current while plan rows stream in."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, current_path)
+        merge_into_current(batch, current_path, f"stream-{batch_id}")
         plans = batch.select(F.col("plan_id").alias("_b_plan")).distinct()
         current = read_current(spark, current_path)
         touched = current.join(plans, current["plan_id"] == plans["_b_plan"], "left_semi")

@@ -94,3 +94,11 @@ def test_a_missing_column_is_refused(spark, tmp_path):
     assert "site_id" in SCHEMAS["fab_lines"].fieldNames()
     with pytest.raises(ValueError, match="lacks the columns site_id"):
         read_table(spark, str(tmp_path), "fab_lines")
+
+
+def test_longer_lead_times_move_receipts_later(spark):
+    same = jobs.lead_time_what_if(spark, data_dir("sf0.001"), days=0).collect()
+    assert same and all(r.receipt_eq == pytest.approx(r.receipt_eq_late) for r in same)
+    late = jobs.lead_time_what_if(spark, data_dir("sf0.001"), days=31).collect()
+    assert {r[:3] for r in late} == {r[:3] for r in same}
+    assert 0 < sum(r.receipt_eq_late for r in late) < sum(r.receipt_eq for r in late)
