@@ -1,6 +1,8 @@
 """Physical plan shape: no all-pairs joins, filters reach the scan, small
 lookups are broadcast, month pivots use explicit column lists."""
 
+import re
+
 from helpers import data_dir
 from planflow.plans.flow import PlanFlow
 
@@ -14,7 +16,7 @@ def test_net_receipt_plan_has_no_cross_join(spark):
     text = _plan(flow.net_receipt)
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
-    assert "PushedFilters: [In(measure" in text or "PushedFilters: [IsNotNull(measure), In(measure" in text
+    assert re.search(r"PushedFilters: \[(IsNotNull\(\w+\), )*In\(measure", text)
 
 
 def test_lead_time_lookup_is_broadcast(spark):
