@@ -1,4 +1,7 @@
-"""From raw documents to packed training sequences: each stage reads what the one before it wrote."""
+"""From raw documents to packed training sequences: each stage reads what the one before it wrote.
+
+The first stage gives every row a key of its own, and all stages decide by it: document ids may be missing or repeated.
+"""
 
 from __future__ import annotations
 
@@ -13,37 +16,44 @@ from planflow.llm.packing import default_ranks_file, pack_documents, packing_dig
 from planflow.llm.quality import quality_scores
 
 REJECTED_BELOW = 0.5
+KEY = "row_key"
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose ids are in ``dropped``."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` less the rows whose keys are in ``dropped``."""
+    return docs.join(dropped.select(KEY), KEY, "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier does not reject."""
-    return _without(docs, quality_scores(spark, docs, sf_dir).where(F.col("score") < REJECTED_BELOW))
+    """Documents that the quality classifier does not reject, with the key of their row.
+
+    Keys depend on how the table is read, so they are written before anything is decided by them.
+    """
+    docs = Cuts(spark, "corpus-rows").save(docs.withColumn(KEY, F.monotonically_increasing_id()))
+    return _without(docs, quality_scores(spark, docs, sf_dir, KEY).where(F.col("score") < REJECTED_BELOW))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    return _without(docs, exact_duplicates(docs, id_col=KEY).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("doc_id <> component_id"))
+    return _without(docs, near_duplicate_groups(docs, id_col=KEY).where(F.col(KEY) != F.col("component_id")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, those of small sources up to twice."""
-    uses = mix_sources(docs, Mix(repetition=2.0)).select("doc_id", "block", "place")
-    return docs.join(uses, "doc_id").repartition("block").sortWithinPartitions("block", "place").select(docs.columns)
+    uses = mix_sources(docs, Mix(repetition=2.0), id_col=KEY).select(KEY, "block", "place")
+    return docs.join(uses, KEY).repartition("block").sortWithinPartitions("block", "place").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents in sequences of at most 1024 tokens."""
-    return packing_digest(pack_documents(docs, default_ranks_file()))
+    """Pieces of the documents in sequences of at most 1024 tokens, with document id and row key."""
+    named = docs.select(F.struct("doc_id", KEY).alias("doc_id"), "text")
+    pieces = packing_digest(pack_documents(named, default_ranks_file()))
+    return pieces.select("doc_id.*", *pieces.columns[1:])
 
 
 STAGES = [

@@ -122,11 +122,11 @@ HELD_OUT_OF, HELD_OUT = 4, 2
 ACCEPTED = 0.7
 
 
-def quality_scores(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``score`` of ``docs``, learnt from the labels outside the held-out fold."""
+def quality_scores(spark, docs: DataFrame, sf_dir: str, id_col: str = "doc_id") -> DataFrame:
+    """Id and ``score`` of ``docs``, learnt from the labels outside the held-out fold."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(fold(F.col("doc_id"), HELD_OUT_OF) != HELD_OUT)
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return score_quality(docs, train_quality(labelled, labels))
+    return score_quality(docs, train_quality(labelled, labels), id_col)
 
 
 def quality_query(spark, sf_dir: str) -> DataFrame:
