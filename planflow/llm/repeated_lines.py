@@ -9,6 +9,8 @@ put together in this way go if they have at least ``LEAST_WORDS`` words; the fir
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from planflow.llm.cuts import Cuts
 
 LEAST_WORDS = 50
+FILLED = re.compile(r"[^ \t\n\r\f\x0b]")
 
 
 def _repeated(runs: DataFrame) -> DataFrame:
@@ -25,9 +28,13 @@ def _repeated(runs: DataFrame) -> DataFrame:
 
 
 def later_copies(docs: DataFrame, cuts: Cuts) -> DataFrame:
-    """``id``, ``line`` (from 0) and ``length`` of the longest run of 1, 2, 4... lines there that occurred before."""
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    level = cuts.save(_repeated(lines.where("content <> ''").select("id", "line", F.unhex(F.md5("content")).alias("name"))))
+    """``id``, ``line`` (from 0) and ``length`` of the longest run of 1, 2, 4... lines there that occurred before.
+
+    Blank lines are not counted, so runs go on across them.
+    """
+    filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(FILLED.pattern))
+    lines = docs.select("id", F.posexplode(filled).alias("line", "content"))
+    level = cuts.save(_repeated(lines.select("id", "line", F.unhex(F.md5("content")).alias("name"))))
     found, length = level.where("later").select("id", "line", F.lit(1).alias("length")), 1
     while not level.isEmpty():
         halves = level.select("id", (F.col("line") - length).alias("line"), F.col("name").alias("second"))
@@ -40,18 +47,27 @@ def later_copies(docs: DataFrame, cuts: Cuts) -> DataFrame:
 
 
 def without_runs(text: str, runs: list[tuple[int, int]], least_words: int) -> tuple[str, int]:
-    """The text less the stretches that overlapping runs (line, length) cover, if they have enough words; lines removed."""
+    """The text less the stretches that overlapping runs (line, length) cover, if they have enough words; lines removed.
+
+    Runs count the lines that are not blank.  Blank lines inside and right after a stretch go with it.
+    """
+    if not runs:
+        return text, 0
     lines = text.split("\n")
+    filled = [i for i, line in enumerate(lines) if FILLED.search(line)] + [len(lines)]
     stretches: list[list[int]] = []
     for start, length in sorted(runs):
         if stretches and start < stretches[-1][1]:
             stretches[-1][1] = max(stretches[-1][1], start + length)
         else:
             stretches.append([start, start + length])
+    spans = [(filled[start], filled[end]) for start, end in stretches]
     gone = {
-        i for start, end in stretches if sum(len(line.split()) for line in lines[start:end]) >= least_words
+        i for start, end in spans if sum(len(line.split()) for line in lines[start:end]) >= least_words
         for i in range(start, end)
     }
+    if gone.issuperset(filled[:-1]):
+        return "", len(gone)
     return "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)
 
 
@@ -60,8 +76,8 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Document id, ``text`` without later copies of repeated passages, and ``removed_lines``, for every row.
 
-    Copies are told apart by document id and line, the smallest being the first.  Empty lines end a passage; null texts
-    become empty.  A text that is a later copy as a whole becomes empty.  Ids are expected to be unique and not null.
+    Copies are told apart by document id and line, the smallest being the first.  Blank lines do not end a passage; null
+    texts become empty.  A text that is a later copy as a whole becomes empty.  Ids are expected to be unique and not null.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     copies = later_copies(texts, Cuts(docs.sparkSession, "repeated-lines")).groupBy("id").agg(

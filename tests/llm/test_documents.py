@@ -226,6 +226,14 @@ def test_subtrees_that_recur_on_a_site_are_removed(spark):
     assert got == {i: f"{start}\n\nNumber {i}" for i in range(12)} | {20: f"{start}\n\nRead our other site", 21: ""}
 
 
+def test_repeated_passages_go_on_across_blank_lines(spark):
+    paragraphs = [f"paragraph {i} " + "w " * 28 for i in range(3)]
+    rows = [(1, "start\n\n" + "\n\n".join(paragraphs)), (2, "other\n\n" + "\n \r\n".join(paragraphs) + "\n\nlast"),
+            (3, "\n\n" + "\n".join(paragraphs) + "\n"), (4, "\n\nother\n")]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: "other\n\nlast", 3: "", 4: rows[3][1]}
+
+
 def test_later_copies_of_passages_go(spark):
     passage = "\n".join(f"line {i} " + "w " * 16 for i in range(3))
     rows = [
