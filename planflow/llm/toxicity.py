@@ -42,7 +42,7 @@ EDGES = re.compile(r"^\W+|\W+$")
 
 def subwords(token: str) -> list[int]:
     """Buckets of a token's character n-grams, its ends marked; of the token itself if it is shorter than those."""
-    word: str | bytes = f"<{EDGES.sub('', token.lower())[:LONGEST_WORD]}>"
+    word: str | bytes = f"<{EDGES.sub('', token.lower())}>"
     if word.isascii():  # one byte a character: encode once, then cut
         word = word.encode()
         grams = [word[i:i + n] for n in NGRAMS for i in range(len(word) - n + 1)] or [word]
@@ -76,9 +76,21 @@ class WordOdds(dict):
         return odds
 
 
+def pieces(token: str) -> list[str]:
+    """Successive parts of at most ``LONGEST_WORD`` characters, overlapping so that no n-gram is lost between two."""
+    shared = max(NGRAMS) - 1
+    return [token[at:at + LONGEST_WORD] for at in range(0, max(len(token) - shared, 1), LONGEST_WORD - shared)]
+
+
 def spoken(text: str | None) -> list[str]:
-    """The words of a text without immediate repeats, so that a word said ten times in a row counts once."""
-    return [word for word, _ in groupby((text or "").split())]
+    """The words of a text without immediate repeats, so that a word said ten times in a row counts once.
+
+    Texts in scripts without spaces, and words joined by signs, come as long tokens; each of their pieces is a word.
+    """
+    tokens = (text or "").split()
+    if max(map(len, tokens), default=0) > LONGEST_WORD:
+        tokens = list(chain.from_iterable(map(pieces, tokens)))
+    return [word for word, _ in groupby(tokens)]
 
 
 def worst_window(text: str | None, odds: WordOdds) -> float:

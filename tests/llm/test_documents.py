@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 from planflow.llm.archive_fixity import archive_records, audit_replicas
@@ -18,7 +19,7 @@ from planflow.llm.quality import score_quality, train_quality
 from planflow.llm.repeated_lines import remove_repeated_lines
 from planflow.llm.simhash import fingerprint
 from planflow.llm.sketches import edited_fingerprints, fingerprints, with_sketch
-from planflow.llm.toxicity import score_toxicity, train_toxicity
+from planflow.llm.toxicity import BUCKETS, WordOdds, score_toxicity, subwords, train_toxicity, worst_window
 from planflow.llm.web_text import extract_text, main_text
 
 #: Columns that clash with names the operators use themselves.
@@ -291,6 +292,16 @@ def test_classifiers_on_held_out_documents(spark, train, score, bad):
     assert {r.score for r in unlabelled.collect()} == {0.5}
 
 
+def test_insults_anywhere_in_a_long_token_are_seen():
+    odds = [0.0] * BUCKETS
+    for bucket in subwords("zorpwug"):  # an invented insult
+        odds[bucket] = 1.0
+    for before in range(120):
+        token = "\u3042" * before + "zorpwug" + "\u3042" * 50
+        assert worst_window(token, WordOdds(np.array(odds))) > 0
+    assert worst_window("\u3042" * 170, WordOdds(np.array(odds))) == 0
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicate_groups, exact_duplicates, fingerprints, edited_fingerprints, remove_repeated_lines,
     lambda d: mix_sources(d, Mix(repetition=2.0)), lambda d: pack_documents(d, default_ranks_file()),
