@@ -117,12 +117,12 @@ def _hash(page: Page, element: Element) -> int:
     return xxhash.xxh64_intdigest(page.source[element.start:element.end].encode("utf-8", "replace")) - (1 << 63)
 
 
-def subtrees(source: str | None) -> list[tuple[int, int]]:
-    """(hash, hash of the surrounding element) of the page's containers, less those that hold half of the page."""
+def subtrees(source: str | None) -> list[tuple[int, int, bool]]:
+    """(hash, hash of the surrounding element, whether it holds less than half of the page) of the page's containers."""
     page = parse(source or "")
     return [
-        (_hash(page, e), _hash(page, page.elements[e.parent])) for e in page.elements
-        if e.tag in CONTAINERS and 2 * (e.end - e.start) < len(page.source)
+        (_hash(page, e), _hash(page, page.elements[e.parent]), 2 * (e.end - e.start) < len(page.source))
+        for e in page.elements if e.tag in CONTAINERS
     ]
 
 
@@ -143,17 +143,21 @@ def main_text(source: str | None, templates: frozenset[int] = frozenset()) -> st
 
 
 def site_templates(pages: DataFrame, many: int = MANY) -> DataFrame:
-    """``page_id`` and ``subtree`` of every page's subtrees that its host repeats in at least ``many`` surroundings."""
+    """``page_id`` and ``subtree`` of every page's subtrees that its host repeats in at least ``many`` surroundings.
 
-    @F.pandas_udf("array<struct<subtree:long,around:long>>")
+    Only subtrees that hold less than half of their page count towards that; a template found in this way is also removed
+    from short pages that it fills.
+    """
+
+    @F.pandas_udf("array<struct<subtree:long,around:long,minor:boolean>>")
     def found(sources: pd.Series) -> pd.Series:
-        return pd.Series([[{"subtree": a, "around": b} for a, b in set(subtrees(s))] for s in sources])
+        return pd.Series([[{"subtree": a, "around": b, "minor": c} for a, b, c in set(subtrees(s))] for s in sources])
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
     seen = Cuts(pages.sparkSession, "subtrees").save(
         pages.select("page_id", host.alias("host"), F.explode(found("html")).alias("s")).select("page_id", "host", "s.*")
     )
-    recurring = seen.groupBy("host", "subtree", "around").agg(F.lit(1).alias("one")).groupBy("host", "subtree").agg(
+    recurring = seen.where("minor").groupBy("host", "subtree", "around").agg(F.lit(1).alias("one")).groupBy("host", "subtree").agg(
         F.count("one").alias("surroundings")
     ).where(F.col("surroundings") >= many)
     return seen.join(recurring, ["host", "subtree"]).select("page_id", "subtree").distinct()

@@ -227,6 +227,14 @@ def test_subtrees_that_recur_on_a_site_are_removed(spark):
     assert got == {i: f"{start}\n\nNumber {i}" for i in range(12)} | {20: f"{start}\n\nRead our other site", 21: ""}
 
 
+def test_site_template_goes_from_short_pages_that_it_fills(spark):
+    box = f"<div><p>{'Read our other sites. ' * 10}</p></div>"
+    rows = [(i, "http://a.example/x", f"<body><p>{f'Number {i} ' * 90}</p>{box}</body>") for i in range(12)]
+    rows.append((20, "http://a.example/y", f"<body>{box}<p>Short</p></body>"))
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Number {i} " * 89 + f"Number {i}" for i in range(12)} | {20: "Short"}
+
+
 def test_repeated_passages_go_on_across_blank_lines(spark):
     paragraphs = [f"paragraph {i} " + "w " * 28 for i in range(3)]
     rows = [(1, "start\n\n" + "\n\n".join(paragraphs)), (2, "other\n\n" + "\n \r\n".join(paragraphs) + "\n\nlast"),
