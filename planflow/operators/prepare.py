@@ -107,6 +107,14 @@ def _planning_rows(plan_rows: DataFrame, config: PlanConfig) -> DataFrame:
     return rows.select(*others, *cells, _any_infinite(PLAN_MONTH_COLUMNS).alias("_infinite"))
 
 
+def _infinite_columns() -> Column:
+    """Names of the plan months that hold +/-Infinity."""
+    return F.filter(
+        F.array(*[F.when(F.coalesce(is_infinite(F.col(c)), F.lit(False)), F.lit(c)) for c in PLAN_MONTH_COLUMNS]),
+        lambda x: x.isNotNull(),
+    )
+
+
 def first_mapping(plan_map_rows: DataFrame) -> DataFrame:
     """One mapping per ``(plan_id, product)``: the row with the smallest ``src_row``.
 
@@ -160,19 +168,33 @@ def prepare_plan(
     duplicate mappings multiply plan rows.
     """
     rows = _planning_rows(plan_rows, config).filter(~F.col("_infinite"))
-    rows = rows.withColumn("line", normalize_line(F.col("line")))
+    return _with_product(rows, plan_map_rows, dedupe_mapping).select(*PREPARED_COLUMNS)
+
+
+def _with_product(rows: DataFrame, plan_map_rows: DataFrame, dedupe_mapping: bool) -> DataFrame:
+    """Rows with a clean line code and the adjusted product code of their plan's mapping sheet."""
     mapping = first_mapping(plan_map_rows) if dedupe_mapping else all_mappings(plan_map_rows)
-    return attach_mapping(rows, mapping).select(*PREPARED_COLUMNS)
+    return attach_mapping(rows.withColumn("line", normalize_line(F.col("line"))), mapping)
+
+
+def sorted_out(
+    plan_rows: DataFrame, plan_map_rows: DataFrame, config: PlanConfig = DEFAULT_CONFIG, dedupe_mapping: bool = True
+) -> DataFrame:
+    """The rows of :func:`prepare_plan` and those it leaves out, from one pass over the exports.
+
+    ``storable`` tells them apart; ``bad_columns`` names the infinite months of the others.
+    """
+    rows = _with_product(_planning_rows(plan_rows, config), plan_map_rows, dedupe_mapping)
+    return rows.select(
+        *PREPARED_COLUMNS, F.when(F.col("_infinite"), _infinite_columns()).alias("bad_columns"),
+        (~F.col("_infinite")).alias("storable"),
+    )
 
 
 def load_quarantine(plan_rows: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Planning rows that hold +/-Infinity in a plan month, naming those columns."""
-    rows = _planning_rows(plan_rows, config)
-    bad = F.filter(
-        F.array(*[F.when(F.coalesce(is_infinite(F.col(c)), F.lit(False)), F.lit(c)) for c in PLAN_MONTH_COLUMNS]),
-        lambda x: x.isNotNull(),
-    )
-    return rows.filter(F.col("_infinite")).select("plan_id", "sheet_row", "row_id", bad.alias("bad_columns"))
+    rows = _planning_rows(plan_rows, config).filter(F.col("_infinite"))
+    return rows.select("plan_id", "sheet_row", "row_id", _infinite_columns().alias("bad_columns"))
 
 
 def scan_plan_extent(plan_rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 ``PlanFlow`` builds every stage as a lazy DataFrame, once, so that the
 reports and uploads of one run share one prepared plan and one unpivot.
 Building stages runs Spark jobs only to write the lineage cuts (the prepared
-plan, and net receipt when asked) and for bounded size checks that decide
+plan, and quantity totals and net receipt when asked) and for bounded size checks that decide
 whether a derived lookup is broadcast.
 """
 
@@ -11,12 +11,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.operators import allocation, crosstab, dimensions, horizon, prepare, receipt, reports
-from planflow.sinks.plan_table import load_plan_table
 from planflow.sinks.tables import lineage_cut_path, remove_own_folder, write_plan_table
 from planflow.sources.tables import PlanTables
 
@@ -32,8 +30,13 @@ class PlanFlow:
         materialize: bool = True,
         dedupe_mapping: bool = True,
         plans: DataFrame | None = None,
+        plan_rows: DataFrame | None = None,
+        prepared: DataFrame | None = None,
     ):
-        """``plans`` (column ``plan_id``) limits the run to some plans; only their rows enter the calculation."""
+        """``plans`` (column ``plan_id``) limits the run to some plans; only their rows enter the calculation.
+
+        ``plan_rows`` are exported rows to use in place of the folder's, ``prepared`` rows that are prepared already.
+        """
         self.spark = spark
         self.tables_dir = tables_dir
         self.config = config
@@ -42,25 +45,41 @@ class PlanFlow:
         self.plans = plans
         self._cuts: list = []
         self.tables = PlanTables(spark, tables_dir)
+        self._given_rows = plan_rows
+        if prepared is not None:
+            self.__dict__["prepared"] = prepared
+
+    @cached_property
+    def plan_rows(self) -> DataFrame:
+        """The exported rows that enter the calculation."""
+        rows = self.tables.plan_rows if self._given_rows is None else self._given_rows
+        return rows if self.plans is None else rows.join(self.plans.select("plan_id"), "plan_id", "left_semi")
 
     @cached_property
     def prepared_lazy(self) -> DataFrame:
-        rows = self.tables.plan_rows
-        if self.plans is not None:
-            rows = rows.join(self.plans.select("plan_id"), "plan_id", "left_semi")
-        return prepare.prepare_plan(rows, self.tables.plan_map_rows, self.config, self.dedupe_mapping)
+        return prepare.prepare_plan(self.plan_rows, self.tables.plan_map_rows, self.config, self.dedupe_mapping)
 
     @cached_property
-    def prepared(self) -> DataFrame:
-        """The prepared plan, written once to a fresh lineage-cut folder and read back.
+    def sorted_out(self) -> DataFrame:
+        """Rows that a plan table can store and rows that it cannot, written once, each kind in a folder of its own.
 
-        The prepared rows feed three branches (quantities, lead times,
-        yields); loading them once computes the latest-export shuffle once and
-        starts every branch from a plain, column-pruned Parquet scan.
+        The prepared rows feed three branches (quantities, lead times, yields), which then start from a plain scan; rows of
+        one measure stand together in every file, so that a filter on measures skips the others.
         """
+        rows = prepare.sorted_out(self.plan_rows, self.tables.plan_map_rows, self.config, self.dedupe_mapping)
+        return self.cut(rows.sortWithinPartitions("storable", "measure"), "prepared", "storable")
+
+    @cached_property
+    def prepared(self) -> DataFrame:
+        """The prepared rows of all plans."""
         if not self.materialize:
             return self.prepared_lazy
-        return load_plan_table(self.prepared_lazy, self._new_cut("prepared" + self.table_suffix))
+        return self.sorted_out.where("storable").select(*prepare.PREPARED_COLUMNS)
+
+    @cached_property
+    def quarantined(self) -> DataFrame:
+        """The rows that a plan table cannot store; a row with several mappings counts once."""
+        return self.sorted_out.where("not storable").select("plan_id", "sheet_row", "row_id", "bad_columns").distinct()
 
     @property
     def table_suffix(self) -> str:
@@ -145,22 +164,22 @@ class PlanFlow:
 
         The quantity totals feed both the monthly totals (X) and the net output
         behind the receipt (A); column pruning would otherwise turn them into
-        two aggregations of the same rows.  They are persisted (memory, spilling
-        to disk) for this one write and released after it.
+        two aggregations of the same rows, so they are written first.
         """
-        target = path or self._new_cut("net_receipt")
-        totals = self.quantity_totals.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            stored = write_plan_table(self.net_receipt, target, ("product", "line", "yearmonth"))
-        finally:
-            totals.unpersist()
+        self.__dict__["quantity_totals"] = self.cut(self.quantity_totals, "totals")
+        if path is None:
+            stored = self.cut(self.net_receipt, "net_receipt")
+        else:
+            stored = write_plan_table(self.net_receipt, path, ("product", "line", "yearmonth"))
         self.__dict__["net_receipt"] = stored
         return stored
 
-    def _new_cut(self, name: str) -> str:
+    def cut(self, df: DataFrame, name: str, *partitions: str) -> DataFrame:
+        """``df``, written to a fresh lineage-cut folder and read back."""
         path = lineage_cut_path(self.spark, name)
         self._cuts.append(path)
-        return path
+        df.write.partitionBy(*partitions).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def release(self) -> None:
         """Remove the lineage-cut folders this flow wrote.

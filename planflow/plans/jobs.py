@@ -199,6 +199,14 @@ def plan_slice(spark: SparkSession, tables_dir: str, plan_id: str | None = None)
     return prepare.prepare_plan(rows, mapping)
 
 
+def _load(flow: PlanFlow) -> tuple[DataFrame, DataFrame]:
+    """Store the plans' rows: the plan table and the quarantine table, as read back."""
+    spark, tables_dir, suffix = flow.spark, flow.tables_dir, flow.table_suffix
+    bad = plan_table.write_quarantine(flow.quarantined, plan_table.quarantine_table_path(spark, tables_dir, suffix))
+    table = plan_table.plan_table_path(spark, tables_dir, suffix)
+    return plan_table.load_plan_table(flow.prepared, table, flow.plan_rows.select("plan_id").distinct()), bad
+
+
 def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside the rows the numeric plan table cannot store and load the rest.
 
@@ -206,14 +214,9 @@ def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine table, the good rows to the plan table; returns the quarantine
     table's rows of the plans loaded.
     """
-    flow = _flow(spark, tables_dir, materialize=False)
-    bad = plan_table.write_quarantine(
-        prepare.load_quarantine(flow.tables.plan_rows, flow.config),
-        plan_table.quarantine_table_path(spark, tables_dir),
-    )
-    plan_table.load_plan_table(
-        flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir), flow.tables.plan_rows
-    )
+    flow = _flow(spark, tables_dir)
+    bad = _load(flow)[1]
+    flow.release()
     return bad
 
 
@@ -223,7 +226,15 @@ def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     flow = _flow(spark, tables_dir)
     flow.write_net_receipt()
-    return flow.report(name)
+    return _stored(flow, flow.report(name), name)
+
+
+def _stored(flow: PlanFlow, result: DataFrame, name: str) -> DataFrame:
+    """A small result, written and read back, so that what it was computed from can go."""
+    path = run_table_path(flow.spark, flow.tables_dir, name)
+    result.write.parquet(path)
+    flow.release()
+    return flow.spark.read.schema(result.schema).parquet(path)
 
 
 def pivot_line_process(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,7 +305,7 @@ def psi_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 def receipt_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly wafers and receipts per plan, manufacturing site and family."""
     flow = _flow(spark, tables_dir)
-    return reports_ops.receipt_by_site(flow.write_net_receipt(), flow.tables.fab_lines)
+    return _stored(flow, reports_ops.receipt_by_site(flow.write_net_receipt(), flow.tables.fab_lines), "receipt_by_site")
 
 
 def psi_by_process(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,7 +385,8 @@ def net_receipt_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly totals per scenario and family from the plans of record."""
     t = PlanTables(spark, tables_dir)
     latest = versions.latest_final_plans(t.plan_registry, t.plan_rows)
-    return versions.net_receipt_latest(_flow(spark, tables_dir, plans=latest).write_net_receipt(), latest)
+    flow = _flow(spark, tables_dir, plans=latest)
+    return _stored(flow, versions.net_receipt_latest(flow.write_net_receipt(), latest), "net_receipt_latest")
 
 
 def forecast_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,20 +402,22 @@ def lead_time_what_if(spark: SparkSession, tables_dir: str, days: float = 7) ->
     if days < 0:
         raise ValueError(f"days must not be below 0, not {days}")
     planned = _flow(spark, tables_dir)
-    late = _flow(spark, tables_dir)
-    late.__dict__["prepared"] = allocation.with_longer_lead(planned.prepared, days)
+    late = _flow(spark, tables_dir, prepared=allocation.with_longer_lead(planned.prepared, days))
     keys, nothing = ("plan_id", "fam1", "yearmonth"), F.lit(0.0)
     rows = planned.write_net_receipt().select(*keys, "receipt_eq", nothing.alias("receipt_eq_late")).union(
         late.write_net_receipt().select(*keys, nothing, "receipt_eq"))
-    return rows.groupBy(*keys).agg(
-        F.sum("receipt_eq").alias("receipt_eq"), F.sum("receipt_eq_late").alias("receipt_eq_late"))
+    found = _stored(planned, rows.groupBy(*keys).agg(
+        F.sum("receipt_eq").alias("receipt_eq"), F.sum("receipt_eq_late").alias("receipt_eq_late")), "lead_time_what_if")
+    late.release()
+    return found
 
 
 def plan_version_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change in net receipt per product and month against the previous version."""
     t = PlanTables(spark, tables_dir)
     pairs = versions.version_pairs(t.plan_registry, t.plan_rows)
-    return versions.plan_version_delta(_flow(spark, tables_dir).write_net_receipt(), pairs)
+    flow = _flow(spark, tables_dir)
+    return _stored(flow, versions.plan_version_delta(flow.write_net_receipt(), pairs), "plan_version_delta")
 
 
 # -- approximate statistics ----------------------------------------------------
@@ -455,14 +469,10 @@ def mapping_list_after_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plan_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load prepared rows into the plan table (per-plan partitions) and the
     rows it cannot store into the quarantine table; return the plan table."""
-    flow = _flow(spark, tables_dir, materialize=False)
-    plan_table.write_quarantine(
-        prepare.load_quarantine(flow.tables.plan_rows, flow.config),
-        plan_table.quarantine_table_path(spark, tables_dir),
-    )
-    return plan_table.load_plan_table(
-        flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir), flow.tables.plan_rows
-    )
+    flow = _flow(spark, tables_dir)
+    loaded = _load(flow)[0]
+    flow.release()
+    return loaded
 
 
 def plan_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -495,14 +505,7 @@ def _stored_run(spark: SparkSession, tables_dir: str, legacy: bool) -> tuple[Pla
     """Run everything; the flow and what was stored, by the name of its row count."""
     flow = _flow(spark, tables_dir, dedupe_mapping=not legacy)
     suffix = flow.table_suffix
-    quarantine = plan_table.write_quarantine(
-        prepare.load_quarantine(flow.tables.plan_rows, flow.config),
-        plan_table.quarantine_table_path(spark, tables_dir, suffix),
-    )
-    prepared = plan_table.load_plan_table(
-        flow.prepared_lazy, plan_table.plan_table_path(spark, tables_dir, suffix), flow.tables.plan_rows
-    )
-    flow.__dict__["prepared"] = prepared
+    prepared, quarantine = _load(flow)
     result = flow.write_net_receipt(run_table_path(spark, tables_dir, "net_receipt" + suffix))
     name = "summary_legacy" if legacy else "summary"
     cells, _ = report_book.write_summary(flow, run_table_path(spark, tables_dir, name), legacy)

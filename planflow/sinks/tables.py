@@ -59,6 +59,22 @@ def write_plan_partitions(df: DataFrame, path: str, cluster=(), partition_col: s
     )
 
 
+def clear_plans(like: DataFrame, plans: DataFrame, path: str, partition_col: str = "plan_id") -> None:
+    """Empty the partitions that some plans (column ``plan_id``) have in the table at ``path``.
+
+    ``like`` has the table's columns.  Only plans with stored rows are looked at, one small write each; as a rule a reload
+    empties hardly any.
+    """
+    spark = like.sparkSession
+    if not path_exists(spark, path):
+        return
+    stored = read_plan_table(spark, path, like.schema).select(partition_col)
+    named = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    for row in stored.join(plans.select(partition_col), partition_col, "left_semi").distinct().toLocalIterator():
+        folder = posixpath.join(path, named.getPartitionPathString(partition_col, row[0]))
+        like.where("false").drop(partition_col).write.mode("overwrite").parquet(folder)
+
+
 def read_plan_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a plan-partitioned table back with a declared schema and column order.
 

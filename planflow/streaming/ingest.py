@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from planflow.config import DEFAULT_CONFIG, PLAN_MONTH_COLUMNS, WAFER_OUT, PlanConfig
 from planflow.sinks.current_table import merge_into_current, read_current
-from planflow.sinks.tables import path_exists, read_plan_table, write_plan_partitions
+from planflow.sinks.tables import clear_plans, path_exists, read_plan_table, write_plan_partitions
 from planflow.sources.tables import PLAN_ROWS_SCHEMA
 
 WAFER_TOTALS_SCHEMA = T.StructType(
@@ -92,17 +92,15 @@ def stream_wafer_totals(
         plans = batch.select(F.col("plan_id").alias("_b_plan")).distinct()
         current = read_current(spark, current_path)
         touched = current.join(plans, current["plan_id"] == plans["_b_plan"], "left_semi")
-        # a month-less row replaces the old totals of a plan that has no wafer rows any more
-        emptied = plans.select(
-            F.col("_b_plan").alias("plan_id"), F.lit(None).cast("string").alias("yearmonth"),
-            F.lit(None).cast("double").alias("wf_total"),
-        )
-        write_plan_partitions(wafer_totals(touched, config).unionByName(emptied), totals_path, ("yearmonth",))
+        totals = wafer_totals(touched, config)
+        write_plan_partitions(totals, totals_path, ("yearmonth",))
+        without = plans.withColumnRenamed("_b_plan", "plan_id").join(totals, "plan_id", "left_anti")
+        clear_plans(totals, without, totals_path)
 
     run_to_end(plan_row_stream(spark, folder, name_glob), on_batch, checkpoint)
     if not path_exists(spark, totals_path):
         return spark.createDataFrame([], WAFER_TOTALS_SCHEMA)
-    return read_plan_table(spark, totals_path, WAFER_TOTALS_SCHEMA).where("yearmonth is not null")
+    return read_plan_table(spark, totals_path, WAFER_TOTALS_SCHEMA)
 
 
 # -- reference SQL (DuckDB dialect): the final tables once all rows arrived --
