@@ -17,7 +17,7 @@ from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.functions import expressions as X
 from planflow.operators import allocation, audits, dimensions, horizon, mapping_files, prepare, stats, upload, versions
 from planflow.operators import reports as reports_ops
-from planflow.plans import report_book
+from planflow.plans import refresh, report_book
 from planflow.plans.flow import PlanFlow
 from planflow.sinks import current_table, plan_table
 from planflow.sinks.files import write_mapping_tsv, write_upload_grid
@@ -108,6 +108,18 @@ def net_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def net_receipt_refresh(spark: SparkSession, tables_dir: str, cutoff: str = "2026-11-20 00:00:00") -> DataFrame:
+    """What the exports after ``cutoff`` (UTC) change: results are stored as of then and brought up to date with all rows."""
+    store = run_table_path(spark, tables_dir, "net_receipt_refreshed")
+    rows = PlanTables(spark, tables_dir).plan_rows
+    moment = F.lit(cutoff + "+00:00").cast("timestamp")
+    first = _flow(spark, tables_dir, plan_rows=rows.where(F.col("exported_at") <= moment))
+    refresh.refresh_net_receipt(first, store)
+    first.release()
+    second = _flow(spark, tables_dir)
+    return _stored(second, refresh.refresh_net_receipt(second, store), "net_receipt_changes")
+
+
 def product_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One attribute row per product from its active master rows."""
     return dimensions.product_info(PlanTables(spark, tables_dir).product_master)
