@@ -16,7 +16,7 @@ codec on each line.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,8 +78,12 @@ def parse_mapping_text(decoded: DataFrame) -> DataFrame:
     any, with fewer than two parts, a header first part ('FAM6' in any case)
     or a first part of only dashes are skipped.
     """
+    return _entries(decoded).select("file_id", "line_no", "product", "product_adj")
+
+
+def _entries(decoded: DataFrame) -> DataFrame:
     line = trim_ws(F.col("text"))
-    rows = decoded.select("file_id", "line_no", line.alias("_line")).filter(F.col("_line") != "")
+    rows = decoded.select("file_id", "line_no", "encoding", line.alias("_line")).filter(F.col("_line") != "")
     parts = (
         F.when(F.col("_line").contains("\t"), F.split("_line", "\t"))
         .when(F.col("_line").contains("|"), F.split("_line", r"\|"))
@@ -91,10 +95,25 @@ def parse_mapping_text(decoded: DataFrame) -> DataFrame:
     first = F.col("_parts")[0]
     rows = rows.filter(~(F.upper(first) == "FAM6") & ~first.rlike("^-*$"))
     return rows.select(
-        "file_id", "line_no", first.alias("product"), F.col("_parts")[1].alias("product_adj")
+        "file_id", "line_no", "encoding", first.alias("product"), F.col("_parts")[1].alias("product_adj")
     )
 
 
+def import_mapping_files(spark: SparkSession, folder: str, name_glob: str = "*.txt") -> DataFrame:
+    """``file_name``, ``encoding``, ``product``, ``product_adj`` of the mapping files in a folder: a product's first entry each.
+
+    Files are read whole.  Lines end at a line feed, a carriage return or both; as Latin-1, which has a character for every
+    byte, a file is cut into lines before its encoding is known.  An empty target stays an empty text.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", name_glob).load(folder)
+    lines = F.posexplode(F.split(F.decode("content", "ISO-8859-1"), r"\r\n|\r|\n"))
+    raw = files.select(F.col("path").alias("file_id"), lines.alias("at", "line")).select(
+        "file_id", (F.col("at") + 1).alias("line_no"), F.encode("line", "ISO-8859-1").alias("raw"))
+    first = _entries(decode_mapping_files(raw)).groupBy("file_id", "encoding", "product").agg(
+        F.min_by("product_adj", "line_no").alias("product_adj"))
+    return first.select(F.element_at(F.split("file_id", "/"), -1).alias("file_name"), "encoding", "product", "product_adj")
+
+
 def file_mapping(parsed: DataFrame, file_id: int) -> DataFrame:
     """One entry per product of one file: the one on its smallest line."""
     w = Window.partitionBy("product").orderBy("line_no")

@@ -19,6 +19,7 @@ from planflow.operators import allocation, audits, dimensions, horizon, mapping_
 from planflow.operators import reports as reports_ops
 from planflow.plans import refresh, report_book
 from planflow.plans.flow import PlanFlow
+from planflow.plans.query import run_query
 from planflow.sinks import current_table, plan_table
 from planflow.sinks.files import write_mapping_tsv, write_upload_grid
 from planflow.sinks.tables import output_table_path, run_table_path, write_plan_table
@@ -44,6 +45,11 @@ SELECT plan_id,
 FROM plan_registry"""
 
 
+LINE_TOTALS_SQL = """
+SELECT line, yearmonth, SUM(wf_ttl) AS wf_ttl, SUM(receipt_eq) AS receipt_eq
+FROM net_receipt WHERE plan_id = :plan_id GROUP BY line, yearmonth"""
+
+
 # -- horizon and long form -------------------------------------------------
 
 
@@ -196,6 +202,17 @@ def largest_plan_id(spark: SparkSession, tables_dir: str) -> str | None:
     return row[0] if row else None
 
 
+def plan_sql(
+    spark: SparkSession, tables_dir: str, query: str = LINE_TOTALS_SQL, plan_id: str | None = None
+) -> DataFrame:
+    """A query text run on the plan results, with the plan id bound to ``:plan_id``; the largest plan unless one is given."""
+    if plan_id is None:
+        prepared = _flow(spark, tables_dir, materialize=False).prepared
+        largest = prepared.groupBy("plan_id").count().orderBy(F.col("count").desc(), "plan_id").first()
+        plan_id = largest and largest.plan_id
+    return run_query(spark, tables_dir, query, plan_id)
+
+
 def plan_slice(spark: SparkSession, tables_dir: str, plan_id: str | None = None) -> DataFrame:
     """One plan's prepared rows, the plan id bound as a query parameter.
 
@@ -494,23 +511,22 @@ def plan_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_table.read_current(spark, path)
 
 
-def _summary(spark: SparkSession, tables_dir: str, legacy: bool = False) -> tuple:
-    flow = _flow(spark, tables_dir, dedupe_mapping=not legacy)
+def _summary(spark: SparkSession, tables_dir: str) -> report_book.Summary:
+    flow = _flow(spark, tables_dir)
     flow.write_net_receipt()
-    name = "summary_legacy" if legacy else "summary"
-    written = report_book.write_summary(flow, run_table_path(spark, tables_dir, name), legacy)
+    written = report_book.write_summary(flow, run_table_path(spark, tables_dir, "summary"))
     flow.release()
     return written
 
 
 def report_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each plan's report blocks and placement manifest; return the manifest."""
-    return _summary(spark, tables_dir)[1]
+    return _summary(spark, tables_dir).layout
 
 
 def summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each plan's summary workbook content; return its cells."""
-    return _summary(spark, tables_dir)[0]
+    """Write each plan's summary workbook; return the cells of its sheets."""
+    return _summary(spark, tables_dir).sheets
 
 
 def _stored_run(spark: SparkSession, tables_dir: str, legacy: bool) -> tuple[PlanFlow, dict[str, DataFrame]]:
@@ -520,12 +536,12 @@ def _stored_run(spark: SparkSession, tables_dir: str, legacy: bool) -> tuple[Pla
     prepared, quarantine = _load(flow)
     result = flow.write_net_receipt(run_table_path(spark, tables_dir, "net_receipt" + suffix))
     name = "summary_legacy" if legacy else "summary"
-    cells, _ = report_book.write_summary(flow, run_table_path(spark, tables_dir, name), legacy)
+    summary = report_book.write_summary(flow, run_table_path(spark, tables_dir, name), legacy)
     parts = {
         "n_prepared": prepared,
         "n_quarantined": quarantine,
         "n_result_rows": result,
-        "n_report_rows": cells.filter(F.col("row_no") > 0),
+        "n_report_rows": summary.rows.select("plan_id", "block").union(summary.layout.select("plan_id", F.lit("layout"))),
     }
     if not legacy:
         body = upload.upload_body(upload.upload_measures(prepared, flow.tables.fab_lines))

@@ -1,21 +1,23 @@
 """The summary workbook of each plan: report blocks placed on sheets.
 
-Every block is stored as text cells -- a header row of column names and one
-row per report row in ``sort_no`` order -- in one table partitioned by plan
-and block, so each plan's output folder holds all its blocks and the layout
-manifest.  Placement (start cell and marker cell of each block) is computed
-from the blocks' per-plan row counts with one small aggregation.
+The blocks' rows are stored once; the place of each block follows from the row counts of those above it.  The sheets are
+then a sparse grid: one row for every filled cell, with its address and a text or an unrounded number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import posixpath
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from planflow.operators.dimensions import small_side
 from planflow.operators.reports import psi_columns
 from planflow.plans.flow import PlanFlow
-from planflow.session import run_scoped_path
-from planflow.sinks.tables import read_plan_table, remove_own_folder
+from planflow.sinks.tables import write_plan_table
 
 # (sheet, block) in placement order; the start row of a block may depend on
 # the row counts of the blocks above it on the same sheet.
@@ -32,22 +34,25 @@ LAYOUT_BLOCKS = (
     ("psi", "psi_by_process"),
 )
 MARKERS = {"pivot_er": "ER", "pivot_production": "production"}
+#: First column and count of the running numbers above the blocks of the PSI sheet.
+COLUMN_NUMBERS = ((2, 49), (53, 13))
 LEGACY_EXTRA_BLOCKS = (("package", "pkg_userfam"), ("package", "pkg_userfam_dr"), ("package", "pkg_flash_rollup"))
 
 
-def block_cells(df: DataFrame, block: str) -> DataFrame:
-    """A block as text rows: row 0 holds the column names, then the data rows."""
-    names = [c for c in df.columns if c != "plan_id"]
-    plans = df.select("plan_id").distinct()
-    header = plans.select(
-        "plan_id", F.lit(block).alias("block"), F.lit(0).alias("row_no"),
-        F.array(*[F.lit(c) for c in names]).alias("cells"),
-    )
-    rows = df.select(
-        "plan_id", F.lit(block).alias("block"), F.col("sort_no").cast("int").alias("row_no"),
-        F.array(*[F.col(c).cast("string") for c in names]).alias("cells"),
-    )
-    return header.unionByName(rows)
+def block_columns(df: DataFrame) -> list[str]:
+    """The columns of a block that stand on its sheet."""
+    return [c for c in df.columns if c not in ("plan_id", "sort_no", "block")]
+
+
+def block_rows(df: DataFrame, block: str) -> DataFrame:
+    """A block's rows in ``sort_no`` order with their values as ``cells``, each a text or a number."""
+    texts = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)}
+    cells = [F.struct(
+        (F.col(c) if c in texts else F.lit(None).cast("string")).alias("text_value"),
+        (F.lit(None) if c in texts else F.col(c)).cast("double").alias("number_value"),
+    ) for c in block_columns(df)]
+    return df.select("plan_id", F.lit(block).alias("block"), F.col("sort_no").cast("int").alias("row_no"),
+                     F.array(*cells).alias("cells"))
 
 
 def layout_manifest(counts: DataFrame, plans: DataFrame) -> DataFrame:
@@ -98,62 +103,60 @@ def summary_blocks(flow: PlanFlow, legacy: bool = False) -> dict:
     return {name: flow.report(name) for name in names}
 
 
-MANIFEST_COLUMNS = ("sheet", "block", "start_row", "start_col", "n_rows", "marker", "marker_row")
+def _text(value) -> list:
+    return [value.alias("text_value"), F.lit(None).cast("double").alias("number_value")]
 
 
-def _write_cells(cells: DataFrame, path: str) -> None:
-    (
-        cells.repartition("plan_id", "block").sortWithinPartitions("plan_id", "block", "row_no")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("plan_id", "block").parquet(path)
-    )
+def sheet_cells(rows: DataFrame, layout: DataFrame, columns: dict[str, list[str]]) -> DataFrame:
+    """The filled cells of each plan's sheets, numbered from 0: headings, block values, markers and column numbers.
 
-
-def write_summary(flow: PlanFlow, path: str, legacy: bool = False) -> tuple:
-    """Write all blocks, then the layout manifest, under each plan's folder.
-
-    The manifest is computed from the row counts of the written blocks, staged,
-    and stored as the plan's ``layout`` block.  Returns (cells, manifest) as
-    read back.
+    ``rows`` are the blocks' rows, ``layout`` their places, ``columns`` the names that head each block.  A block without
+    rows has its headings all the same, and null values leave no cell.
     """
-    spark = flow.spark
+    spark = rows.sparkSession
+    names = spark.createDataFrame(
+        [(block, i, name) for block, listed in columns.items() for i, name in enumerate(listed)],
+        "block string, at int, name string")
+    headings = layout.join(F.broadcast(names), "block").select(
+        "plan_id", "sheet", F.col("start_row").alias("row_no"), (F.col("start_col") + F.col("at")).alias("col_no"),
+        *_text(F.col("name")))
+    places = small_side(layout.select("plan_id", "block", "sheet", "start_row", "start_col"))
+    values = rows.join(places, ["plan_id", "block"]).select(
+        "plan_id", "sheet", (F.col("start_row") + F.col("row_no")).alias("row_no"), "start_col",
+        F.posexplode("cells").alias("at", "cell"),
+    ).select("plan_id", "sheet", "row_no", (F.col("start_col") + F.col("at")).alias("col_no"), "cell.*").where(
+        "text_value is not null or number_value is not null")
+    markers = layout.where("marker is not null").select(
+        "plan_id", "sheet", F.col("marker_row").alias("row_no"), F.lit(0).alias("col_no"), *_text(F.col("marker")))
+    numbers = spark.createDataFrame(
+        [(first + i, float(i + 1)) for first, count in COLUMN_NUMBERS for i in range(count)], "col_no int, number_value double")
+    numbered = layout.where("block = 'psi_wide'").select("plan_id", "sheet").crossJoin(F.broadcast(numbers)).select(
+        "plan_id", "sheet", F.lit(0).alias("row_no"), "col_no", F.lit(None).cast("string").alias("text_value"), "number_value")
+    return headings.unionByName(values).unionByName(markers).unionByName(numbered)
+
+
+class Summary(NamedTuple):
+    """A written summary: the blocks' rows, the place of each block, and the cells of the sheets."""
+
+    rows: DataFrame
+    layout: DataFrame
+    sheets: DataFrame
+
+
+def write_summary(flow: PlanFlow, path: str, legacy: bool = False) -> Summary:
+    """Write each plan's blocks, their layout and the sheets' cells; return the tables as read back."""
     blocks = summary_blocks(flow, legacy)
-    cells = None
-    for name, df in blocks.items():
-        part = block_cells(df, name)
-        cells = part if cells is None else cells.unionByName(part)
-    _write_cells(cells, path)
-    content = read_plan_table(spark, path, cells.schema)
-    counts = (
-        content.filter(F.col("row_no") > 0)
-        .groupBy("plan_id", "block").agg(F.count(F.lit(1)).alias("n"))
-    )
-    plans = flow.net_receipt.select("plan_id").distinct()
-    manifest = layout_manifest(counts, plans)
-    stage = run_scoped_path(spark, "layout")
-    manifest.write.mode("overwrite").parquet(stage)
-    manifest = spark.read.schema(manifest.schema).parquet(stage)
-    order = Window.partitionBy("plan_id").orderBy("sheet", "start_col", "start_row")
-    manifest_cells = manifest.select(
-        "plan_id", F.lit("layout").alias("block"), F.row_number().over(order).cast("int").alias("row_no"),
-        F.array(*[F.col(c).cast("string") for c in MANIFEST_COLUMNS]).alias("cells"),
-    )
-    _write_cells(manifest_cells, path)
-    remove_own_folder(spark, stage)
-    content = read_plan_table(spark, path, cells.schema)
-    manifest = (
-        content.filter((F.col("block") == "layout") & (F.col("row_no") > 0))
-        .select(
-            "plan_id",
-            *[F.col("cells")[i].alias(c) for i, c in enumerate(MANIFEST_COLUMNS)],
-        )
-        .select(
-            "plan_id", "sheet", "block",
-            F.col("start_row").cast("int"), F.col("start_col").cast("int"), F.col("n_rows").cast("int"),
-            "marker", F.col("marker_row").cast("int"),
-        )
-    )
-    return content, manifest
+    rows = write_plan_table(
+        reduce(DataFrame.unionByName, [block_rows(df, name) for name, df in blocks.items()]),
+        posixpath.join(path, "blocks"), ("block", "row_no"))
+    counts = rows.groupBy("plan_id", "block").agg(F.count(F.lit(1)).alias("n"))
+    layout = write_plan_table(
+        layout_manifest(counts, flow.net_receipt.select("plan_id").distinct()), posixpath.join(path, "layout"),
+        ("sheet", "start_col", "start_row"))
+    placed = {name: block_columns(blocks[name]) for _, name in LAYOUT_BLOCKS}
+    sheets = write_plan_table(
+        sheet_cells(rows, layout, placed), posixpath.join(path, "sheets"), ("sheet", "row_no", "col_no"))
+    return Summary(rows, layout, sheets)
 
 
 # -- reference SQL (DuckDB dialect) used to test the layout ------------------
