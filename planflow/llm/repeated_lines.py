@@ -77,10 +77,13 @@ def remove_repeated_lines(
     """Document id, ``text`` without later copies of repeated passages, and ``removed_lines``, for every row.
 
     Copies are told apart by document id and line, the smallest being the first.  Blank lines do not end a passage; null
-    texts become empty.  A text that is a later copy as a whole becomes empty.  Ids are expected to be unique and not null.
+    texts become empty.  A text that is a later copy as a whole becomes empty.  Rows that repeat an id, or have none, are
+    documents of their own; those without an id come first.  Other columns are not read.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    copies = later_copies(texts, Cuts(docs.sparkSession, "repeated-lines")).groupBy("id").agg(
+    cuts = Cuts(docs.sparkSession, "repeated-lines")
+    row = F.struct(F.col(id_col).alias("doc"), F.monotonically_increasing_id().alias("row"))
+    texts = cuts.save(docs.select(row.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")))
+    copies = later_copies(texts, cuts).groupBy("id").agg(
         F.collect_list(F.struct("line", "length")).alias("runs")
     )
 
@@ -93,7 +96,7 @@ def remove_repeated_lines(
 
     none = F.expr("cast(array() as array<struct<line:int,length:int>>)")
     return texts.join(copies, "id", "left").select(
-        F.col("id").alias(id_col), cleaned("text", F.coalesce("runs", none)).alias("c")
+        F.col("id.doc").alias(id_col), cleaned("text", F.coalesce("runs", none)).alias("c")
     ).select(id_col, "c.*")
 
 

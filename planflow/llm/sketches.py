@@ -61,6 +61,12 @@ def containment(a: Column, b: Column) -> Column:
     return F.when(F.size(a) > 0, F.size(F.array_intersect(a, b)) / F.size(a))
 
 
+def merged(a: Column, b: Column) -> Column:
+    """The sketch of two texts' shingles together: what both sketches have of them up to the bound that both are complete to."""
+    bound = F.least(_complete_to(a), _complete_to(b))
+    return F.array_sort(F.filter(F.array_union(a, b), lambda h: h <= bound))
+
+
 def as_text(kept: Column) -> Column:
     """A sketch as 16 hexadecimal digits for each hash."""
     return F.array_join(F.transform(kept, lambda h: F.lpad(F.lower(F.hex(h)), 16, "0")), "")
@@ -93,21 +99,34 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     """Fingerprints of every document and of an edited form of it, with their likeness.
 
     In the edited text the last quarter of the characters gives way to as many from the start of the next document by
-    ``doc_id``.  Null texts count as empty.  Ids are expected to be unique and not null.
+    ``doc_id``.  Null texts count as empty.  Rows that repeat an id each get a row of their own and have the same next
+    document, the smallest text of those with the next id.  A row without an id has no next document: its last quarter
+    goes, and nothing is near.  Other columns are not read.
     """
-    cuts = Cuts(docs.sparkSession, "fingerprints")
     texts = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    order = next_ids(texts.select("id", F.char_length("text").alias("n_chars")), cuts)
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    follows = with_sketch(texts, "text", "next").join(
-        order.select(F.col("next_id").alias("id"), F.col("id").alias("before"), "n_chars"), "id"
-    ).select(F.col("before").alias("id"), "n_chars", "next", F.substring(F.col("text"), F.lit(1), quarter).alias("start"))
-    edited = texts.join(follows, "id").withColumn(
-        "edited", F.concat(F.substring(F.col("text"), F.lit(1), F.col("n_chars") - quarter), F.col("start"))
-    ).withColumn("edited_sha256", F.sha2("edited", 256))
+    known = texts.where("id is not null")
+    sizes = texts.where("id is not null").groupBy("id").agg(F.max(F.char_length("text")).alias("longest"))
+    order = next_ids(sizes, Cuts(docs.sparkSession, "fingerprints"))
+    # The texts are joined as they are, here and below, so that both joins share one shuffle of them.
+    follows = with_sketch(known.join(order.select(
+        F.col("next_id").alias("id"), F.col("id").alias("before"), "longest"), "id"), "text", "next")
+    start = F.substring("text", F.lit(1), F.floor(F.col("longest") / 4).cast("int")).alias("start")
+    follows = follows.groupBy(F.col("before").alias("id")).agg(F.min(F.struct(start, "next")).alias("after"))
+    followed = known.join(follows, "id").select("id", "text", "after.*")
+    alone = texts.where("id is null").select("id", "text", F.lit("").alias("start"), F.array().cast("array<long>").alias("next"))
+    return _compared(followed).unionByName(_compared(alone))
+
+
+def _compared(texts: DataFrame) -> DataFrame:
+    """Each text (with the ``start`` and the sketch ``next`` of the one after it) against its edited form and the next one."""
+    n_chars = F.char_length("text")
+    edited = texts.withColumn("edited", F.concat(
+        F.substring("text", F.lit(1), n_chars - F.floor(n_chars / 4).cast("int")),
+        F.substring("start", F.lit(1), F.floor(n_chars / 4).cast("int")),
+    )).withColumn("edited_sha256", F.sha2("edited", 256))
     sketched = with_sketch(with_sketch(edited, "text", "own"), "edited", "changed")
     return sketched.select(
-        F.col("id").alias("doc_id"), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
+        F.col("id").alias("doc_id"), n_chars.cast("long").alias("n_chars"), "edited_sha256",
         as_text(F.col("own")).alias("fingerprint"), as_text(F.col("changed")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("changed")).alias("near_edited"),
         likeness(F.col("own"), F.col("next")).alias("near_next"),
