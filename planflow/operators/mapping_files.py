@@ -144,6 +144,17 @@ def mapping_override(prepared_products: DataFrame, sheet_mapping: DataFrame, fil
     return joined.select("plan_id", "product", "product_adj", F.lit("sheet").alias("source"))
 
 
+def with_saved_mapping(prepared: DataFrame, saved: DataFrame) -> DataFrame:
+    """Prepared rows with the adjusted products of a saved list (``product``, ``product_adj``) in place of their plans' own.
+
+    Products the list lacks, or maps to an empty target, have none.  An empty list changes nothing.
+    """
+    if saved.isEmpty():
+        return prepared
+    listed = small_side(saved.select("product", empty_to_null(F.col("product_adj")).alias("product_adj")))
+    return prepared.drop("product_adj").join(listed, "product", "left").select(prepared.columns)
+
+
 def edit_mapping(entries: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply edit requests in their order and keep the first entry per product, numbered by ``sort_no``.
 

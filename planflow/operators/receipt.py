@@ -69,10 +69,8 @@ def yield_by_month(long: DataFrame) -> DataFrame:
 CORE_KEYS = ("plan_id", "fam1", "fam5", "line", "design_rule", "product", "version", "arrival", "eq")
 
 
-def net_receipt_core(
-    net_out: DataFrame, allocation: DataFrame, yields: DataFrame, config: PlanConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """Net receipt (million units) per product group and arrival month."""
+def receipt_items(net_out: DataFrame, allocation: DataFrame, yields: DataFrame) -> DataFrame:
+    """Every matching set of net output, arrival share and yield with an arrival month; ``term`` is what it adds to the receipt."""
     a = net_out.filter(~F.col("product").startswith(ENGINEERING_CODE))
     b = allocation.select(
         F.col("plan_id").alias("_b_plan"), F.col("product").alias("_b_product"),
@@ -94,11 +92,19 @@ def net_receipt_core(
         (ab["plan_id"] == c["_c_plan"]) & (ab["product"] == c["_c_product"])
         & (ab["line"] == c["_c_line"]) & (ab["yearmonth"] == c["_c_month"]),
         "inner",
-    ).filter(F.col("arrival").isNotNull() & ~F.col("arrival").startswith(config.prior_year))
+    ).filter(F.col("arrival").isNotNull())
     product = F.col("wf_net") * F.col("avail_share") * F.col("netdie") * F.col("tg") * F.col("eq")
     term = F.coalesce(round_half_up(product, 8) / F.lit(1e6), F.lit(0.0))
-    return abc.groupBy(*CORE_KEYS).agg(
-        round_half_up(F.sum(term), 5).alias("receipt_meq"),
+    return abc.withColumn("term", term)
+
+
+def net_receipt_core(
+    net_out: DataFrame, allocation: DataFrame, yields: DataFrame, config: PlanConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Net receipt (million units) per product group and arrival month."""
+    items = receipt_items(net_out, allocation, yields).filter(~F.col("arrival").startswith(config.prior_year))
+    return items.groupBy(*CORE_KEYS).agg(
+        round_half_up(F.sum("term"), 5).alias("receipt_meq"),
         F.max("tat_be").alias("tat_be"),
     )
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.functions import expressions as X
-from planflow.operators import allocation, audits, dimensions, horizon, mapping_files, prepare, stats, upload, versions
+from planflow.operators import (
+    allocation, audits, dimensions, history, horizon, mapping_files, prepare, stats, transit, upload, versions,
+)
 from planflow.operators import reports as reports_ops
 from planflow.plans import refresh, report_book
 from planflow.plans.flow import PlanFlow
@@ -395,6 +397,11 @@ def unmapped_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.unmapped_products(flow.prepared, flow.product_info)
 
 
+def plan_row_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every export of each sheet row with its period of validity and what it changed."""
+    return history.plan_row_history(PlanTables(spark, tables_dir).plan_rows)
+
+
 def late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows exported more than a day after their plan was submitted."""
     t = PlanTables(spark, tables_dir)
@@ -431,16 +438,47 @@ def lead_time_what_if(spark: SparkSession, tables_dir: str, days: float = 7) ->
     if days < 0:
         raise ValueError(f"days must not be below 0, not {days}")
     planned = _flow(spark, tables_dir)
-    late = _flow(spark, tables_dir, prepared=allocation.with_longer_lead(planned.prepared, days))
-    keys, nothing = ("plan_id", "fam1", "yearmonth"), F.lit(0.0)
-    rows = planned.write_net_receipt().select(*keys, "receipt_eq", nothing.alias("receipt_eq_late")).union(
-        late.write_net_receipt().select(*keys, nothing, "receipt_eq"))
-    found = _stored(planned, rows.groupBy(*keys).agg(
-        F.sum("receipt_eq").alias("receipt_eq"), F.sum("receipt_eq_late").alias("receipt_eq_late")), "lead_time_what_if")
-    late.release()
+    return _both_receipts(
+        planned, allocation.with_longer_lead(planned.prepared, days), ("plan_id", "fam1", "yearmonth"), "receipt_eq_late",
+        "lead_time_what_if")
+
+
+def _both_receipts(planned: PlanFlow, prepared: DataFrame, keys: tuple, name: str, stored_as: str) -> DataFrame:
+    """Receipts as planned, and as column ``name`` those of other prepared rows, summed up by ``keys``."""
+    other = _flow(planned.spark, planned.tables_dir, prepared=prepared)
+    nothing = F.lit(0.0)
+    rows = planned.write_net_receipt().select(*keys, "receipt_eq", nothing.alias(name)).union(
+        other.write_net_receipt().select(*keys, nothing, "receipt_eq"))
+    sums = rows.groupBy(*keys).agg(F.sum("receipt_eq").alias("receipt_eq"), F.sum(name).alias(name))
+    found = _stored(planned, sums, stored_as)
+    other.release()
     return found
 
 
+def saved_mapping_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How receipts shift between products if the saved mapping list replaces the plans' own mapping sheets."""
+    planned = _flow(spark, tables_dir)
+    remapped = mapping_files.with_saved_mapping(planned.prepared, mapping_list_after_edits(spark, tables_dir))
+    return _both_receipts(
+        planned, remapped, ("plan_id", "product", "yearmonth"), "receipt_eq_saved", "saved_mapping_impact")
+
+
+def lost_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned wafer output that never shows up as net receipt, with the reason."""
+    return _in_transit(spark, tables_dir, transit.lost_output)
+
+
+def output_in_transit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end stock of each plan and product between wafer output and receipt."""
+    return _in_transit(spark, tables_dir, transit.output_in_transit)
+
+
+def _in_transit(spark: SparkSession, tables_dir: str, operator) -> DataFrame:
+    flow = _flow(spark, tables_dir)
+    result = operator(flow.net_output, flow.lag_allocation, flow.yield_by_month, flow.config)
+    return _stored(flow, result, operator.__name__)
+
+
 def plan_version_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change in net receipt per product and month against the previous version."""
     t = PlanTables(spark, tables_dir)

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict:
-    from planflow.operators import allocation, audits, dimensions, horizon, prepare, receipt, reports, upload, versions
+    from planflow.operators import (
+        allocation, audits, dimensions, history, horizon, prepare, receipt, reports, transit, upload, versions,
+    )
     from planflow.plans import jobs, report_book
     from planflow.streaming import ingest
 
@@ -52,6 +54,9 @@ def reference_sql() -> dict:
         "upload_body": upload.UPLOAD_BODY_SQL,
         "plan_month_axis": upload.PLAN_MONTH_AXIS_SQL,
         "upload_headers": upload.UPLOAD_HEADERS_SQL,
+        "lost_output": transit.LOST_OUTPUT_SQL,
+        "output_in_transit": transit.OUTPUT_IN_TRANSIT_SQL,
+        "plan_row_history": history.PLAN_ROW_HISTORY_SQL,
         "fanout_audit": audits.FANOUT_AUDIT_SQL,
         "plan_key_duplicates": audits.PLAN_KEY_DUPLICATES_SQL,
         "unmapped_products": audits.UNMAPPED_PRODUCTS_SQL,
