@@ -24,7 +24,8 @@ from planflow.llm.cuts import Cuts
 MANY = 10
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))"
+    r"|<svg\b[^>]*/>"
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|button)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|<[!?/a-z][^<>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
@@ -45,6 +46,8 @@ UNWANTED_NAMES = frozenset(
 
 @dataclass
 class Element:
+    """``unwanted`` says that tag, class, id or role mark the element itself as no part of an article."""
+
     tag: str
     parent: int
     start: int
@@ -103,16 +106,26 @@ def parse(source: str) -> Page:
             continue
         parent = open_elements[-1]
         inside_main = elements[parent].main
-        unwanted = elements[parent].unwanted or tag in UNWANTED_TAGS or (tag == "header" and not inside_main) or (
+        unwanted = tag in UNWANTED_TAGS or (tag == "header" and not inside_main) or (
             tag not in ("html", "body", "article", "main") or inside_main) and _named_unwanted(token[4])
         open_elements.append(len(elements))
         elements.append(Element(tag, parent, token.start(), unwanted, inside_main or tag in ("article", "main")))
     if at < len(source):
         page.pieces.append((open_elements[-1], block, source[at:]))
     close(0, len(source))
+    _keep_main(page)
     return page
 
 
+def _keep_main(page: Page) -> None:
+    """What surrounds the largest article is wanted whatever it is called: whole pages stand in forms, or in "has-sidebar"."""
+    articles = [e for e in page.elements if e.tag in ("article", "main")]
+    around = max(articles, key=lambda e: e.end - e.start).parent if articles else -1
+    while around >= 0:
+        page.elements[around].unwanted = False
+        around = page.elements[around].parent
+
+
 def _hash(page: Page, element: Element) -> int:
     return xxhash.xxh64_intdigest(page.source[element.start:element.end].encode("utf-8", "replace")) - (1 << 63)
 

@@ -15,6 +15,7 @@ from planflow.llm.repeated_lines import remove_repeated_lines
 from planflow.llm.sketches import edited_fingerprints, merged, with_sketch
 from planflow.llm.spelling_variants import spelling_variants
 from planflow.llm.token_alignment import default_files, tokenizer_agreement
+from planflow.llm.web_text import main_text
 
 #: Columns that clash with names the operators use themselves.
 DOCS = "doc_id long, text string, n long, word string, links string, _row string, items string"
@@ -201,3 +202,18 @@ def test_merged_sketches_hold_all_hashes_of_both_texts_up_to_their_bound(spark,
         both = whole[row.a] | whole[row.b]
         assert row.m == sorted(h for h in both if h <= row.m[-1])
         assert len(row.m) >= min(48, len(both))
+
+
+# -- text of web pages in common layouts
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<form id=aspnet><nav>menu</nav><article><p>One</p><p>Two</p></article></form>", "One\n\nTwo"),
+    ("<div class='content has-sidebar'><main>Text</main><div class=sidebar>more</div></div>", "Text"),
+    ("<main>Text<script src=x/>var a = 1;</script> goes on</main>", "Text goes on"),
+    ("<main>Text <svg/>goes on</main>", "Text goes on"),
+    ("<article>A long article</article><div class=comments><article>Me too</article></div>", "A long article"),
+    ("<aside class=related><article>Other</article></aside><main>The text itself</main>", "The text itself"),
+])
+def test_layouts_around_an_article(page, text):
+    assert main_text(f"<html><body>{page}</body></html>") == text
