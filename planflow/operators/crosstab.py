@@ -19,7 +19,7 @@ from planflow.config import DEFAULT_CONFIG, TOTAL_LABEL, PlanConfig
 from planflow.functions.expressions import normalize_line
 from planflow.operators.dimensions import rank_of, small_side
 
-RANK_UNLISTED = 1_000_000
+RANK_UNLISTED = (1 << 31) - 1
 
 
 def report_base(

@@ -21,7 +21,7 @@ from planflow.operators import (
 from planflow.operators import reports as reports_ops
 from planflow.plans import refresh, report_book
 from planflow.plans.flow import PlanFlow
-from planflow.plans.query import run_query
+from planflow.plans.query import prepared_rows_of, run_query
 from planflow.sinks import current_table, plan_table
 from planflow.sinks.files import write_mapping_tsv, write_upload_grid
 from planflow.sinks.tables import output_table_path, run_table_path, write_plan_table
@@ -222,12 +222,7 @@ def plan_slice(spark: SparkSession, tables_dir: str, plan_id: str | None = None)
     """
     if plan_id is None:
         plan_id = largest_plan_id(spark, tables_dir)
-    t = PlanTables(spark, tables_dir)
-    rows, mapping = (
-        spark.sql("SELECT * FROM {table} WHERE plan_id = :plan_id", args={"plan_id": plan_id}, table=table)
-        for table in (t.plan_rows, t.plan_map_rows)
-    )
-    return prepare.prepare_plan(rows, mapping)
+    return prepared_rows_of(spark, tables_dir, plan_id)
 
 
 def _load(flow: PlanFlow) -> tuple[DataFrame, DataFrame]:

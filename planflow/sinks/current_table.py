@@ -1,12 +1,12 @@
 """The current-rows table: one row per plan sheet row, its latest export.
 
-Every batch of exported rows is first stored as received, in a folder of its own under ``exports``.  Then the current
-rows of the batch's plans are taken from all stored exports: the latest per ``(plan_id, sheet_row)``, ties to the larger
-``row_id``.  That choice depends neither on how rows are split into batches nor on their order.
+A batch of exported rows is merged with the current rows of its plans: the latest export per ``(plan_id, sheet_row)`` stays,
+ties go to the larger ``row_id``.  That choice depends neither on how rows are split into batches nor on their order, and
+merging a batch twice changes nothing.
 
-Both folders are split into ``BUCKETS`` by a hash of the plan id, and a merge reads and replaces only the buckets of its
-batch.  The current rows can always be made again from the exports, so a merge that was stopped at any point loses
-nothing: merging its batch again, under the same name, completes it.
+The table is split into buckets by a hash of the plan id, and a merge reads and replaces only the buckets of its batch.  Their
+new content is written beside the table first.  A merge that stops while it replaces buckets is completed from there by the
+next one, so no row of other plans is lost.
 """
 
 from __future__ import annotations
@@ -19,53 +19,58 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from planflow.operators.prepare import RAW_COLUMNS, latest_per_sheet_row
-from planflow.sinks.tables import path_exists
+from planflow.sinks.tables import child_folders, path_exists, remove_own_folder
 from planflow.sources.tables import PLAN_ROWS_SCHEMA
 
 BUCKETS = 64
-EXPORT_KEYS = ("plan_id", "sheet_row", "exported_at", "row_id")
-
-
-def _exports_folder(path: str) -> str:
-    return posixpath.join(path, "exports")
+BUCKET_SCHEMA = T.StructType([*PLAN_ROWS_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+REPLACED = "_REPLACED"  # names a folder in a finished merge, which needs no completing
 
 
 def _current_folder(path: str) -> str:
     return posixpath.join(path, "current")
 
 
-def _read(spark: SparkSession, folder: str, *partitions: T.StructField) -> DataFrame:
-    schema = T.StructType([*PLAN_ROWS_SCHEMA.fields, *partitions])
-    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
+def _merges_folder(path: str) -> str:
+    return posixpath.join(path, "merges")
+
+
+def _read(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(BUCKET_SCHEMA).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame(
+        [], BUCKET_SCHEMA)
 
 
-def read_exports(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame:
-    """All exports received for the plans of some buckets, with the name of their ``batch``."""
-    exports = _read(
-        spark, _exports_folder(path), T.StructField("batch", T.StringType()), T.StructField("bucket", T.IntegerType())
-    )
-    return exports.where(F.col("bucket").isin(buckets))
+def _replace_buckets(spark: SparkSession, merged: str, path: str) -> None:
+    """Put the buckets of a written merge in the place of the table's."""
+    _read(spark, merged).hint("rebalance", "bucket").sortWithinPartitions("bucket", "plan_id", "sheet_row").write.mode(
+        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(_current_folder(path))
+
 
+def _complete_stopped_merge(spark: SparkSession, path: str) -> None:
+    """Merges run one after the other, so at most one is written but not in place."""
+    for merged in child_folders(spark, _merges_folder(path)):
+        written = path_exists(spark, posixpath.join(merged, "_SUCCESS"))
+        if written and not path_exists(spark, posixpath.join(merged, REPLACED)):
+            _replace_buckets(spark, merged, path)
+            spark.createDataFrame([], "done int").write.parquet(posixpath.join(merged, REPLACED))
 
-def merge_into_current(batch: DataFrame, path: str, batch_name: str | None = None) -> None:
+
+def merge_into_current(batch: DataFrame, path: str, buckets: int = BUCKETS) -> None:
     """Merge a batch of plan_rows rows into the current-rows table at ``path``.
 
-    A batch that may be merged again after a stop needs the same ``batch_name`` each time.  Exports that other batches
-    have brought already are not stored again.
+    A table keeps the number of ``buckets`` of its first merge; large tables need more.
     """
     spark = batch.sparkSession
-    name = batch_name or uuid.uuid4().hex
-    rows = batch.select(*RAW_COLUMNS, F.pmod(F.xxhash64("plan_id"), F.lit(BUCKETS)).cast("int").alias("bucket"))
-    buckets = [row.bucket for row in rows.select("bucket").distinct().collect()]  # at most BUCKETS numbers
-    if not buckets:
+    _complete_stopped_merge(spark, path)
+    rows = batch.select(*RAW_COLUMNS, F.pmod(F.xxhash64("plan_id"), F.lit(buckets)).cast("int").alias("bucket"))
+    touched = [row.bucket for row in rows.select("bucket").distinct().collect()]  # at most as many numbers as buckets
+    if not touched:
         return
-    known = read_exports(spark, path, buckets).where(F.col("batch") != name).select(*EXPORT_KEYS)
-    rows.join(known, list(EXPORT_KEYS), "left_anti").hint("rebalance", "bucket").write.mode("overwrite").partitionBy(
-        "bucket").parquet(posixpath.join(_exports_folder(path), f"batch={name}"))
-    exports = read_exports(spark, path, buckets)
-    current = latest_per_sheet_row(exports.select("bucket", *RAW_COLUMNS))
-    current.hint("rebalance", "bucket").sortWithinPartitions("bucket", "plan_id", "sheet_row").write.mode(
-        "overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(_current_folder(path))
+    stored = _read(spark, _current_folder(path)).where(F.col("bucket").isin(touched))
+    merged = posixpath.join(_merges_folder(path), uuid.uuid4().hex)
+    latest_per_sheet_row(stored.unionByName(rows)).write.parquet(merged)
+    _replace_buckets(spark, merged, path)
+    remove_own_folder(spark, merged)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

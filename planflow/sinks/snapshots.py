@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planflow.sinks.tables import path_exists
+from planflow.sinks.tables import child_folders, path_exists
 
 FOLDER = re.compile(r"snapshot-(\d+)-\w+")
 
@@ -27,11 +27,7 @@ class Snapshots:
 
     def _complete(self) -> list[tuple[int, str]]:
         """Number and folder of every complete snapshot."""
-        if not path_exists(self.spark, self.path):
-            return []
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
-        found = [(FOLDER.fullmatch(f.getPath().getName()), posixpath.join(self.path, f.getPath().getName())) for f in files]
+        found = [(FOLDER.fullmatch(posixpath.basename(name)), name) for name in child_folders(self.spark, self.path)]
         return [
             (int(match[1]), name) for match, name in found
             if match and path_exists(self.spark, posixpath.join(name, self.names[-1], "_SUCCESS"))

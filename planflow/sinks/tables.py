@@ -105,6 +105,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in a folder; nothing if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return [posixpath.join(path, f.getPath().getName()) for f in files]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this process created (best effort)."""
     try:

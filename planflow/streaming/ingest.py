@@ -5,8 +5,8 @@ progress kept in a checkpoint).  Each micro-batch is merged into the
 current-rows table with :func:`merge_into_current`: re-sent rows are
 dropped, and per ``(plan_id, sheet_row)`` the greatest
 ``(exported_at, row_id)`` wins.  That rule does not depend on arrival order
-or batch split, so there is no lateness limit.  A batch keeps its number when
-it is replayed after a restart, which completes a merge that was stopped.
+or batch split, so there is no lateness limit.  A batch that is replayed after a
+restart changes nothing, or completes a merge that was stopped.
 No streaming state grows with the data: the table itself is the state.
 
 ``stream_wafer_totals`` keeps monthly wafer totals per plan on top of the
@@ -36,13 +36,13 @@ WAFER_TOTALS_SCHEMA = T.StructType(
 
 
 def plan_row_stream(
-    spark: SparkSession, folder: str, name_glob: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, name_glob: str = "*.parquet", batch_bytes: int = 1 << 32
 ) -> DataFrame:
-    """Plan-row Parquet files in ``folder`` (names matching ``name_glob``) as a stream."""
+    """Plan-row Parquet files in ``folder`` (names matching ``name_glob``) as a stream of batches of about ``batch_bytes``."""
     return (
         spark.readStream.schema(PLAN_ROWS_SCHEMA)
         .option("pathGlobFilter", name_glob)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(folder)
     )
 
@@ -64,7 +64,7 @@ def ingest_plan_rows(
     """Stream the plan-row files of ``folder`` into the current-rows table; return it."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, table, f"stream-{batch_id}")
+        merge_into_current(batch, table)
 
     run_to_end(plan_row_stream(spark, folder, name_glob), on_batch, checkpoint)
     return read_current(spark, table)
@@ -88,7 +88,7 @@ def stream_wafer_totals(
     """Keep per-plan monthly wafer totals current while plan rows stream in."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(batch, current_path, f"stream-{batch_id}")
+        merge_into_current(batch, current_path)
         plans = batch.select(F.col("plan_id").alias("_b_plan")).distinct()
         current = read_current(spark, current_path)
         touched = current.join(plans, current["plan_id"] == plans["_b_plan"], "left_semi")

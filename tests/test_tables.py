@@ -10,7 +10,8 @@ from helpers import assert_same_rows, data_dir, spark_rows
 from planflow.config import PLANNING_MEASURES
 from planflow.operators.prepare import RAW_COLUMNS, current_rows, prepare_plan
 from planflow.plans import jobs
-from planflow.sinks.current_table import merge_into_current, read_current, read_exports
+from planflow.sinks import current_table
+from planflow.sinks.current_table import merge_into_current, read_current
 from planflow.sinks.plan_table import load_plan_table
 from planflow.sources.tables import PlanTables
 
@@ -40,17 +41,22 @@ def test_merge_is_independent_of_batches(spark, order):
     _same(read_current(spark, path), expected, "replayed")
 
 
-def test_a_merge_stopped_half_way_is_completed_by_its_replay(spark, tmp_path):
+@pytest.mark.parametrize("following", ["row_id % 2 = 1", "row_id = -1"])
+def test_a_merge_stopped_half_way_is_completed_by_its_replay_or_the_next(spark, tmp_path, monkeypatch, following):
     rows = PlanTables(spark, data_dir("sf0.001")).plan_rows
     path = str(tmp_path / "plan_current")
-    merge_into_current(rows.where("row_id % 2 = 0"), path, "a")
-    merge_into_current(rows.where("row_id % 2 = 1"), path, "b")
-    stored = next((tmp_path / "plan_current" / "current").glob("bucket=*"))
-    stored.rename(tmp_path / "lost")  # as if stopped between removing the old rows and storing the new ones
-    merge_into_current(rows.where("row_id % 2 = 1"), path, "b")
-    _same(read_current(spark, path), current_rows(rows), "completed")
-    plan = read_exports(spark, path, [1, 2])._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [bucket" in plan
+    merge_into_current(rows.where("row_id % 2 = 0"), path)
+
+    def stopped(*_):  # between removing the old rows and storing the new ones
+        next((tmp_path / "plan_current" / "current").glob("bucket=*")).rename(tmp_path / "lost")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(current_table, "_replace_buckets", stopped)
+        merge_into_current(rows.where("row_id % 2 = 1"), path)
+    for _ in range(2):
+        merge_into_current(rows.where(following), path)
+        _same(read_current(spark, path), current_rows(rows), "completed")
 
 
 def test_plan_table_replaces_only_loaded_plans(spark):
