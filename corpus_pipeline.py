@@ -46,7 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in training order, those of small sources up to twice."""
     uses = mix_sources(docs, Mix(repetition=2.0), id_col=KEY).select(KEY, "block", "place")
-    return docs.join(uses, KEY).repartition("block").sortWithinPartitions("block", "place").select(docs.columns)
+    whole = docs.select(KEY, F.struct(*docs.columns).alias("document"))  # its columns may be called like those of the uses
+    return whole.join(uses, KEY).repartition("block").sortWithinPartitions("block", "place").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
