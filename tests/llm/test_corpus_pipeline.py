@@ -19,7 +19,9 @@ def test_stages_decide_by_row_where_ids_are_missing_or_repeated(spark, tmp_path)
     rows += [(None, good[60]), (None, noise[60]), (None, good[61]), (None, good[61])]
     rows += [(500, good[62])] * 3 + [(501, good[63]), (501, noise[61]), (502, good[64]), (502, good[0])]
     rows += [(503, good[65]), (503, good[66]), (None, good[66].replace(" ", "  "))]  # near copies: only the spaces differ
-    spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string").repartition(4).write.parquet(
+    spark.createDataFrame(
+        [(i, t, "web", "b", "p", 1.5) for i, t in rows],
+        "doc_id long, text string, source string, block string, place string, score double").repartition(4).write.parquet(
         f"{tmp_path}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
 
