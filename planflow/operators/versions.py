@@ -127,6 +127,15 @@ record AS (
     FROM loaded WHERE status = 'final') WHERE rn = 1
 )"""
 
+_PAIRS_CTE_SQL = """
+pairs AS (
+  SELECT plan_id, prev_plan_id FROM (
+    SELECT plan_id, lag(plan_id) OVER (PARTITION BY scenario, start_month ORDER BY version, submitted_at, plan_id) AS prev_plan_id
+    FROM loaded WHERE status IS NULL OR status <> 'void') WHERE prev_plan_id IS NOT NULL
+)"""
+
+VERSION_PAIRS_CTE_SQL = LOADED_PLANS_CTE_SQL + "," + _PAIRS_CTE_SQL
+
 LATEST_FINAL_PLANS_SQL = "WITH " + LOADED_PLANS_CTE_SQL + "\nSELECT * FROM record"
 
 
@@ -144,12 +153,8 @@ SELECT r.scenario, r.start_month, n.fam1, n.yearmonth,
 FROM net_rcpt n JOIN record r ON r.plan_id = n.plan_id
 GROUP BY r.scenario, r.start_month, n.fam1, n.yearmonth""")
 
-PLAN_VERSION_DELTA_SQL = _with_versions("""
-SELECT * FROM (WITH pairs AS (
-  SELECT plan_id, prev_plan_id FROM (
-    SELECT plan_id, lag(plan_id) OVER (PARTITION BY scenario, start_month ORDER BY version, submitted_at, plan_id) AS prev_plan_id
-    FROM loaded WHERE status IS NULL OR status <> 'void') WHERE prev_plan_id IS NOT NULL
-),
+PLAN_VERSION_DELTA_SQL = _with_versions(f"""
+SELECT * FROM (WITH {_PAIRS_CTE_SQL},
 rcpt AS (
   SELECT plan_id, product, yearmonth, sum(receipt_eq) AS receipt FROM net_rcpt WHERE product IS NOT NULL
   GROUP BY plan_id, product, yearmonth

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.functions import expressions as X
 from planflow.operators import (
-    allocation, audits, dimensions, history, horizon, mapping_files, prepare, stats, transit, upload, versions,
+    allocation, audits, bridge, dimensions, history, horizon, mapping_files, prepare, stats, transit, upload, versions,
 )
 from planflow.operators import reports as reports_ops
 from planflow.plans import refresh, report_book
@@ -482,6 +482,19 @@ def plan_version_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(flow, versions.plan_version_delta(flow.write_net_receipt(), pairs), "plan_version_delta")
 
 
+def receipt_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed net receipt from the previous plan version: product range, wafers, lead times or yield."""
+    t = PlanTables(spark, tables_dir)
+    pairs = versions.version_pairs(t.plan_registry, t.plan_rows)
+    plans = pairs.select("plan_id").union(pairs.select("prev_plan_id")).distinct()
+    flow = _flow(spark, tables_dir, plans=plans)
+    pairs, *inputs = (  # each is read by several calculations
+        flow.cut(df, name) for df, name in (
+            (pairs, "version_pairs"), (flow.net_output, "net_output"), (flow.lag_allocation, "lag_allocation"),
+            (flow.yield_by_month, "yields"), (bridge.calculable(flow.prepared), "calculable")))
+    return _stored(flow, bridge.receipt_bridge(*inputs, pairs, flow.config), "receipt_bridge")
+
+
 # -- approximate statistics ----------------------------------------------------
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 def reference_sql() -> dict:
     from planflow.operators import (
-        allocation, audits, dimensions, history, horizon, prepare, receipt, reports, transit, upload, versions,
+        allocation, audits, bridge, dimensions, history, horizon, prepare, receipt, reports, transit, upload, versions,
     )
     from planflow.plans import jobs, report_book
     from planflow.streaming import ingest
@@ -66,6 +66,7 @@ def reference_sql() -> dict:
         "forecast_drift": versions.FORECAST_DRIFT_SQL,
         "plan_intake_check": prepare.INTAKE_CHECK_SQL,
         "plan_version_delta": versions.PLAN_VERSION_DELTA_SQL,
+        "receipt_bridge": bridge.RECEIPT_BRIDGE_SQL,
         "normalize_line": jobs.NORMALIZE_LINE_SQL,
         "safe_label": jobs.SAFE_LABEL_SQL,
         "receipt_by_site": reports.RECEIPT_BY_SITE_SQL,
