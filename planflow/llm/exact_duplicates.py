@@ -1,8 +1,9 @@
 """Exact duplicates by merging runs of text digests in a tree.
 
-Each input partition is a run of (digest, kept id, count).  Runs are merged ``FAN_IN`` at a time, level by level, until
-one is left; at every level equal digests collapse into one entry that keeps the winning id and the count, so a text
-with many copies costs one entry per run, not one per copy.
+Each input partition is a run of (digest, kept id, count), sorted by digest.  Runs are merged ``FAN_IN`` at a time, round by
+round, until one is left.  Merging reads sorted entries one after the other: neighbours whose digest and length agree become
+one entry that keeps the winning id and the count.  A text with many copies thus costs one entry per run, not one per copy,
+and a run of any size needs only the memory of a sort that can spill.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from planflow.llm.cuts import Cuts
 
 FAN_IN = 16
-LEVELS = 3
+ROUNDS = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -29,14 +30,15 @@ def merge_runs(digests: DataFrame, keep: str = "smallest") -> DataFrame:
     """
     winner = {"smallest": F.min, "largest": F.max}[keep]
     runs = digests.select(
-        "digest", "n_bytes", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        (F.spark_partition_id() % FAN_IN ** (LEVELS - 1)).alias("run"),
+        "digest", "n_bytes", F.lit(1).cast("long").alias("group_size"),
+        F.when(F.col("id").isNotNull(), F.struct("id")).alias("kept"),  # Spark merges structs by sorting, not by hashing
+        (F.spark_partition_id() % FAN_IN ** ROUNDS).alias("run"),
     )
-    for _ in range(LEVELS):
+    for _ in range(ROUNDS):
         runs = runs.groupBy((F.col("run") / FAN_IN).cast("int").alias("run"), "digest", "n_bytes").agg(
-            winner("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
+            winner("kept").alias("kept"), F.sum("group_size").alias("group_size")
         )
-    return runs.drop("run")
+    return runs.select("digest", "n_bytes", F.col("kept.id").alias("keep_id"), "group_size")
 
 
 def exact_duplicates(

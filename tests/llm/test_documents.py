@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from planflow.llm.archive_fixity import archive_records, audit_replicas
-from planflow.llm.exact_duplicates import exact_duplicates
+from planflow.llm.exact_duplicates import ROUNDS, exact_duplicates, merge_runs
 from planflow.llm.mixing import Mix, mix_sources
 from planflow.llm.near_duplicates import fingerprint_links, near_duplicate_groups
 from planflow.llm.packing import default_ranks_file, pack_documents, place
@@ -108,6 +108,17 @@ def test_exact_duplicates_equal_brute_force(docs, texts, keep, best):
     assert {tuple(r) for r in exact_duplicates(docs, keep).collect()} == expected
 
 
+def test_digest_runs_are_merged_by_sorting_in_every_round(spark):
+    ids = [5, None, 3, None, None, 9]
+    rows = [(i, b"same" if n < 4 else b"%d" % n, 4) for n, i in enumerate(ids)]
+    digests = spark.createDataFrame(rows, "id long, digest binary, n_bytes int").repartition(4)
+    merged = merge_runs(digests, "smallest")
+    assert {(bytes(r.digest), r.keep_id, r.group_size) for r in merged.collect()} == {
+        (b"same", 3, 4), (b"4", None, 1), (b"5", 9, 1)}
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortAggregate") == 2 * ROUNDS and "HashAggregate" not in plan  # within a run, then between runs
+
+
 def test_packing_keeps_every_token_once(docs, texts):
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
