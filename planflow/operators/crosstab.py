@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from planflow.config import DEFAULT_CONFIG, TOTAL_LABEL, PlanConfig
 from planflow.functions.expressions import normalize_line
@@ -79,6 +80,20 @@ def sum_columns(names) -> list:
     return [F.sum(c).alias(c) for c in names]
 
 
+def with_subtotals(detail: DataFrame, keys, summed_over, values) -> DataFrame:
+    """The rows of ``detail``, one for each combination of ``keys``, with their subtotals, from one aggregation.
+
+    ``summed_over`` has the keys left out of each kind of subtotal.  There, text keys read ``TOTAL``, other keys are null,
+    and ``_by_<key>`` is 0 in place of 1.
+    """
+    left_out = [k for k in keys if any(k in names for names in summed_over)]
+    sets = [[F.col(k) for k in keys if k not in names] for names in ([], *summed_over)]
+    rows = detail.groupingSets(sets, *keys).agg(
+        *sum_columns(values), *[(1 - F.grouping(k)).alias(f"_by_{k}") for k in left_out])
+    texts = [k for k in left_out if isinstance(detail.schema[k].dataType, StringType)]
+    return rows.withColumns({k: F.when(F.col(f"_by_{k}") == 0, total_label()).otherwise(F.col(k)) for k in texts})
+
+
 def add_columns(names) -> Column:
     total = None
     for c in names:

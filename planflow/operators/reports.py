@@ -7,8 +7,8 @@
 * the yearly summary by family and coarse process group;
 * package receipt by quarter (``pkg_*``) and the second-year monthly PSI.
 
-Each report is one aggregation of the report base (plus a second, small one
-for subtotals) followed by a per-plan numbering window.
+Each report is one aggregation of the report base, a second, small one that
+adds all subtotals to its rows, and a per-plan numbering window.
 """
 
 from __future__ import annotations
@@ -51,18 +51,13 @@ def line_process_crosstab(
     months = config.plan_months
     month_cols = [f"m{m}" for m in months]
     rows = _ranked_line_rows(base)
-    detail = rows.groupBy("plan_id", "fam1", "line_label", "line_rank", "proc_group", "pg_rank").agg(
+    keys = ("plan_id", "fam1", "line_label", "line_rank", "proc_group", "pg_rank")
+    detail = rows.groupBy(*keys).agg(
         *ct.month_sums(value, months), F.sum(value).alias("_total")
     )
     detail = _drop_zero_rows(detail)
-    subtotal = (
-        detail.groupBy("plan_id", "fam1", "line_label", "line_rank")
-        .agg(*ct.sum_columns(month_cols))
-        .withColumn("proc_group", ct.total_label())
-        .withColumn("pg_rank", F.lit(None).cast("int"))
-    )
-    both = detail.withColumn("_is_detail", F.lit(1)).unionByName(subtotal.withColumn("_is_detail", F.lit(0)))
-    numbered = ct.number_rows(both, ["fam1", "line_rank", "_is_detail", "pg_rank"])
+    both = ct.with_subtotals(detail, keys, [("proc_group", "pg_rank")], month_cols)
+    numbered = ct.number_rows(both, ["fam1", "line_rank", "_by_proc_group", "pg_rank"])
     cols = ["plan_id", "sort_no", "fam1", "line_label", "proc_group", *month_cols]
     if with_year_totals:
         numbered = ct.year_totals(numbered, config)
@@ -111,18 +106,11 @@ def pivot_hbm(base: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame
 def crosstab_margins(base: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Row totals of the wafer crosstab and the plan's grand total."""
     rows = _ranked_line_rows(base).filter(F.col("yearmonth").isin(*config.plan_months))
-    detail = rows.groupBy("plan_id", "fam1", "line_label", "proc_group").agg(F.sum("wf_ttl").alias("total"))
-    grand = detail.groupBy("plan_id").agg(F.sum("total").alias("total")).select(
-        "plan_id",
-        F.lit(None).cast("string").alias("fam1"),
-        F.lit(None).cast("string").alias("line_label"),
-        F.lit(None).cast("string").alias("proc_group"),
-        F.lit(True).alias("is_grand"),
-        "total",
+    keys = ("fam1", "line_label", "proc_group")
+    totals = rows.groupingSets([["plan_id", *keys], ["plan_id"]], "plan_id", *keys).agg(
+        (F.grouping("fam1") == 1).alias("is_grand"), F.sum("wf_ttl").alias("total")
     )
-    return detail.select(
-        "plan_id", "fam1", "line_label", "proc_group", F.lit(False).alias("is_grand"), "total"
-    ).unionByName(grand)
+    return totals.select("plan_id", *keys, "is_grand", "total")
 
 
 # -- yearly summary ------------------------------------------------------------
@@ -142,14 +130,9 @@ def summary_by_year(base: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> Dat
                 s = s / F.lit(scale)
             aggs.append(s.alias(f"{name}_{y}"))
             value_cols.append(f"{name}_{y}")
-    detail = rows.groupBy("plan_id", "fam1", "proc_group2", "pg2_rank").agg(*aggs)
-    subtotal = (
-        detail.groupBy("plan_id", "fam1").agg(*ct.sum_columns(value_cols))
-        .withColumn("proc_group2", ct.total_label())
-        .withColumn("pg2_rank", F.lit(None).cast("int"))
-    )
-    both = detail.withColumn("_is_detail", F.lit(1)).unionByName(subtotal.withColumn("_is_detail", F.lit(0)))
-    numbered = ct.number_rows(both, ["_is_detail", "fam1", "pg2_rank"])
+    keys = ("plan_id", "fam1", "proc_group2", "pg2_rank")
+    both = ct.with_subtotals(rows.groupBy(*keys).agg(*aggs), keys, [("proc_group2", "pg2_rank")], value_cols)
+    numbered = ct.number_rows(both, ["_by_proc_group2", "fam1", "pg2_rank"])
     return numbered.select("plan_id", "sort_no", "fam1", "proc_group2", *value_cols)
 
 
@@ -164,18 +147,12 @@ def pkg_quarter_blocks(base: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
         contains_code(F.col("product"), STACKED_MEMORY_CODE), F.array(F.lit("DRAM"), F.lit("HBM"))
     ).otherwise(F.array(F.lit("DRAM")))
     rows = rows.withColumn("block", F.explode(blocks))
-    detail = rows.groupBy("plan_id", "block", "fam1", "proc_group2", "pg2_rank").agg(
-        *ct.quarter_sums("pkg_eq", config)
-    )
-    subtotal = (
-        detail.groupBy("plan_id", "block", "fam1").agg(*ct.sum_columns(q))
-        .withColumn("proc_group2", ct.total_label())
-        .withColumn("pg2_rank", F.lit(None).cast("int"))
-    )
-    both = detail.withColumn("_is_detail", F.lit(1)).unionByName(subtotal.withColumn("_is_detail", F.lit(0)))
+    keys = ("plan_id", "block", "fam1", "proc_group2", "pg2_rank")
+    detail = rows.groupBy(*keys).agg(*ct.quarter_sums("pkg_eq", config))
+    both = ct.with_subtotals(detail, keys, [("proc_group2", "pg2_rank")], q)
     block_order = F.when(F.col("block") == "DRAM", 0).otherwise(1)
     numbered = ct.quarter_year_totals(
-        ct.number_rows(both.withColumn("_block_order", block_order), ["_block_order", "_is_detail", "pg2_rank"]),
+        ct.number_rows(both.withColumn("_block_order", block_order), ["_block_order", "_by_proc_group2", "pg2_rank"]),
         config,
     )
     return numbered.select(
@@ -199,15 +176,11 @@ def pkg_userfam(
         & F.col("user_fam1").isNotNull() & (F.col("user_fam1") != STACKED_MEMORY_CODE)
         & F.col("user_fam2").isNotNull()
     )
-    detail = rows.groupBy("plan_id", "fam1", "user_fam1", "user_fam2").agg(*ct.quarter_sums("pkg_eq", config))
-    subtotal = (
-        detail.groupBy("plan_id", "fam1", "user_fam1").agg(*ct.sum_columns(q))
-        .withColumn("user_fam2", ct.total_label())
-    )
-    both = detail.withColumn("_is_detail", F.lit(1)).unionByName(subtotal.withColumn("_is_detail", F.lit(0)))
+    keys = ("plan_id", "fam1", "user_fam1", "user_fam2")
+    both = ct.with_subtotals(rows.groupBy(*keys).agg(*ct.quarter_sums("pkg_eq", config)), keys, [("user_fam2",)], q)
     both = ct.listed_rank(display_orders, "user_fam1", "user_fam1", "uf1_rank", both)
     numbered = ct.number_rows(
-        both, ["fam1", "uf1_rank", "user_fam1", "_is_detail", F.col("user_fam2").desc()]
+        both, ["fam1", "uf1_rank", "user_fam1", "_by_user_fam2", F.col("user_fam2").desc()]
     )
     numbered = ct.quarter_year_totals(numbered, config)
     return numbered.select(
@@ -248,26 +221,12 @@ def pkg_flash_rollup(
 ) -> DataFrame:
     """Flash package receipt by quarter with process and family subtotals."""
     q = ct.quarter_names(config)
-    detail = _flash_rows(base).groupBy("plan_id", "fam1", "proc_group2", "pg2_rank", "version").agg(
-        *ct.quarter_sums("pkg_eq", config)
-    )
-    by_process = (
-        detail.groupBy("plan_id", "fam1", "proc_group2", "pg2_rank").agg(*ct.sum_columns(q))
-        .withColumn("version", ct.total_label())
-    )
-    by_family = (
-        detail.groupBy("plan_id", "fam1").agg(*ct.sum_columns(q))
-        .withColumn("proc_group2", ct.total_label())
-        .withColumn("pg2_rank", F.lit(None).cast("int"))
-        .withColumn("version", ct.total_label())
-    )
-    rows = (
-        detail.withColumn("_pg_total", F.lit(1)).withColumn("_v_total", F.lit(1))
-        .unionByName(by_process.withColumn("_pg_total", F.lit(1)).withColumn("_v_total", F.lit(0)))
-        .unionByName(by_family.withColumn("_pg_total", F.lit(0)).withColumn("_v_total", F.lit(0)))
-    )
+    keys = ("plan_id", "fam1", "proc_group2", "pg2_rank", "version")
+    rows = ct.with_subtotals(
+        _flash_rows(base).groupBy(*keys).agg(*ct.quarter_sums("pkg_eq", config)), keys,
+        [("version",), ("proc_group2", "pg2_rank", "version")], q)
     rows = ct.listed_rank(display_orders, "version", "version", "v_rank", rows)
-    numbered = ct.number_rows(rows, ["fam1", "_pg_total", "pg2_rank", "_v_total", "v_rank", "version"])
+    numbered = ct.number_rows(rows, ["fam1", "_by_proc_group2", "pg2_rank", "_by_version", "v_rank", "version"])
     numbered = ct.quarter_year_totals(numbered, config)
     return numbered.select(
         "plan_id", "sort_no", "fam1", "proc_group2", "version", *q, *[f"y{y}" for y in config.plan_years]

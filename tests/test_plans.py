@@ -3,7 +3,9 @@ lookups are broadcast, month pivots use explicit column lists."""
 
 import re
 
+import pytest
 from helpers import data_dir
+
 from planflow.plans.flow import PlanFlow
 
 
@@ -26,9 +28,23 @@ def test_lead_time_lookup_is_broadcast(spark):
     assert "EqualTo(measure,C_TOT)" in text
 
 
-def test_reports_pivot_without_discovery_job(spark):
+@pytest.fixture(scope="module")
+def flow_with_receipts(spark):
     flow = PlanFlow(spark, data_dir("sf0.001"))
     flow.write_net_receipt()
-    text = _plan(flow.report("pivot_line_process"))
+    yield flow
+    flow.release()
+
+
+def test_reports_pivot_without_discovery_job(flow_with_receipts):
+    text = _plan(flow_with_receipts.report("pivot_line_process"))
     assert "PivotFirst" not in text
     assert "CartesianProduct" not in text
+
+
+@pytest.mark.parametrize("name", [
+    "pivot_line_process", "crosstab_margins", "summary_by_year", "pkg_quarter_blocks", "pkg_userfam", "pkg_flash_rollup"])
+def test_subtotals_read_the_receipts_once(flow_with_receipts, name):
+    text = flow_with_receipts.report(name)._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"FileScan parquet [^\n]*net_receipt", text)) == 1
+    assert "Union" not in text and text.count("Expand ") == 1

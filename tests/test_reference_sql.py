@@ -10,7 +10,7 @@ SQL = reference_sql()
 CORE = (
     "prepare_plan", "unpivot_horizon", "lag_allocation", "net_receipt_core", "net_receipt", "pivot_line_process",
     "plan_key_duplicates", "unmapped_products", "upload_body", "plan_intake_check", "forecast_drift", "conform_types", "master_conflicts",
-    "receipt_bridge",
+    "receipt_bridge", "crosstab_margins", "pkg_flash_rollup",
 )
 MANY_PLANS = ("latest_final_plans", "plan_version_delta", "forecast_drift", "receipt_bridge")
 
