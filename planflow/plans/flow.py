@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from planflow.config import DEFAULT_CONFIG, PlanConfig
 from planflow.operators import allocation, crosstab, dimensions, horizon, prepare, receipt, reports
@@ -44,6 +45,7 @@ class PlanFlow:
         self.dedupe_mapping = dedupe_mapping
         self.plans = plans
         self._cuts: list = []
+        self._observed = Observation()
         self.tables = PlanTables(spark, tables_dir)
         self._given_rows = plan_rows
         if prepared is not None:
@@ -67,7 +69,16 @@ class PlanFlow:
         one measure stand together in every file, so that a filter on measures skips the others.
         """
         rows = prepare.sorted_out(self.plan_rows, self.tables.plan_map_rows, self.config, self.dedupe_mapping)
-        return self.cut(rows.sortWithinPartitions("storable", "measure"), "prepared", "storable")
+        counted = rows.observe(
+            self._observed, F.count_if("storable").alias("stored"), F.count_if(~F.col("storable")).alias("set_aside"),
+            *[F.count_if(F.col(key).isNull()).alias(f"without_{key}") for key in ("product_adj", "line", "design_rule")])
+        return self.cut(counted.sortWithinPartitions("storable", "measure"), "prepared", "storable")
+
+    @property
+    def load_counts(self) -> dict[str, int]:
+        """Prepared rows stored, set aside, and without a key of the calculation, counted while they were written."""
+        self.sorted_out  # written on first use
+        return self._observed.get
 
     @cached_property
     def prepared(self) -> DataFrame:

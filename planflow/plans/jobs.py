@@ -8,6 +8,7 @@ later steps.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from planflow.sinks.tables import output_table_path, run_table_path, write_plan_
 from planflow.sources.tables import PlanTables
 from planflow.streaming import ingest
 
+log = logging.getLogger(__name__)
+
 
 def _flow(spark: SparkSession, tables_dir: str, config: PlanConfig = DEFAULT_CONFIG, **options) -> PlanFlow:
     return PlanFlow(spark, tables_dir, config, **options)
@@ -229,6 +232,7 @@ def _load(flow: PlanFlow) -> tuple[DataFrame, DataFrame]:
     """Store the plans' rows: the plan table and the quarantine table, as read back."""
     spark, tables_dir, suffix = flow.spark, flow.tables_dir, flow.table_suffix
     bad = plan_table.write_quarantine(flow.quarantined, plan_table.quarantine_table_path(spark, tables_dir, suffix))
+    log.info("prepared rows of this load: %s", flow.load_counts)
     table = plan_table.plan_table_path(spark, tables_dir, suffix)
     return plan_table.load_plan_table(flow.prepared, table, flow.plan_rows.select("plan_id").distinct()), bad
 

@@ -8,6 +8,7 @@ from helpers import assert_same_rows, data_dir, spark_rows
 
 from planflow.operators.horizon import horizon_calendar
 from planflow.plans import jobs
+from planflow.plans.flow import PlanFlow
 from planflow.sources.tables import SCHEMAS, read_table
 
 
@@ -102,3 +103,17 @@ def test_longer_lead_times_move_receipts_later(spark):
     late = jobs.lead_time_what_if(spark, data_dir("sf0.001"), days=31).collect()
     assert {r[:3] for r in late} == {r[:3] for r in same}
     assert 0 < sum(r.receipt_eq_late for r in late) < sum(r.receipt_eq for r in late)
+
+
+def test_a_load_counts_its_rows_while_writing(spark):
+    flow = PlanFlow(spark, data_dir("odd"))
+    counts = flow.load_counts
+    rows = flow.sorted_out
+    assert counts == {
+        "stored": rows.where("storable").count(), "set_aside": rows.where("not storable").count(),
+        **{f"without_{key}": rows.where(f"{key} is null").count() for key in ("product_adj", "line", "design_rule")}}
+    assert counts["stored"] > 0 and counts["without_product_adj"] > 0
+    flow.release()
+    nothing = PlanFlow(spark, data_dir("odd"), plan_rows=read_table(spark, data_dir("odd"), "plan_rows").where("false"))
+    assert not any(nothing.load_counts.values())
+    nothing.release()
