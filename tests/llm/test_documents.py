@@ -13,6 +13,8 @@ import pytest
 from planflow.llm.archive_fixity import archive_records, audit_replicas
 from planflow.llm.exact_duplicates import ROUNDS, exact_duplicates, merge_runs
 from planflow.llm.mixing import Mix, mix_sources
+from planflow.llm.components import _linked_to_least, connected_components
+from planflow.llm.cuts import Cuts
 from planflow.llm.near_duplicates import fingerprint_links, near_duplicate_groups
 from planflow.llm.packing import default_ranks_file, pack_documents, place
 from planflow.llm.quality import score_quality, train_quality
@@ -327,3 +329,16 @@ def test_insults_anywhere_in_a_long_token_are_seen():
 ])
 def test_empty_tables_give_empty_results(empty, operator):
     assert operator(empty).collect() == []
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_components_of_long_chains_broadcast_nothing(spark, parts):
+    """Every node of a chain gets its least node, whether one task holds the chain or several do."""
+    links = [(c * 1000 + i, c * 1000 + i + 1) for c in range(3) for i in range(60)] + [(5000, 5000)]
+    random.Random(1).shuffle(links)
+    edges = spark.createDataFrame(links, "u long, v long").repartition(parts)
+    found = connected_components(edges, Cuts(spark, "test-chains"))
+    assert {(r.node, r.root) for r in found.collect()} == {(c * 1000 + i, c * 1000) for c in range(3) for i in range(61)}
+    linked = _linked_to_least(edges)
+    linked.collect()
+    assert "Broadcast" not in linked._jdf.queryExecution().executedPlan().toString()
