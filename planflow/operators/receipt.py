@@ -1,7 +1,7 @@
 """Net receipt, net production and package receipt per plan and month.
 
-The calculation reads the long (unpivoted) plan three ways -- quantity
-measures, lead times and yields -- and combines them:
+The calculation reads the plan three ways -- quantity measures, lead times
+and yields -- and combines them:
 
 * X: monthly wafer-out, package-in and transfer totals with master data;
 * A: the same groups' net wafers (out minus transfers);
@@ -10,18 +10,23 @@ measures, lead times and yields -- and combines them:
 * Y: net receipt in the arrival month, from A x B x C.
 
 X and A share one aggregation (same groups), so the quantity rows are
-aggregated once.  Master data is broadcast after a bounded size check; the
-remaining joins are on compact aggregated tables keyed by plan, product,
-line and month.  Aggregations combine map-side before the shuffle, so a
-product that holds a large part of the rows does not overload one task.
+aggregated once.  Master data is broadcast after a bounded size check.
+Aggregations combine map-side before the shuffle, so a product that holds a
+large part of the rows does not overload one task.
+
+``net_receipt`` keeps the months of a product and line together in arrays
+until the end: what is shuffled, sorted and joined is then one row per
+product and line, not one per month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from planflow.config import CUMULATIVE_YIELD, DEFAULT_CONFIG, ENGINEERING_CODE, PlanConfig
+from planflow.config import (
+    CUMULATIVE_YIELD, DEFAULT_CONFIG, ENGINEERING_CODE, LEAD_DAYS, MONTH_COLUMNS, PACKAGE_IN, WAFER_OUT, WAFER_TRANSFER, PlanConfig,
+)
 from planflow.functions.expressions import round_half_up
 from planflow.operators.dimensions import small_side
 from planflow.operators.horizon import measure_columns
@@ -93,9 +98,13 @@ def receipt_items(net_out: DataFrame, allocation: DataFrame, yields: DataFrame)
         & (ab["line"] == c["_c_line"]) & (ab["yearmonth"] == c["_c_month"]),
         "inner",
     ).filter(F.col("arrival").isNotNull())
-    product = F.col("wf_net") * F.col("avail_share") * F.col("netdie") * F.col("tg") * F.col("eq")
-    term = F.coalesce(round_half_up(product, 8) / F.lit(1e6), F.lit(0.0))
-    return abc.withColumn("term", term)
+    return abc.withColumn("term", _term(F.col("wf_net"), F.col("tg")))
+
+
+def _term(wf_net: Column, tg: Column) -> Column:
+    """What the net wafers of one month add to the receipt (million units) of one arrival month."""
+    units = wf_net * F.col("avail_share") * F.col("netdie") * tg * F.col("eq")
+    return F.coalesce(round_half_up(units, 8) / F.lit(1e6), F.lit(0.0))
 
 
 def net_receipt_core(
@@ -109,14 +118,64 @@ def net_receipt_core(
     )
 
 
-NET_RECEIPT_COLUMNS = (
-    "plan_id", "fam1", "fam5", "line", "design_rule", "product", "version", "dr", "netdie", "eq",
-    "year", "yearmonth", "tg", "wf_ttl", "pkg_eq", "receipt_eq", "wf_p_e", "production_eq", "tat_be",
-)
+# -- the whole calculation, with the months of a row in arrays ---------------
+
+#: The measures that the calculation reads.
+RECEIPT_MEASURES = (WAFER_OUT, PACKAGE_IN, WAFER_TRANSFER, LEAD_DAYS, CUMULATIVE_YIELD)
+PRODUCT_LINE = ["plan_id", "product", "line"]
+
+
+def quantity_series(prepared: DataFrame, info: DataFrame) -> DataFrame:
+    """The sums of :func:`quantity_totals`, one row per plan, product, line and design rule, with an array over the horizon each."""
+
+    def per_month(value) -> Column:
+        return F.array(*[F.sum(value(F.col(c))) for c in MONTH_COLUMNS])
+
+    def of(code: str):
+        return lambda cell: F.when(F.col("measure") == code, cell).otherwise(F.lit(0.0))
+
+    rows = prepared.filter(F.col("measure").isin(WAFER_OUT, PACKAGE_IN, WAFER_TRANSFER))
+    sums = rows.groupBy("plan_id", "product_adj", "line", "design_rule").agg(
+        per_month(of(WAFER_OUT)).alias("wf_ttl"), per_month(of(PACKAGE_IN)).alias("pkg_out"),
+        per_month(of(WAFER_TRANSFER)).alias("wf_p_e"),
+        per_month(lambda cell: of(WAFER_OUT)(cell) - of(WAFER_TRANSFER)(cell)).alias("wf_net"),
+    )
+    return _with_master(sums, info).withColumnRenamed("product_adj", "product")
+
+
+def yield_series(prepared: DataFrame) -> DataFrame:
+    """The yields of :func:`yield_by_month`, one row per yield sheet row with an array over the horizon."""
+    return prepared.filter(F.col("measure") == CUMULATIVE_YIELD).select(
+        "plan_id", F.col("product_adj").alias("product"), "line", F.array(*MONTH_COLUMNS).alias("tg"))
+
+
+def received_by_month(
+    series: DataFrame, allocation: DataFrame, yields: DataFrame, months: DataFrame, config: PlanConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The receipts of :func:`net_receipt_core` in ``months``, as one list per plan, product and line.
+
+    A list holds one entry per design rule and arrival month.
+    """
+    shares = allocation.join(
+        F.broadcast(months.select("yearmonth", F.col("ord").alias("_made"))), "yearmonth"
+    ).drop("yearmonth").join(F.broadcast(_plan_months(months, config).select(F.col("yearmonth").alias("arrival"), "ord")), "arrival")
+    made = series.filter(~F.col("product").startswith(ENGINEERING_CODE)).select(
+        *PRODUCT_LINE, "design_rule", "wf_net", "netdie", "eq")
+    items = made.join(yields, PRODUCT_LINE).join(
+        shares.select(*PRODUCT_LINE, "_made", "ord", "avail_share", "tat_be"), PRODUCT_LINE)
+    at = F.col("_made") + 3
+    core = items.groupBy(*PRODUCT_LINE, "design_rule", "ord").agg(
+        round_half_up(F.sum(_term(F.get("wf_net", at), F.get("tg", at))), 5).alias("receipt_meq"),
+        F.max("tat_be").alias("tat_be"))
+    return core.groupBy(*PRODUCT_LINE).agg(F.collect_list(F.struct("ord", "receipt_meq", "tat_be")).alias("received"))
+
+
+def _plan_months(months: DataFrame, config: PlanConfig) -> DataFrame:
+    return months.filter(~F.col("yearmonth").startswith(config.prior_year))
 
 
 def net_receipt(
-    totals: DataFrame, core: DataFrame, yields: DataFrame, config: PlanConfig = DEFAULT_CONFIG
+    series: DataFrame, allocation: DataFrame, yields: DataFrame, months: DataFrame, config: PlanConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Per plan, product, line, design rule and plan month: wafers and receipts.
 
@@ -124,44 +183,31 @@ def net_receipt(
     and Z (yield) on plan, product, line and month only, so rows repeat when
     matches repeat -- e.g. two yield rows of one product and line.
     """
-    x = monthly_totals(totals).filter(~F.col("yearmonth").startswith(config.prior_year))
-    y = core.select(
-        F.col("plan_id").alias("_y_plan"), F.col("product").alias("_y_product"),
-        F.col("line").alias("_y_line"), F.col("arrival").alias("_y_month"),
-        "receipt_meq", "tat_be",
-    )
-    z = yields.filter(
-        (F.col("product") == ENGINEERING_CODE) | ~F.col("product").startswith(ENGINEERING_CODE)
-    ).select(
-        F.col("plan_id").alias("_z_plan"), F.col("product").alias("_z_product"),
-        F.col("line").alias("_z_line"), F.col("yearmonth").alias("_z_month"), "tg",
-    )
-    xy = x.join(
-        y,
-        (x["plan_id"] == y["_y_plan"]) & (x["product"] == y["_y_product"])
-        & (x["line"] == y["_y_line"]) & (x["yearmonth"] == y["_y_month"]),
-        "left",
-    )
-    xyz = xy.join(
-        z,
-        (xy["plan_id"] == z["_z_plan"]) & (xy["product"] == z["_z_product"])
-        & (xy["line"] == z["_z_line"]) & (xy["yearmonth"] == z["_z_month"]),
-        "left",
-    )
+    y = received_by_month(series, allocation, yields, months, config)
+    z = yields.filter((F.col("product") == ENGINEERING_CODE) | ~F.col("product").startswith(ENGINEERING_CODE))
+    cells = F.array(*[
+        F.struct(F.lit(i - 3).alias("ord"), *[F.get(name, F.lit(i)).alias(name) for name in ("tg", "wf_ttl", "pkg_out", "wf_p_e")])
+        for i in range(len(MONTH_COLUMNS))])
+    attributes = ("plan_id", "fam1", "fam5", "line", "design_rule", "product", "version", "dr", "netdie", "eq")
+    long = series.join(y, PRODUCT_LINE, "left").join(z, PRODUCT_LINE, "left").select(
+        *attributes, "received", F.inline(cells))
+    rows = long.join(F.broadcast(_plan_months(months, config).select("ord", "yearmonth")), "ord")
+    of_month = F.filter("received", lambda entry: entry["ord"] == F.col("ord"))
+    rows = rows.select(*attributes, "yearmonth", "tg", "wf_ttl", "pkg_out", "wf_p_e", F.explode_outer(of_month).alias("_y"))
     production = (
         (F.col("wf_ttl") - F.col("wf_p_e")) * F.col("netdie") * F.col("tg") * F.col("eq") / F.lit(1e8)
     )
-    return xyz.select(
-        "plan_id", "fam1", "fam5", "line", "design_rule", "product", "version", "dr", "netdie", "eq",
+    return rows.select(
+        *attributes,
         F.substring("yearmonth", 1, 4).alias("year"),
         "yearmonth",
         "tg",
         "wf_ttl",
-        F.coalesce(F.col("pkg_out_eq") / F.lit(1e5), F.lit(0.0)).alias("pkg_eq"),
-        F.coalesce(F.col("receipt_meq") / F.lit(100.0), F.lit(0.0)).alias("receipt_eq"),
+        F.coalesce(F.col("pkg_out") * F.col("eq") / F.lit(1e5), F.lit(0.0)).alias("pkg_eq"),
+        F.coalesce(F.col("_y.receipt_meq") / F.lit(100.0), F.lit(0.0)).alias("receipt_eq"),
         "wf_p_e",
         F.coalesce(round_half_up(production, 7), F.lit(0.0)).alias("production_eq"),
-        "tat_be",
+        "_y.tat_be",
     )
 
 

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from planflow.config import DEFAULT_CONFIG, PlanConfig
+from planflow.config import DEFAULT_CONFIG, LEAD_DAYS, PlanConfig
 from planflow.operators import allocation, crosstab, dimensions, horizon, prepare, receipt, reports
 from planflow.sinks.tables import lineage_cut_path, remove_own_folder, write_plan_table
 from planflow.sources.tables import PlanTables
@@ -132,13 +132,25 @@ class PlanFlow:
     def yield_by_month(self) -> DataFrame:
         return receipt.yield_by_month(self.long)
 
+    @cached_property
+    def quantity_series(self) -> DataFrame:
+        return receipt.quantity_series(self.prepared, self.product_info)
+
+    @property
+    def _shares_by_line(self) -> DataFrame:
+        """``lag_allocation``, with the lead-time rows of a product and line brought together before they become months."""
+        leads = self.prepared.where(F.col("measure") == LEAD_DAYS).repartition("plan_id", "product_adj", "line")
+        long = horizon.unpivot_horizon(leads, self.tables.fiscal_days, self.config)
+        return allocation.lag_allocation(allocation.lag_day_distribution(long, self.tables.fiscal_days), self.config)
+
     @cached_property
     def net_receipt_core(self) -> DataFrame:
         return receipt.net_receipt_core(self.net_output, self.lag_allocation, self.yield_by_month, self.config)
 
     @cached_property
     def net_receipt(self) -> DataFrame:
-        return receipt.net_receipt(self.quantity_totals, self.net_receipt_core, self.yield_by_month, self.config)
+        return receipt.net_receipt(
+            self.quantity_series, self._shares_by_line, receipt.yield_series(self.prepared), self.calendar, self.config)
 
     @cached_property
     def report_base(self) -> DataFrame:
@@ -173,11 +185,11 @@ class PlanFlow:
         Without ``path`` the result goes to a fresh lineage-cut folder (for
         reports built on it); with ``path`` it replaces that table's plans.
 
-        The quantity totals feed both the monthly totals (X) and the net output
+        The quantity sums feed both the monthly totals (X) and the net output
         behind the receipt (A); column pruning would otherwise turn them into
         two aggregations of the same rows, so they are written first.
         """
-        self.__dict__["quantity_totals"] = self.cut(self.quantity_totals, "totals")
+        self.__dict__["quantity_series"] = self.cut(self.quantity_series, "totals")
         if path is None:
             stored = self.cut(self.net_receipt, "net_receipt")
         else:

@@ -18,6 +18,7 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
+            "spark.sql.maxMetadataStringLength": "1000",  # plans name the folders they read in full
             "planflow.output.dir": os.path.join(out, "out"),
             "spark.checkpoint.dir": os.path.join(out, "checkpoints"),
         },

@@ -21,6 +21,13 @@ def test_net_receipt_plan_has_no_cross_join(spark):
     assert re.search(r"PushedFilters: \[(IsNotNull\(\w+\), )*In\(measure", text)
 
 
+def test_net_receipt_moves_no_single_months(spark):
+    """Rows are shuffled by product and line, with their months together."""
+    text = _plan(PlanFlow(spark, data_dir("sf0.001")).net_receipt)
+    assert "hashpartitioning(plan_id" in text
+    assert not re.search(r"hashpartitioning\(plan_id[^)]*(yearmonth|arrival)", text)
+
+
 def test_lead_time_lookup_is_broadcast(spark):
     flow = PlanFlow(spark, data_dir("sf0.001"))
     text = _plan(flow.lag_day_distribution)
