@@ -54,12 +54,13 @@ def latest_per_sheet_row(rows: DataFrame) -> DataFrame:
     the greatest ``(exported_at, row_id, ...)`` struct per key: an aggregation
     that is combined map-side before the shuffle, so re-sent copies and
     corrections of one sheet row collapse in each task first -- a sheet row
-    re-sent a huge number of times never lands whole on one task.
+    re-sent a huge number of times never lands whole on one task.  A hash leads
+    the keys, so that sorting them compares numbers, hardly ever texts.
     """
     keys = ("plan_id", "sheet_row")
     others = [c for c in rows.columns if c not in keys + ("exported_at", "row_id")]
     best = F.max(F.struct("exported_at", "row_id", *others)).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(*keys, "_best.*")
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(best).select(*keys, "_best.*")
 
 
 def current_rows(plan_rows: DataFrame, columns: tuple = RAW_COLUMNS) -> DataFrame:
@@ -98,12 +99,15 @@ def _planning_rows(plan_rows: DataFrame, config: PlanConfig) -> DataFrame:
     boolean column rather than to 24 rewritten cells (which would make the
     optimizer's constraint inference grow with every aliased column).
     """
-    rows = current_rows(plan_rows).filter(F.col("measure").isin(*config.measures))
+    planning = F.col("measure").isin(*config.measures)
+    others = [c for c in RAW_COLUMNS if c not in MONTH_COLUMNS]
+    # A later export may change a row's measure, so all rows are compared, but only those of the measures take their cells along.
+    compared = plan_rows.select(*others, F.when(planning, F.struct(*MONTH_COLUMNS)).alias("_cells"))
+    rows = latest_per_sheet_row(compared).filter(planning).select(*others, "_cells.*")
     zero_cols = () if config.keep_pre else PRIOR_MONTH_COLUMNS
     cells = [
         (F.lit(0.0) if c in zero_cols else nan_to_null(F.col(c))).alias(c) for c in MONTH_COLUMNS
     ]
-    others = [c for c in RAW_COLUMNS if c not in MONTH_COLUMNS]
     return rows.select(*others, *cells, _any_infinite(PLAN_MONTH_COLUMNS).alias("_infinite"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from planflow.operators import (
     allocation, audits, bridge, dimensions, history, horizon, mapping_files, prepare, stats, transit, upload, versions,
 )
 from planflow.operators import reports as reports_ops
+from planflow.operators.receipt import RECEIPT_MEASURES
 from planflow.plans import refresh, report_book
 from planflow.plans.flow import PlanFlow
 from planflow.plans.query import prepared_rows_of, run_query
@@ -32,6 +34,10 @@ from planflow.streaming import ingest
 log = logging.getLogger(__name__)
 
 
+#: For jobs that need nothing of a plan but its receipts.
+RECEIPTS_ONLY = replace(DEFAULT_CONFIG, measures=RECEIPT_MEASURES)
+
+
 def _flow(spark: SparkSession, tables_dir: str, config: PlanConfig = DEFAULT_CONFIG, **options) -> PlanFlow:
     return PlanFlow(spark, tables_dir, config, **options)
 
@@ -113,7 +119,7 @@ def net_receipt_core(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def net_receipt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net receipt, production and package receipt; stored per plan."""
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, RECEIPTS_ONLY)
     stored = flow.write_net_receipt(run_table_path(spark, tables_dir, "net_receipt"))
     flow.release()
     return stored
@@ -254,7 +260,7 @@ def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, RECEIPTS_ONLY)
     flow.write_net_receipt()
     return _stored(flow, flow.report(name), name)
 
@@ -334,7 +340,7 @@ def psi_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def receipt_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly wafers and receipts per plan, manufacturing site and family."""
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, RECEIPTS_ONLY)
     return _stored(flow, reports_ops.receipt_by_site(flow.write_net_receipt(), flow.tables.fab_lines), "receipt_by_site")
 
 
@@ -420,7 +426,7 @@ def net_receipt_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly totals per scenario and family from the plans of record."""
     t = PlanTables(spark, tables_dir)
     latest = versions.latest_final_plans(t.plan_registry, t.plan_rows)
-    flow = _flow(spark, tables_dir, plans=latest)
+    flow = _flow(spark, tables_dir, RECEIPTS_ONLY, plans=latest)
     return _stored(flow, versions.net_receipt_latest(flow.write_net_receipt(), latest), "net_receipt_latest")
 
 
@@ -436,7 +442,7 @@ def lead_time_what_if(spark: SparkSession, tables_dir: str, days: float = 7) ->
     """Monthly net receipt per plan and family as planned, and if all planned lead times grow by ``days``."""
     if days < 0:
         raise ValueError(f"days must not be below 0, not {days}")
-    planned = _flow(spark, tables_dir)
+    planned = _flow(spark, tables_dir, RECEIPTS_ONLY)
     return _both_receipts(
         planned, allocation.with_longer_lead(planned.prepared, days), ("plan_id", "fam1", "yearmonth"), "receipt_eq_late",
         "lead_time_what_if")
@@ -444,7 +450,7 @@ def lead_time_what_if(spark: SparkSession, tables_dir: str, days: float = 7) ->
 
 def _both_receipts(planned: PlanFlow, prepared: DataFrame, keys: tuple, name: str, stored_as: str) -> DataFrame:
     """Receipts as planned, and as column ``name`` those of other prepared rows, summed up by ``keys``."""
-    other = _flow(planned.spark, planned.tables_dir, prepared=prepared)
+    other = _flow(planned.spark, planned.tables_dir, planned.config, prepared=prepared)
     nothing = F.lit(0.0)
     rows = planned.write_net_receipt().select(*keys, "receipt_eq", nothing.alias(name)).union(
         other.write_net_receipt().select(*keys, nothing, "receipt_eq"))
@@ -456,7 +462,7 @@ def _both_receipts(planned: PlanFlow, prepared: DataFrame, keys: tuple, name: st
 
 def saved_mapping_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How receipts shift between products if the saved mapping list replaces the plans' own mapping sheets."""
-    planned = _flow(spark, tables_dir)
+    planned = _flow(spark, tables_dir, RECEIPTS_ONLY)
     remapped = mapping_files.with_saved_mapping(planned.prepared, mapping_list_after_edits(spark, tables_dir))
     return _both_receipts(
         planned, remapped, ("plan_id", "product", "yearmonth"), "receipt_eq_saved", "saved_mapping_impact")
@@ -473,7 +479,7 @@ def output_in_transit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _in_transit(spark: SparkSession, tables_dir: str, operator) -> DataFrame:
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, RECEIPTS_ONLY)
     result = operator(flow.net_output, flow.lag_allocation, flow.yield_by_month, flow.config)
     return _stored(flow, result, operator.__name__)
 
@@ -482,7 +488,7 @@ def plan_version_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change in net receipt per product and month against the previous version."""
     t = PlanTables(spark, tables_dir)
     pairs = versions.version_pairs(t.plan_registry, t.plan_rows)
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, RECEIPTS_ONLY)
     return _stored(flow, versions.plan_version_delta(flow.write_net_receipt(), pairs), "plan_version_delta")
 
 
@@ -491,7 +497,7 @@ def receipt_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = PlanTables(spark, tables_dir)
     pairs = versions.version_pairs(t.plan_registry, t.plan_rows)
     plans = pairs.select("plan_id").union(pairs.select("prev_plan_id")).distinct()
-    flow = _flow(spark, tables_dir, plans=plans)
+    flow = _flow(spark, tables_dir, RECEIPTS_ONLY, plans=plans)
     pairs, *inputs = (  # each is read by several calculations
         flow.cut(df, name) for df, name in (
             (pairs, "version_pairs"), (flow.net_output, "net_output"), (flow.lag_allocation, "lag_allocation"),
@@ -562,7 +568,7 @@ def plan_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> report_book.Summary:
-    flow = _flow(spark, tables_dir)
+    flow = _flow(spark, tables_dir, RECEIPTS_ONLY)
     flow.write_net_receipt()
     written = report_book.write_summary(flow, run_table_path(spark, tables_dir, "summary"))
     flow.release()

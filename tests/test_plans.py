@@ -2,10 +2,13 @@
 lookups are broadcast, month pivots use explicit column lists."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from helpers import data_dir
 
+from planflow.config import DEFAULT_CONFIG
+from planflow.operators.receipt import RECEIPT_MEASURES
 from planflow.plans.flow import PlanFlow
 
 
@@ -28,6 +31,12 @@ def test_net_receipt_moves_no_single_months(spark):
     assert not re.search(r"hashpartitioning\(plan_id[^)]*(yearmonth|arrival)", text)
 
 
+def test_only_cells_of_wanted_measures_are_compared(spark):
+    """Rows of other measures go without their 28 cells into the comparison of exports."""
+    text = _plan(PlanFlow(spark, data_dir("sf0.001"), replace(DEFAULT_CONFIG, measures=RECEIPT_MEASURES)).prepared_lazy)
+    assert re.search(r"CASE WHEN measure#\d+ IN \([^)]*\) THEN (named_)?struct\(pre_m9", text)
+
+
 def test_lead_time_lookup_is_broadcast(spark):
     flow = PlanFlow(spark, data_dir("sf0.001"))
     text = _plan(flow.lag_day_distribution)
