@@ -21,6 +21,12 @@ from planflow.functions.expressions import contains_code, sum_or_zero
 from planflow.operators import crosstab as ct
 from planflow.operators.dimensions import with_sites, small_side
 
+#: The columns of the report base that the reports use.
+BASE_COLUMNS = (
+    "plan_id", "fam1", "product", "version", "line_label", "line_rank", "proc_group", "pg_rank", "proc_group2", "pg2_rank",
+    "year", "yearmonth", "wf_ttl", "receipt_eq", "production_eq", "pkg_eq",
+)
+
 # -- line x process crosstabs ------------------------------------------------
 
 

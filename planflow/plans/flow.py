@@ -197,6 +197,10 @@ class PlanFlow:
         self.__dict__["net_receipt"] = stored
         return stored
 
+    def write_report_base(self) -> None:
+        """Store the rows of all reports with their labels and ranks, for runs that build many reports."""
+        self.__dict__["report_base"] = self.cut(self.report_base.select(*reports.BASE_COLUMNS), "report_base")
+
     def cut(self, df: DataFrame, name: str, *partitions: str) -> DataFrame:
         """``df``, written to a fresh lineage-cut folder and read back."""
         path = lineage_cut_path(self.spark, name)

@@ -145,6 +145,7 @@ class Summary(NamedTuple):
 
 def write_summary(flow: PlanFlow, path: str, legacy: bool = False) -> Summary:
     """Write each plan's blocks, their layout and the sheets' cells; return the tables as read back."""
+    flow.write_report_base()
     blocks = summary_blocks(flow, legacy)
     rows = write_plan_table(
         reduce(DataFrame.unionByName, [block_rows(df, name) for name, df in blocks.items()]),

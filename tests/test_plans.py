@@ -64,3 +64,13 @@ def test_subtotals_read_the_receipts_once(flow_with_receipts, name):
     text = flow_with_receipts.report(name)._jdf.queryExecution().sparkPlan().toString()
     assert len(re.findall(r"FileScan parquet [^\n]*net_receipt", text)) == 1
     assert "Union" not in text and text.count("Expand ") == 1
+
+
+def test_many_reports_share_stored_labels(spark):
+    """Line labels and display ranks are looked up once, not for every report."""
+    flow = PlanFlow(spark, data_dir("sf0.001"))
+    flow.write_net_receipt()
+    flow.write_report_base()
+    text = _plan(flow.report("pivot_line_process"))
+    assert "report_base" in text and "fab_lines" not in text
+    flow.release()
