@@ -41,9 +41,14 @@ def round_half_up(col: Column, scale: int) -> Column:
     """Round half away from zero on the decimal value, returned as double.
 
     Doubles are cast to DECIMAL(38,12) before rounding so ties round the
-    same way in every engine.
+    same way in every engine.  Values that are not near a tie need no decimal:
+    a whole number divided by a power of ten is the same double.
     """
-    return F.round(col.cast("decimal(38,12)"), scale).cast("double")
+    power = F.lit(10.0 ** scale)
+    scaled = col * power
+    clear = (F.abs(scaled) < 1e10) & (F.abs(scaled - F.floor(scaled) - 0.5) > 1e-3)
+    exact = F.round(col.cast("decimal(38,12)"), scale).cast("double")
+    return F.when(clear, F.floor(scaled + 0.5) / power).otherwise(exact)
 
 
 def safe_label(col: Column) -> Column:

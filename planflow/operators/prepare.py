@@ -6,8 +6,8 @@ a later export of the same ``(plan_id, sheet_row)`` corrects the earlier one.
 then keeps the planning measures, cleans the line code, zeroes the prior-year
 months and attaches the adjusted product code from the plan's mapping sheet.
 
-All steps are narrow except the latest-export aggregation keyed by
-``(plan_id, sheet_row)`` (combined map-side, so re-sent copies collapse
+All steps are narrow except the choice of the latest export per
+``(plan_id, sheet_row)`` (made in each task first, so re-sent copies collapse
 before the shuffle) and the mapping join, which broadcasts the mapping when
 its size estimate proves it small.
 """
@@ -50,17 +50,17 @@ RAW_COLUMNS = (
 def latest_per_sheet_row(rows: DataFrame) -> DataFrame:
     """Keep, per ``(plan_id, sheet_row)``, the row with the latest ``exported_at``.
 
-    Ties go to the larger ``row_id``; exact re-sent copies count once.  This is
-    the greatest ``(exported_at, row_id, ...)`` struct per key: an aggregation
-    that is combined map-side before the shuffle, so re-sent copies and
-    corrections of one sheet row collapse in each task first -- a sheet row
-    re-sent a huge number of times never lands whole on one task.  A hash leads
-    the keys, so that sorting them compares numbers, hardly ever texts.
+    Ties go to the larger ``row_id``, then to the greater of the other columns;
+    exact re-sent copies count once.  Every task first keeps only the best of its
+    own rows per key, so a sheet row re-sent a huge number of times never lands
+    whole on one task.  A hash leads the keys, so that sorting them compares
+    numbers, hardly ever texts.
     """
     keys = ("plan_id", "sheet_row")
-    others = [c for c in rows.columns if c not in keys + ("exported_at", "row_id")]
-    best = F.max(F.struct("exported_at", "row_id", *others)).alias("_best")
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(best).select(*keys, "_best.*")
+    ranked = dict.fromkeys(("exported_at", "row_id", *[c for c in rows.columns if c not in keys]))
+    latest = Window.partitionBy("_hash", *keys).orderBy(*[F.col(c).desc() for c in ranked])
+    numbered = rows.withColumn("_hash", F.xxhash64(*keys)).withColumn("_rn", F.row_number().over(latest))
+    return numbered.filter(F.col("_rn") == 1).select(*keys, *ranked)
 
 
 def current_rows(plan_rows: DataFrame, columns: tuple = RAW_COLUMNS) -> DataFrame:

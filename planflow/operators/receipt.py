@@ -123,6 +123,8 @@ def net_receipt_core(
 #: The measures that the calculation reads.
 RECEIPT_MEASURES = (WAFER_OUT, PACKAGE_IN, WAFER_TRANSFER, LEAD_DAYS, CUMULATIVE_YIELD)
 PRODUCT_LINE = ["plan_id", "product", "line"]
+#: The numbers of the months in the arrays.
+HORIZON = range(-3, len(MONTH_COLUMNS) - 3)
 
 
 def quantity_series(prepared: DataFrame, info: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def received_by_month(
 ) -> DataFrame:
     """The receipts of :func:`net_receipt_core` in ``months``, as one list per plan, product and line.
 
-    A list holds one entry per design rule and arrival month.
+    A list holds one entry per design rule and arrival month, and an entry without values for every month that has none.
     """
     shares = allocation.join(
         F.broadcast(months.select("yearmonth", F.col("ord").alias("_made"))), "yearmonth"
@@ -167,7 +169,13 @@ def received_by_month(
     core = items.groupBy(*PRODUCT_LINE, "design_rule", "ord").agg(
         round_half_up(F.sum(_term(F.get("wf_net", at), F.get("tg", at))), 5).alias("receipt_meq"),
         F.max("tat_be").alias("tat_be"))
-    return core.groupBy(*PRODUCT_LINE).agg(F.collect_list(F.struct("ord", "receipt_meq", "tat_be")).alias("received"))
+    lists = core.groupBy(*PRODUCT_LINE).agg(F.collect_list(F.struct("ord", "receipt_meq", "tat_be")).alias("received"))
+    missing = F.array_except(F.array(*[F.lit(ord_) for ord_ in HORIZON]), F.col("received.ord"))
+    return lists.withColumn("received", F.concat("received", F.transform(missing, _nothing_received)))
+
+
+def _nothing_received(ord_: Column) -> Column:
+    return F.struct(ord_.alias("ord"), F.lit(None).cast("double").alias("receipt_meq"), F.lit(None).cast("double").alias("tat_be"))
 
 
 def _plan_months(months: DataFrame, config: PlanConfig) -> DataFrame:
@@ -185,15 +193,12 @@ def net_receipt(
     """
     y = received_by_month(series, allocation, yields, months, config)
     z = yields.filter((F.col("product") == ENGINEERING_CODE) | ~F.col("product").startswith(ENGINEERING_CODE))
-    cells = F.array(*[
-        F.struct(F.lit(i - 3).alias("ord"), *[F.get(name, F.lit(i)).alias(name) for name in ("tg", "wf_ttl", "pkg_out", "wf_p_e")])
-        for i in range(len(MONTH_COLUMNS))])
     attributes = ("plan_id", "fam1", "fam5", "line", "design_rule", "product", "version", "dr", "netdie", "eq")
-    long = series.join(y, PRODUCT_LINE, "left").join(z, PRODUCT_LINE, "left").select(
-        *attributes, "received", F.inline(cells))
-    rows = long.join(F.broadcast(_plan_months(months, config).select("ord", "yearmonth")), "ord")
-    of_month = F.filter("received", lambda entry: entry["ord"] == F.col("ord"))
-    rows = rows.select(*attributes, "yearmonth", "tg", "wf_ttl", "pkg_out", "wf_p_e", F.explode_outer(of_month).alias("_y"))
+    values = ("tg", "wf_ttl", "pkg_out", "wf_p_e")
+    received = F.coalesce("received", F.array(*[_nothing_received(F.lit(ord_)) for ord_ in HORIZON]))
+    long = series.join(y, PRODUCT_LINE, "left").join(z, PRODUCT_LINE, "left").select(*attributes, *values, F.inline(received))
+    rows = long.join(F.broadcast(_plan_months(months, config).select("ord", "yearmonth")), "ord").select(
+        *attributes, "yearmonth", "receipt_meq", "tat_be", *[F.get(name, F.col("ord") + 3).alias(name) for name in values])
     production = (
         (F.col("wf_ttl") - F.col("wf_p_e")) * F.col("netdie") * F.col("tg") * F.col("eq") / F.lit(1e8)
     )
@@ -204,10 +209,10 @@ def net_receipt(
         "tg",
         "wf_ttl",
         F.coalesce(F.col("pkg_out") * F.col("eq") / F.lit(1e5), F.lit(0.0)).alias("pkg_eq"),
-        F.coalesce(F.col("_y.receipt_meq") / F.lit(100.0), F.lit(0.0)).alias("receipt_eq"),
+        F.coalesce(F.col("receipt_meq") / F.lit(100.0), F.lit(0.0)).alias("receipt_eq"),
         "wf_p_e",
         F.coalesce(round_half_up(production, 7), F.lit(0.0)).alias("production_eq"),
-        "_y.tat_be",
+        "tat_be",
     )
 
 

@@ -138,8 +138,13 @@ class PlanFlow:
 
     @property
     def _shares_by_line(self) -> DataFrame:
-        """``lag_allocation``, with the lead-time rows of a product and line brought together before they become months."""
-        leads = self.prepared.where(F.col("measure") == LEAD_DAYS).repartition("plan_id", "product_adj", "line")
+        """``lag_allocation``, with the lead-time rows of a product and line brought together before they become months.
+
+        The number of partitions is given, because these few bytes become many rows: merged into large partitions, as their
+        size suggests, they would keep a few tasks busy for long.
+        """
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        leads = self.prepared.where(F.col("measure") == LEAD_DAYS).repartition(partitions, "plan_id", "product_adj", "line")
         long = horizon.unpivot_horizon(leads, self.tables.fiscal_days, self.config)
         return allocation.lag_allocation(allocation.lag_day_distribution(long, self.tables.fiscal_days), self.config)
 
@@ -179,17 +184,21 @@ class PlanFlow:
         }
         return builders[name]()
 
+    def write_quantities(self) -> None:
+        """Store the quantity sums, for a net receipt that is read once and need not be stored itself.
+
+        They feed both the monthly totals (X) and the net output behind the receipt (A); column pruning would otherwise
+        turn them into two aggregations of the same rows.
+        """
+        self.__dict__["quantity_series"] = self.cut(self.quantity_series, "totals")
+
     def write_net_receipt(self, path: str | None = None) -> DataFrame:
         """Compute net receipt, store it per plan and use the stored table from now on.
 
         Without ``path`` the result goes to a fresh lineage-cut folder (for
         reports built on it); with ``path`` it replaces that table's plans.
-
-        The quantity sums feed both the monthly totals (X) and the net output
-        behind the receipt (A); column pruning would otherwise turn them into
-        two aggregations of the same rows, so they are written first.
         """
-        self.__dict__["quantity_series"] = self.cut(self.quantity_series, "totals")
+        self.write_quantities()
         if path is None:
             stored = self.cut(self.net_receipt, "net_receipt")
         else:

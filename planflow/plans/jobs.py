@@ -261,7 +261,7 @@ def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     flow = _flow(spark, tables_dir, RECEIPTS_ONLY)
-    flow.write_net_receipt()
+    flow.write_quantities()
     return _stored(flow, flow.report(name), name)
 
 
@@ -452,8 +452,10 @@ def _both_receipts(planned: PlanFlow, prepared: DataFrame, keys: tuple, name: st
     """Receipts as planned, and as column ``name`` those of other prepared rows, summed up by ``keys``."""
     other = _flow(planned.spark, planned.tables_dir, planned.config, prepared=prepared)
     nothing = F.lit(0.0)
-    rows = planned.write_net_receipt().select(*keys, "receipt_eq", nothing.alias(name)).union(
-        other.write_net_receipt().select(*keys, nothing, "receipt_eq"))
+    planned.write_quantities()
+    other.write_quantities()
+    rows = planned.net_receipt.select(*keys, "receipt_eq", nothing.alias(name)).union(
+        other.net_receipt.select(*keys, nothing, "receipt_eq"))
     sums = rows.groupBy(*keys).agg(F.sum("receipt_eq").alias("receipt_eq"), F.sum(name).alias(name))
     found = _stored(planned, sums, stored_as)
     other.release()
@@ -569,7 +571,7 @@ def plan_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _summary(spark: SparkSession, tables_dir: str) -> report_book.Summary:
     flow = _flow(spark, tables_dir, RECEIPTS_ONLY)
-    flow.write_net_receipt()
+    flow.write_quantities()
     written = report_book.write_summary(flow, run_table_path(spark, tables_dir, "summary"))
     flow.release()
     return written

@@ -152,7 +152,7 @@ def write_summary(flow: PlanFlow, path: str, legacy: bool = False) -> Summary:
         posixpath.join(path, "blocks"), ("block", "row_no"))
     counts = rows.groupBy("plan_id", "block").agg(F.count(F.lit(1)).alias("n"))
     layout = write_plan_table(
-        layout_manifest(counts, flow.net_receipt.select("plan_id").distinct()), posixpath.join(path, "layout"),
+        layout_manifest(counts, flow.report_base.select("plan_id").distinct()), posixpath.join(path, "layout"),
         ("sheet", "start_col", "start_row"))
     placed = {name: block_columns(blocks[name]) for _, name in LAYOUT_BLOCKS}
     sheets = write_plan_table(

@@ -45,3 +45,11 @@ def test_quarters_and_axis_start(spark):
     ids = ["P202604_B03017_v2", "base-03017-r2", "P202613_B03017_v2", "2020120", "x2027011"]
     got = _one_col(spark, ids).select(X.plan_axis_start(F.col("v"), "202601").alias("s")).collect()
     assert [r.s for r in got] == ["202604", "202601", "202601", "202012", "202701"]
+
+
+def test_round_half_up_equals_decimal_rounding(spark):
+    values = [0.0, -0.3e-8, 0.5e-8, 1.5e-8, 2.675, -2.5e-8, 1.000000005, 123456.123456785, 1e11 + 0.125, None] + [
+        i * 0.37e-8 - 3.3e-7 for i in range(200)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double")
+    decimal = F.round(F.col("x").cast("decimal(38,12)"), 8).cast("double")
+    assert rows.where(~X.round_half_up(F.col("x"), 8).eqNullSafe(decimal)).count() == 0

@@ -9,6 +9,7 @@ from helpers import data_dir
 
 from planflow.config import DEFAULT_CONFIG
 from planflow.operators.receipt import RECEIPT_MEASURES
+from planflow.plans import jobs
 from planflow.plans.flow import PlanFlow
 
 
@@ -61,11 +62,31 @@ def test_reports_pivot_without_discovery_job(flow_with_receipts):
 @pytest.mark.parametrize("name", [
     "pivot_line_process", "crosstab_margins", "summary_by_year", "pkg_quarter_blocks", "pkg_userfam", "pkg_flash_rollup"])
 def test_subtotals_read_the_receipts_once(flow_with_receipts, name):
-    text = flow_with_receipts.report(name)._jdf.queryExecution().sparkPlan().toString()
-    assert len(re.findall(r"FileScan parquet [^\n]*net_receipt", text)) == 1
+    plan = flow_with_receipts.report(name)._jdf.queryExecution().sparkPlan()
+    text, leaves = plan.toString(), plan.collectLeaves()
+    scanned = [leaves.apply(i).relation().location().rootPaths().mkString() for i in range(leaves.size())]
+    assert sum("net_receipt" in folder for folder in scanned) == 1
     assert "Union" not in text and text.count("Expand ") == 1
 
 
+def test_receipts_are_matched_to_months_without_lists_per_month(spark):
+    """The list of a product and line is spread once; no list is searched again for every month."""
+    text = _plan(PlanFlow(spark, data_dir("sf0.001")).net_receipt)
+    assert "Generate inline(coalesce(received" in text and "filter(received" not in text
+
+
+def test_rows_that_become_months_keep_their_partitions(spark):
+    assert "REPARTITION_BY_NUM" in _plan(PlanFlow(spark, data_dir("sf0.001")).net_receipt)
+
+
+def test_a_single_report_does_not_store_the_receipts(spark, monkeypatch):
+    stored = []
+    cut = PlanFlow.cut
+    monkeypatch.setattr(PlanFlow, "cut", lambda flow, df, name, *by: stored.append(name) or cut(flow, df, name, *by))
+    jobs.pivot_er(spark, data_dir("sf0.001"))
+    assert stored == ["prepared", "totals"]
+
+
 def test_many_reports_share_stored_labels(spark):
     """Line labels and display ranks are looked up once, not for every report."""
     flow = PlanFlow(spark, data_dir("sf0.001"))
