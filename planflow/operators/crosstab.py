@@ -29,31 +29,33 @@ def report_base(
     process_rules: DataFrame,
     display_orders: DataFrame,
 ) -> DataFrame:
-    """net_receipt rows with line label, process groups and their display ranks."""
+    """net_receipt rows (or any with a line and a design rule) with line label, process groups and their display ranks."""
     lines = F.broadcast(
         fab_lines.select(F.col("line").alias("_l_line"), "line_label")
+        .join(F.broadcast(rank_of(display_orders, "line_label", "line_label", "line_rank")), "line_label", "left")
     )
     rules = F.broadcast(
         process_rules.select(F.col("design_rule").alias("_p_rule"), "proc_group", "proc_group2")
+        .join(F.broadcast(rank_of(display_orders, "proc_group", "proc_group", "pg_rank")), "proc_group", "left")
+        .join(F.broadcast(rank_of(display_orders, "proc_group", "proc_group2", "pg2_rank")), "proc_group2", "left")
     )
-    line_rank = F.broadcast(rank_of(display_orders, "line_label", "_lr_item", "line_rank"))
-    pg_rank = F.broadcast(rank_of(display_orders, "proc_group", "_pr_item", "pg_rank"))
-    pg2_rank = F.broadcast(rank_of(display_orders, "proc_group", "_p2_item", "pg2_rank"))
 
     base = net_receipt.withColumn("_norm_line", normalize_line(F.col("line")))
     base = base.join(lines, base["_norm_line"] == lines["_l_line"], "left")
     base = base.join(rules, base["design_rule"] == rules["_p_rule"], "left")
-    base = base.join(line_rank, base["line_label"] == line_rank["_lr_item"], "left")
-    base = base.join(pg_rank, base["proc_group"] == pg_rank["_pr_item"], "left")
-    base = base.join(pg2_rank, base["proc_group2"] == pg2_rank["_p2_item"], "left")
-    return base.drop("_norm_line", "_l_line", "_p_rule", "_lr_item", "_pr_item", "_p2_item")
+    return base.drop("_norm_line", "_l_line", "_p_rule")
+
+
+def with_month_codes(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``yearmonth`` as a number: the sums below compare it once for each of their columns."""
+    return rows.withColumn("_month", F.col("yearmonth").try_cast("int"))
 
 
 def month_sums(value: str, months, prefix: str = "m", scale: float | None = None) -> list:
-    """One ``sum(value if yearmonth = m)`` column per month; 0 when none."""
+    """One ``sum(value if yearmonth = m)`` column per month of :func:`with_month_codes` rows; 0 when none."""
     cols = []
     for m in months:
-        s = F.coalesce(F.sum(F.when(F.col("yearmonth") == m, F.col(value))), F.lit(0.0))
+        s = F.coalesce(F.sum(F.when(F.col("_month") == int(m), F.col(value))), F.lit(0.0))
         if scale is not None:
             s = s / F.lit(scale)
         cols.append(s.alias(f"{prefix}{m}"))
@@ -65,12 +67,12 @@ def quarter_names(config: PlanConfig = DEFAULT_CONFIG) -> list:
 
 
 def quarter_sums(value: str, config: PlanConfig = DEFAULT_CONFIG) -> list:
-    """One column per (year, quarter) of the plan years; 0 when none."""
+    """One column per (year, quarter) of the plan years, from :func:`with_month_codes` rows; 0 when none."""
     cols = []
     for y in config.plan_years:
         for q in range(1, 5):
-            months = [f"{y}{m:02d}" for m in range(3 * q - 2, 3 * q + 1)]
-            s = F.coalesce(F.sum(F.when(F.col("yearmonth").isin(*months), F.col(value))), F.lit(0.0))
+            first = int(y) * 100 + 3 * q - 2
+            s = F.coalesce(F.sum(F.when(F.col("_month").between(first, first + 2), F.col(value))), F.lit(0.0))
             cols.append(s.alias(f"q{y}_{q}"))
     return cols
 

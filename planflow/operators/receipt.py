@@ -183,22 +183,29 @@ def _plan_months(months: DataFrame, config: PlanConfig) -> DataFrame:
 
 
 def net_receipt(
-    series: DataFrame, allocation: DataFrame, yields: DataFrame, months: DataFrame, config: PlanConfig = DEFAULT_CONFIG
+    series: DataFrame, allocation: DataFrame, yields: DataFrame, months: DataFrame, config: PlanConfig = DEFAULT_CONFIG,
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """Per plan, product, line, design rule and plan month: wafers and receipts.
 
     X rows (monthly totals) are matched to Y (net receipt by arrival month)
     and Z (yield) on plan, product, line and month only, so rows repeat when
     matches repeat -- e.g. two yield rows of one product and line.
+
+    ``labelled`` is ``series`` with further columns, which the result then has too: what depends on no month is looked up
+    before rows become months.
     """
+    labelled = series if labelled is None else labelled
+    labels = [c for c in labelled.columns if c not in series.columns]
     y = received_by_month(series, allocation, yields, months, config)
     z = yields.filter((F.col("product") == ENGINEERING_CODE) | ~F.col("product").startswith(ENGINEERING_CODE))
     attributes = ("plan_id", "fam1", "fam5", "line", "design_rule", "product", "version", "dr", "netdie", "eq")
     values = ("tg", "wf_ttl", "pkg_out", "wf_p_e")
     received = F.coalesce("received", F.array(*[_nothing_received(F.lit(ord_)) for ord_ in HORIZON]))
-    long = series.join(y, PRODUCT_LINE, "left").join(z, PRODUCT_LINE, "left").select(*attributes, *values, F.inline(received))
+    long = labelled.join(y, PRODUCT_LINE, "left").join(z, PRODUCT_LINE, "left").select(
+        *attributes, *labels, *values, F.inline(received))
     rows = long.join(F.broadcast(_plan_months(months, config).select("ord", "yearmonth")), "ord").select(
-        *attributes, "yearmonth", "receipt_meq", "tat_be", *[F.get(name, F.col("ord") + 3).alias(name) for name in values])
+        *attributes, *labels, "yearmonth", "receipt_meq", "tat_be", *[F.get(name, F.col("ord") + 3).alias(name) for name in values])
     production = (
         (F.col("wf_ttl") - F.col("wf_p_e")) * F.col("netdie") * F.col("tg") * F.col("eq") / F.lit(1e8)
     )
@@ -213,6 +220,7 @@ def net_receipt(
         "wf_p_e",
         F.coalesce(round_half_up(production, 7), F.lit(0.0)).alias("production_eq"),
         "tat_be",
+        *labels,
     )
 
 

@@ -58,7 +58,7 @@ def line_process_crosstab(
     month_cols = [f"m{m}" for m in months]
     rows = _ranked_line_rows(base)
     keys = ("plan_id", "fam1", "line_label", "line_rank", "proc_group", "pg_rank")
-    detail = rows.groupBy(*keys).agg(
+    detail = ct.with_month_codes(rows).groupBy(*keys).agg(
         *ct.month_sums(value, months), F.sum(value).alias("_total")
     )
     detail = _drop_zero_rows(detail)
@@ -98,7 +98,7 @@ def pivot_hbm(base: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame
         & F.col("fam1").isNotNull()
         & F.col("proc_group").isNotNull() & F.col("pg_rank").isNotNull()
     )
-    detail = rows.groupBy("plan_id", "fam1", "proc_group", "pg_rank").agg(
+    detail = ct.with_month_codes(rows).groupBy("plan_id", "fam1", "proc_group", "pg_rank").agg(
         *ct.month_sums("wf_ttl", months), F.sum("wf_ttl").alias("_total")
     )
     detail = _drop_zero_rows(detail)
@@ -154,7 +154,7 @@ def pkg_quarter_blocks(base: DataFrame, config: PlanConfig = DEFAULT_CONFIG) ->
     ).otherwise(F.array(F.lit("DRAM")))
     rows = rows.withColumn("block", F.explode(blocks))
     keys = ("plan_id", "block", "fam1", "proc_group2", "pg2_rank")
-    detail = rows.groupBy(*keys).agg(*ct.quarter_sums("pkg_eq", config))
+    detail = ct.with_month_codes(rows).groupBy(*keys).agg(*ct.quarter_sums("pkg_eq", config))
     both = ct.with_subtotals(detail, keys, [("proc_group2", "pg2_rank")], q)
     block_order = F.when(F.col("block") == "DRAM", 0).otherwise(1)
     numbered = ct.quarter_year_totals(
@@ -183,7 +183,7 @@ def pkg_userfam(
         & F.col("user_fam2").isNotNull()
     )
     keys = ("plan_id", "fam1", "user_fam1", "user_fam2")
-    both = ct.with_subtotals(rows.groupBy(*keys).agg(*ct.quarter_sums("pkg_eq", config)), keys, [("user_fam2",)], q)
+    both = ct.with_subtotals(ct.with_month_codes(rows).groupBy(*keys).agg(*ct.quarter_sums("pkg_eq", config)), keys, [("user_fam2",)], q)
     both = ct.listed_rank(display_orders, "user_fam1", "user_fam1", "uf1_rank", both)
     numbered = ct.number_rows(
         both, ["fam1", "uf1_rank", "user_fam1", "_by_user_fam2", F.col("user_fam2").desc()]
@@ -203,7 +203,7 @@ def pkg_userfam_dr(base: DataFrame, info: DataFrame, config: PlanConfig = DEFAUL
         & F.col("user_fam1").isNotNull()
         & F.col("pg2_rank").isNotNull()
     )
-    detail = rows.groupBy("plan_id", "fam1", "user_fam1", "user_fam2", "proc_group2", "pg2_rank").agg(
+    detail = ct.with_month_codes(rows).groupBy("plan_id", "fam1", "user_fam1", "user_fam2", "proc_group2", "pg2_rank").agg(
         *ct.quarter_sums("pkg_eq", config)
     )
     numbered = ct.number_rows(detail, ["fam1", "user_fam1", "user_fam2", "pg2_rank"])
@@ -229,7 +229,7 @@ def pkg_flash_rollup(
     q = ct.quarter_names(config)
     keys = ("plan_id", "fam1", "proc_group2", "pg2_rank", "version")
     rows = ct.with_subtotals(
-        _flash_rows(base).groupBy(*keys).agg(*ct.quarter_sums("pkg_eq", config)), keys,
+        ct.with_month_codes(_flash_rows(base)).groupBy(*keys).agg(*ct.quarter_sums("pkg_eq", config)), keys,
         [("version",), ("proc_group2", "pg2_rank", "version")], q)
     rows = ct.listed_rank(display_orders, "version", "version", "v_rank", rows)
     numbered = ct.number_rows(rows, ["fam1", "_by_proc_group2", "pg2_rank", "_by_version", "v_rank", "version"])
@@ -242,7 +242,7 @@ def pkg_flash_rollup(
 def pkg_flash_leaf(base: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFrame:
     """Flash package receipt by quarter, detail rows only."""
     q = ct.quarter_names(config)
-    detail = _flash_rows(base).groupBy("plan_id", "fam1", "proc_group2", "pg2_rank", "version").agg(
+    detail = ct.with_month_codes(_flash_rows(base)).groupBy("plan_id", "fam1", "proc_group2", "pg2_rank", "version").agg(
         *ct.quarter_sums("pkg_eq", config)
     )
     numbered = ct.number_rows(detail, ["fam1", "pg2_rank", "version"])
@@ -269,7 +269,7 @@ def psi_ranked(base: DataFrame, config: PlanConfig = DEFAULT_CONFIG) -> DataFram
     aggs = []
     for prefix, col, scale in PSI_MEASURES:
         aggs += ct.month_sums(col, config.second_year_months, prefix=prefix, scale=scale)
-    detail = rows.groupBy("plan_id", "fam1", "proc_group", "pg_rank", "version").agg(*aggs)
+    detail = ct.with_month_codes(rows).groupBy("plan_id", "fam1", "proc_group", "pg_rank", "version").agg(*aggs)
     numbered = ct.number_rows(detail, ["fam1", "pg_rank", "version"])
     return numbered.select("plan_id", "sort_no", "fam1", "proc_group", "version", "pg_rank", *psi_columns(config))
 

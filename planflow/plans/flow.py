@@ -45,6 +45,7 @@ class PlanFlow:
         self.dedupe_mapping = dedupe_mapping
         self.plans = plans
         self._cuts: list = []
+        self._receipts_stored = False
         self._observed = Observation()
         self.tables = PlanTables(spark, tables_dir)
         self._given_rows = plan_rows
@@ -154,14 +155,22 @@ class PlanFlow:
 
     @cached_property
     def net_receipt(self) -> DataFrame:
+        return self._receipts()
+
+    def _receipts(self, labelled: DataFrame | None = None) -> DataFrame:
         return receipt.net_receipt(
-            self.quantity_series, self._shares_by_line, receipt.yield_series(self.prepared), self.calendar, self.config)
+            self.quantity_series, self._shares_by_line, receipt.yield_series(self.prepared), self.calendar, self.config, labelled)
 
     @cached_property
     def report_base(self) -> DataFrame:
         """net_receipt rows with labels and display ranks, for all reports."""
+        if self._receipts_stored:
+            return self._labelled(self.net_receipt)
+        return self._receipts(self._labelled(self.quantity_series))
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
         t = self.tables
-        return crosstab.report_base(self.net_receipt, t.fab_lines, t.process_rules, t.display_orders)
+        return crosstab.report_base(rows, t.fab_lines, t.process_rules, t.display_orders)
 
     def report(self, name: str) -> DataFrame:
         """One summary report block by name."""
@@ -204,6 +213,7 @@ class PlanFlow:
         else:
             stored = write_plan_table(self.net_receipt, path, ("product", "line", "yearmonth"))
         self.__dict__["net_receipt"] = stored
+        self._receipts_stored = True
         return stored
 
     def write_report_base(self) -> None:

@@ -95,3 +95,9 @@ def test_many_reports_share_stored_labels(spark):
     text = _plan(flow.report("pivot_line_process"))
     assert "report_base" in text and "fab_lines" not in text
     flow.release()
+
+
+def test_labels_are_looked_up_before_rows_become_months(spark):
+    """After the months are spread, only their names are joined."""
+    text = _plan(PlanFlow(spark, data_dir("sf0.001")).report("pivot_line_process"))
+    assert text[:text.index("Generate inline(coalesce(received")].count("HashJoin") == 1
