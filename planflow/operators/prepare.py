@@ -101,9 +101,11 @@ def _planning_rows(plan_rows: DataFrame, config: PlanConfig) -> DataFrame:
     """
     planning = F.col("measure").isin(*config.measures)
     others = [c for c in RAW_COLUMNS if c not in MONTH_COLUMNS]
-    # A later export may change a row's measure, so all rows are compared, but only those of the measures take their cells along.
-    compared = plan_rows.select(*others, F.when(planning, F.struct(*MONTH_COLUMNS)).alias("_cells"))
-    rows = latest_per_sheet_row(compared).filter(planning).select(*others, "_cells.*")
+    ordering = ("plan_id", "sheet_row", "exported_at", "row_id")
+    content = [*MONTH_COLUMNS, *[c for c in others if c not in ordering]]
+    # A later export may change a row's measure, so all rows are compared, but only those of the measures take their content along.
+    compared = plan_rows.select(*ordering, F.when(planning, F.struct(*content)).alias("_content"))
+    rows = latest_per_sheet_row(compared).filter(F.col("_content").isNotNull()).select(*ordering, "_content.*")
     zero_cols = () if config.keep_pre else PRIOR_MONTH_COLUMNS
     cells = [
         (F.lit(0.0) if c in zero_cols else nan_to_null(F.col(c))).alias(c) for c in MONTH_COLUMNS

@@ -101,3 +101,8 @@ def test_labels_are_looked_up_before_rows_become_months(spark):
     """After the months are spread, only their names are joined."""
     text = _plan(PlanFlow(spark, data_dir("sf0.001")).report("pivot_line_process"))
     assert text[:text.index("Generate inline(coalesce(received")].count("HashJoin") == 1
+
+
+def test_rows_of_other_measures_are_compared_without_their_texts(spark):
+    text = _plan(PlanFlow(spark, data_dir("sf0.001"), replace(DEFAULT_CONFIG, measures=RECEIPT_MEASURES)).prepared_lazy)
+    assert re.search(r"struct\(exported_at[^)]*row_id[^)]*, _content#\d+\)", text)
