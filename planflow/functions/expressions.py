@@ -15,9 +15,10 @@ _UNSAFE_RUN = r'[\\/:*?"<>|]+'
 def normalize_line(col: Column) -> Column:
     """Trim a line code and drop a ``.0`` that follows digits (``' 5.0'`` -> ``'5'``).
 
-    Null stays null; ``'5.00'``, ``'.0'`` and ``'K.0'`` keep their text.
+    Null stays null; ``'5.00'``, ``'.0'`` and ``'K.0'`` keep their text.  Patterns are searched only in codes that may change.
     """
-    return F.regexp_replace(trim_ws(col), r"^([0-9]+)\.0$", "$1")
+    clean = (F.btrim(col, F.lit(" \t\n\x0b\f\r")) == col) & ~col.endswith(".0")
+    return F.when(clean, col).otherwise(F.regexp_replace(trim_ws(col), r"^([0-9]+)\.0$", "$1"))
 
 
 def trim_ws(col: Column) -> Column:
